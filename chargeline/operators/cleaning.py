@@ -80,16 +80,25 @@ def clean_chargers(body: DataFrame) -> DataFrame:
         _charger_int(F.get(c, 14)).alias("total_connector"))
 
 
+def unparsable_text(raw: Column) -> Column:
+    """A count cell that is neither blank (null or spaces) nor a number once
+    commas are removed; such a cell was read as 0 (or null for the total)."""
+    return raw.isNotNull() & (F.trim(raw) != "") & ~is_decimal_number(without_commas(raw))
+
+
+def count_cells(cells: Column) -> Column:
+    """The cells at positions 2..38 that hold counts (fuel columns and total)."""
+    return F.slice(cells, FUEL_FIRST + 1, TOTAL_POSITION - FUEL_FIRST + 1)
+
+
 def unparsable_cells(kept: DataFrame) -> DataFrame:
     """Count cells (positions 2..38) holding text that is not a number.
 
     Null cells and cells of spaces only are blanks, not errors."""
-    cells = F.slice(F.col("cells"), FUEL_FIRST + 1, TOTAL_POSITION - FUEL_FIRST + 1)
+    cells = count_cells(F.col("cells"))
     exploded = kept.select("file_id", "sheet_row", "header", F.posexplode(cells).alias("offset", "raw"))
     position = (F.col("offset") + FUEL_FIRST).cast("int")
-    bad = (F.col("raw").isNotNull() & (F.trim(F.col("raw")) != "")
-           & ~is_decimal_number(without_commas(F.col("raw"))))
-    return (exploded.filter(bad)
+    return (exploded.filter(unparsable_text(F.col("raw")))
             .select("file_id", "sheet_row", position.alias("position"),
                     F.get(F.col("header"), position).alias("header"), "raw"))
 

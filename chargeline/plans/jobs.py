@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, features, matching, rollups
+from ..operators import analytics, cleaning, features, matching, model, quality, rollups, serving
+from ..session import job_location
 from ..sources import inventory as inv
+from ..sources import sinks
 from ..sources import workbooks as wb
+from ..sources.tables import read_console_requests
+from . import stages
 from .datasets import Datasets, inference_table as _inference_columns
 
 
@@ -171,3 +175,272 @@ def unmatched_charger_districts(spark: SparkSession, root: str) -> DataFrame:
     return (groups.join(matched, cond, "left_anti")
             .select(F.col("charger_state").alias("state"), F.col("charger_district").alias("district_v1"),
                     "stations", "points"))
+
+
+# --- reports --------------------------------------------------------------------
+
+def fuel_mix_by_state_year(spark: SparkSession, root: str) -> DataFrame:
+    """Registrations per state, year and fuel header with the fuel's share."""
+    return analytics.fuel_mix_by_state_year(Datasets(spark, root).registrations)
+
+
+def ev_share_by_state_year(spark: SparkSession, root: str) -> DataFrame:
+    """EV and total registrations per state and year."""
+    return analytics.ev_share_by_state_year(Datasets(spark, root).ev_panel)
+
+
+def top_districts_by_ev_growth(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per state, the anchor-year rows with the fastest EV growth."""
+    return analytics.top_districts_by_ev_growth(Datasets(spark, root).anchor_features, k)
+
+
+def district_rank_within_state(spark: SparkSession, root: str) -> DataFrame:
+    """Dense rank of EV share of each anchor-year row within its state."""
+    return analytics.district_rank_within_state(Datasets(spark, root).anchor_features)
+
+
+def high_adoption_rate_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Share of rows meeting the adoption target per state and year."""
+    return analytics.high_adoption_rate_by_state(Datasets(spark, root).features)
+
+
+def state_infrastructure_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Anchor-year offices and EV sales against matched charger groups per state."""
+    d = Datasets(spark, root)
+    return analytics.state_infrastructure_summary(d.anchor_features, d.inference)
+
+
+def offices_without_chargers(spark: SparkSession, root: str) -> DataFrame:
+    """Anchor-year offices without any matching charger group."""
+    return analytics.offices_without_chargers(Datasets(spark, root).inference)
+
+
+# --- data quality and revisions -------------------------------------------------
+
+def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = job_location(spark, name)
+    sinks.write_snapshot(df, path)
+    return sinks.read_dataset(spark, path)
+
+
+def registration_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per loaded registration workbook: blank, null-total, unreadable, repeated
+    and mismatching rows; stored as a dataset and read back."""
+    d = Datasets(spark, root)
+    files = cleaning.with_fuel_slots(d.registration_files)
+    body = wb.body_rows(d.landing.registration_rows, wb.REGISTRATION_LAYOUT)
+    return _write_and_read(spark, quality.registration_quality_report(files, body), "registration_quality_report")
+
+
+def unparsable_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine of count cells that are not numbers; stored and read back."""
+    return _write_and_read(spark, cleaning.unparsable_cells(Datasets(spark, root).registration_kept),
+                           "unparsable_cells")
+
+
+def charger_coordinate_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine of station rows with bad coordinates; stored and read back."""
+    return _write_and_read(spark, cleaning.coordinate_quarantine(Datasets(spark, root).charger_body),
+                           "charger_coordinate_quarantine")
+
+
+def header_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct fuel header texts across loaded registration workbooks."""
+    return quality.header_catalog(Datasets(spark, root).registration_files)
+
+
+def duplicate_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Registration workbooks that copy an earlier one, with the original."""
+    d = Datasets(spark, root)
+    return quality.duplicate_workbooks(d.registration_files, wb.first_sheet(d.landing.registration_rows),
+                                       wb.REGISTRATION_LAYOUT.header_row)
+
+
+def latest_workbook_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """Newest delivered row per state, office and year, upserted into a stored
+    dataset (empty at first) and read back."""
+    d = Datasets(spark, root)
+    incoming = quality.latest_workbook_registrations(d.registrations, d.registration_files)
+    incoming = incoming.join(d.registration_files.select("file_id", "path"), "file_id")
+    stored = spark.createDataFrame([], incoming.select(*quality.REGISTRATION_COLUMNS, "path", "modified_at").schema)
+    merged = quality.merge_latest(stored, incoming)
+    return _write_and_read(spark, merged, "latest_registrations").drop("path")
+
+
+def revision_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Office-years delivered by several workbooks and how their figures differ."""
+    d = Datasets(spark, root)
+    return quality.revision_changes(d.registrations, d.registration_files)
+
+
+def registrations_partition_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Clean registrations written partitioned by year and read back."""
+    regs = Datasets(spark, root).registrations
+    path = job_location(spark, "registrations_by_year")
+    sinks.write_partitioned(regs, path, ["data_year"])
+    return sinks.read_partitioned(spark, path, REGISTRATIONS_SCHEMA, regs.columns)
+
+
+REGISTRATIONS_SCHEMA = ("file_id bigint, sheet_row int, serial string, district string, "
+                        "fuel_counts map<string,bigint>, total_sales bigint, state string, "
+                        "source_file string, data_year int")
+
+
+# --- model --------------------------------------------------------------------------
+
+def fit_share_model(spark: SparkSession, root: str) -> DataFrame:
+    """Coefficients of the EV-share regression fitted on history rows."""
+    d = Datasets(spark, root)
+    return model.fit_share_model(features.history_rows(d.features, d.anchor_year)).coefficient_table(spark)
+
+
+def _scored(d: Datasets):
+    fitted = model.fit_share_model(features.history_rows(d.features, d.anchor_year))
+    return model.score(d.inference, fitted)
+
+
+def predict_share(spark: SparkSession, root: str) -> DataFrame:
+    """Every anchor-year inference row scored by the share model."""
+    return _scored(Datasets(spark, root)).select(
+        "file_id", "sheet_row", "charger_state", "charger_district", "state", "district",
+        "predicted_ev_share_pct", "total_operational_charging_points", "charger_to_market_ratio")
+
+
+def calibrate_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Best-F1 cut on predicted share for the 10% target on the holdout year."""
+    d = Datasets(spark, root)
+    return model.calibrate_threshold(d.features_for, spark, d.anchor_year - 1)
+
+
+def classify_adoption(spark: SparkSession, root: str) -> DataFrame:
+    """Scored rows flagged high adoption at the calibrated threshold."""
+    d = Datasets(spark, root)
+    threshold = float(model.calibrate_threshold(d.features_for, spark, d.anchor_year - 1).first()["threshold"])
+    return model.classify(_scored(d), threshold).select(
+        "file_id", "sheet_row", "charger_state", "charger_district", "predicted_ev_share_pct",
+        "predicted_high_adoption")
+
+
+def share_model_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Refit per anchor year and measure the error on that year."""
+    return model.backtest(Datasets(spark, root).features_for, spark)
+
+
+def _predictions(spark: SparkSession, d: Datasets, store: str | None = None) -> DataFrame:
+    scored, _, _ = stages.predict(spark, d.features_for, features.history_rows(d.features, d.anchor_year),
+                                  d.inference, d.anchor_year - 1,
+                                  model_path=None if store is None else f"{store}/share_model")
+    return scored
+
+
+def prediction_run(spark: SparkSession, root: str) -> DataFrame:
+    """Fit, calibrate, score and flag; the predictions and the fitted model are stored."""
+    d = Datasets(spark, root)
+    store = job_location(spark, "prediction_run")
+    scored = _predictions(spark, d, store)
+    path = f"{store}/predictions"
+    sinks.write_snapshot(scored, path)
+    sinks.publish_table(spark, "chargeline_predictions", path)
+    return sinks.read_dataset(spark, path)
+
+
+# --- serving --------------------------------------------------------------------------
+
+def _stored_predictions(spark: SparkSession, root: str) -> DataFrame:
+    return prediction_run(spark, root)
+
+
+def district_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One verdict row per district; stored and published."""
+    card = serving.district_scorecard(_stored_predictions(spark, root))
+    path = job_location(spark, "district_scorecard")
+    sinks.write_snapshot(card, path)
+    sinks.publish_table(spark, "chargeline_scorecard", path)
+    return sinks.read_dataset(spark, path)
+
+
+def display_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Scorecard rendered for display."""
+    return serving.display_scorecard(district_scorecard(spark, root))
+
+
+def state_verdict_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Districts per state and verdict."""
+    return serving.state_verdict_summary(district_scorecard(spark, root))
+
+
+def charger_baseline(spark: SparkSession, root: str, column: str = "total_operational_charging_points") -> DataFrame:
+    """System-wide mean of a charger column over the scored rows."""
+    return serving.charger_baseline(inference_table(spark, root), column)
+
+
+def state_mean_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Mean charger-to-market ratio per state over the scored rows."""
+    return serving.state_mean_ratio(Datasets(spark, root).inference)
+
+
+def state_total_points(spark: SparkSession, root: str) -> DataFrame:
+    """Connector sum per state over the scored rows, as displayed."""
+    return serving.state_total_points(Datasets(spark, root).inference)
+
+
+def charger_ratio_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of the charger ratio per state."""
+    return serving.ratio_quantiles(Datasets(spark, root).inference)
+
+
+def state_list(spark: SparkSession, root: str) -> DataFrame:
+    """States offered for selection."""
+    return serving.state_list(Datasets(spark, root).inference)
+
+
+def district_list(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Districts offered per state (or for one state)."""
+    return serving.district_list(Datasets(spark, root).inference, state)
+
+
+def most_requested_district(spark: SparkSession, root: str) -> tuple[str, str]:
+    """The (state, district) labels asked for most often by console lookups."""
+    row = (read_console_requests(spark, root).filter((F.col("action") == "lookup") & F.col("district_label").isNotNull())
+           .groupBy("state_label", "district_label").count()
+           .orderBy(F.col("count").desc(), "state_label", "district_label").first())
+    return (row["state_label"], row["district_label"]) if row else ("", "")
+
+
+def district_lookup(spark: SparkSession, root: str, state: str | None = None, district: str | None = None) -> DataFrame:
+    """The serving row of one district; defaults to the most requested district."""
+    if state is None or district is None:
+        state, district = most_requested_district(spark, root)
+    return serving.district_lookup(_stored_predictions(spark, root), state, district)
+
+
+def console_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged console lookup answered with its scorecard row."""
+    return serving.console_lookup(read_console_requests(spark, root), district_scorecard(spark, root))
+
+
+# --- stages ---------------------------------------------------------------------------
+
+def _store(spark: SparkSession, d: Datasets, base: str | None) -> stages.StageStore:
+    return stages.open_store(spark, d.landing, base or job_location(spark, "refresh"))
+
+
+def silver_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Cleaning stage: landing workbooks to stored, published silver datasets."""
+    d = Datasets(spark, root)
+    return stages.run_silver(_store(spark, d, store), d)
+
+
+def gold_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Feature stage over stored silver datasets (runs silver first when missing)."""
+    d = Datasets(spark, root)
+    s = _store(spark, d, store)
+    if not s.committed(stages.SILVER):
+        stages.run_silver(s, d)
+    return stages.run_gold(s, d.anchor_year)
+
+
+def end_to_end_refresh(spark: SparkSession, root: str, store: str | None = None, resume: bool = True) -> DataFrame:
+    """Every stage from landing files to the published scorecard; restartable."""
+    d = Datasets(spark, root)
+    return stages.run_all(_store(spark, d, store), d, resume)
