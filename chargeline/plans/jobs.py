@@ -15,7 +15,7 @@ from ..session import job_location
 from ..sources import inventory as inv
 from ..sources import sinks
 from ..sources import workbooks as wb
-from ..sources.tables import read_console_requests
+from ..sources.tables import CONSOLE_REQUESTS, LANDING_FILES, read_console_requests
 from . import stages
 from .datasets import Datasets, inference_table as _inference_columns
 
@@ -444,3 +444,50 @@ def end_to_end_refresh(spark: SparkSession, root: str, store: str | None = None,
     """Every stage from landing files to the published scorecard; restartable."""
     d = Datasets(spark, root)
     return stages.run_all(_store(spark, d, store), d, resume)
+
+
+# --- streams ----------------------------------------------------------------------------
+
+CHARGERS_SCHEMA = ("file_id bigint, sheet_row int, operators string, govt_private string, state string, "
+                   "district_v1 string, district_v2 string, district_code int, city_village string, "
+                   "lat double, long double, chargers_type string, charger_rating int, conn_rating int, "
+                   "total_connector int")
+
+
+def _ingest(spark: SparkSession, root: str, kind: str, schema: str, columns) -> DataFrame:
+    from ..streaming import ingest
+    landing = Datasets(spark, root).landing
+    where = ingest.StreamLocations(job_location(spark, f"{kind}_stream"))
+    query = ingest.start_ingest(spark, kind, root, landing.registration_rows, landing.charger_rows, where,
+                                file_glob=f"{LANDING_FILES}.parquet")
+    ingest.run_to_completion(query)
+    return ingest.ingested(spark, where, schema).select(*columns)
+
+
+def incremental_registration_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Registration workbooks ingested as they land, each row exactly once."""
+    cols = ["file_id", "sheet_row", "serial", "district", "fuel_counts", "total_sales", "state", "data_year",
+            "source_file"]
+    return _ingest(spark, root, inv.REGISTRATIONS, REGISTRATIONS_SCHEMA, cols)
+
+
+def incremental_charger_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Charging-station workbooks ingested as they land, each row exactly once."""
+    cols = [c.split()[0] for c in CHARGERS_SCHEMA.split(", ")]
+    return _ingest(spark, root, inv.CHARGERS, CHARGERS_SCHEMA, cols)
+
+
+def console_request_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Console requests answered as they arrive, each exactly once."""
+    from ..streaming import console, ingest
+    base = job_location(spark, "console_stream")
+    d = Datasets(spark, root)
+    card = serving.district_scorecard(_predictions(spark, d))
+    sinks.write_snapshot(card, f"{base}/scorecard")
+    sinks.write_snapshot(serving.district_list(d.inference), f"{base}/districts")
+    where = ingest.StreamLocations(f"{base}/answers")
+    query = console.start_answering(spark, root, sinks.read_dataset(spark, f"{base}/scorecard"),
+                                    sinks.read_dataset(spark, f"{base}/districts"), where,
+                                    file_glob=f"{CONSOLE_REQUESTS}.parquet")
+    ingest.run_to_completion(query)
+    return console.answers(spark, where)
