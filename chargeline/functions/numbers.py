@@ -17,12 +17,16 @@ def is_decimal_number(text: Column) -> Column:
 
 
 def decimal_value(text: Column) -> Column:
-    """The text as a double, or null when it is null or not a decimal number."""
-    return F.when(is_decimal_number(text), F.regexp_extract(text, DECIMAL_NUMBER, 1)).try_cast("double")
+    """The text as a double, or null when it is null or not a decimal number.
+
+    The pattern check comes first; Spark's cast then trims the surrounding
+    white space itself, so no capture group is extracted."""
+    return F.when(is_decimal_number(text), text.try_cast("double"))
 
 
 def without_commas(text: Column) -> Column:
-    return F.regexp_replace(text, ",", "")
+    """Every comma removed (a character translation, no regex)."""
+    return F.translate(text, ",", "")
 
 
 def truncated(text: Column, dtype: str = "bigint", default: Column | int | None = 0) -> Column:

@@ -27,19 +27,32 @@ def with_fuel_slots(files: DataFrame) -> DataFrame:
     return files.withColumn("fuel_slots", fuel_slots(F.col("header")))
 
 
+def header_position(header: Column, name: str, first: int = FUEL_FIRST, last: int = FUEL_LAST) -> Column:
+    """0-based cell position of the first fuel column titled ``name``; null when absent."""
+    index = F.array_position(F.slice(header, first + 1, last - first + 1), F.lit(name))
+    return F.when(index > 0, (index + first - 1).cast("int"))
+
+
+def count_at(cells: Column, position: Column) -> Column:
+    """The count in the cell at ``position``; null when the position is null
+    (the column is absent), 0 for a blank or unreadable cell."""
+    return F.when(position.isNotNull(), count_cell(F.get(cells, position)))
+
+
 def fuel_counts(cells: Column, slots: Column) -> Column:
     """Map header text -> count for one row; blank or unreadable cells count 0."""
     return F.map_from_entries(F.transform(
         slots, lambda s: F.struct(s["h"].alias("key"), count_cell(F.get(cells, s["i"])).alias("value"))))
 
 
-def registration_rows_kept(files: DataFrame, body: DataFrame) -> DataFrame:
+def registration_rows_kept(files: DataFrame, body: DataFrame, build_side=lambda df: df) -> DataFrame:
     """Body rows of loaded registration files that are not blank, with the
-    file's header, fuel slots and lineage attached."""
+    file's header, fuel slots and lineage attached.  ``build_side`` may mark
+    the per-file table for broadcasting."""
     per_file = with_fuel_slots(files).select(
         "file_id", "path", "header", "fuel_slots", "state", "data_year", "source_file")
     return (body.filter(~blank_registration_row(F.col("cells")))
-            .join(per_file, "file_id"))
+            .join(build_side(per_file), "file_id"))
 
 
 def clean_registrations(kept: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.metrics import ADOPTION_TARGETS, adoption_label, growth_pct, round2, share_pct
-from ..functions.text import entity_key
+from ..functions.numbers import count_cell
+from ..functions.text import entity_key, lower_trim
+from .cleaning import TOTAL_POSITION, count_at, header_position
 
 EV_HEADERS = ("PURE EV", "ELECTRIC(BOV)")
 ANCHOR_YEAR = 2026
@@ -39,6 +41,21 @@ def ev_sales_panel(registrations: DataFrame, ev_headers=EV_HEADERS) -> DataFrame
                     ev.alias("ev_sales"), "total_sales", "source_file"))
 
 
+def ev_sales_panel_from_rows(kept: DataFrame, ev_headers=EV_HEADERS) -> DataFrame:
+    """The same panel computed straight from kept sheet rows: only the EV
+    columns are parsed (their positions are found once per file), instead of
+    building every row's full fuel map."""
+    cells = F.col("cells")
+    ev = None
+    for header in ev_headers:
+        term = count_at(cells, header_position(F.col("header"), header))
+        ev = term if ev is None else ev + term
+    return (kept.filter(F.col("data_year").isNotNull())
+            .select("file_id", "sheet_row", "state", lower_trim(F.get(cells, 1)).alias("district"), "data_year",
+                    ev.alias("ev_sales"), count_cell(F.get(cells, TOTAL_POSITION), default=None).alias("total_sales"),
+                    "source_file"))
+
+
 def state_prior(panel_with_share: DataFrame, last_year: int) -> DataFrame:
     """Mean unrounded EV share of each state's rows up to ``last_year``."""
     history = F.when(F.col("data_year") <= last_year, F.col("ev_share_raw"))

@@ -17,6 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import persisted
 from .ranking import bucketed_running_sums
 
 # Public feature name -> unrounded feature column.  Same-year EV sales, EV
@@ -118,21 +119,21 @@ def calibrate_threshold(features_for: Callable[[int], DataFrame], spark: SparkSe
     over earlier years only), the model is fitted on earlier years and scores
     the holdout rows.  Ties go to the lowest cut; without any positive label the
     fallback threshold is returned with F1 = 0."""
-    features = features_for(holdout_year - 1)
-    model = fit_share_model(features.filter(F.col("data_year") < holdout_year), feature_names)
-    holdout = (scoreable(features.filter(F.col("data_year") == holdout_year), feature_names)
-               .select(model.prediction().alias("prediction"),
-                       F.coalesce(F.col(LABEL) >= target, F.lit(False)).alias("label")))
-    totals = holdout.agg(F.count(F.lit(1)).alias("n"), F.count_if("label").alias("p")).first()
-    rows, positives = int(totals["n"]), int(totals["p"])
     schema = "threshold double, f1 double, positives bigint, holdout_rows bigint"
-    if positives == 0:
-        return spark.createDataFrame([(float(fallback), 0.0, 0, rows)], schema)
-    cuts = threshold_candidates(holdout, "prediction", "label")
-    f1 = 2 * F.col("tp") / (2 * F.col("tp") + F.col("fp") + (F.lit(positives) - F.col("tp")))
-    best = cuts.withColumn("f1", f1).orderBy(F.col("f1").desc(), F.col("threshold").asc()).limit(1)
-    return best.select("threshold", "f1", F.lit(positives).cast("bigint").alias("positives"),
-                       F.lit(rows).cast("bigint").alias("holdout_rows"))
+    with persisted(features_for(holdout_year - 1)) as (features,):
+        model = fit_share_model(features.filter(F.col("data_year") < holdout_year), feature_names)
+        holdout = (scoreable(features.filter(F.col("data_year") == holdout_year), feature_names)
+                   .select(model.prediction().alias("prediction"),
+                           F.coalesce(F.col(LABEL) >= target, F.lit(False)).alias("label")))
+        with persisted(holdout):
+            totals = holdout.agg(F.count(F.lit(1)).alias("n"), F.count_if("label").alias("p")).first()
+            rows, positives = int(totals["n"]), int(totals["p"])
+            if positives == 0:
+                return spark.createDataFrame([(float(fallback), 0.0, 0, rows)], schema)
+            cuts = threshold_candidates(holdout, "prediction", "label")
+            f1 = 2 * F.col("tp") / (2 * F.col("tp") + F.col("fp") + (F.lit(positives) - F.col("tp")))
+            best = cuts.withColumn("f1", f1).orderBy(F.col("f1").desc(), F.col("threshold").asc()).first()
+    return spark.createDataFrame([(float(best["threshold"]), float(best["f1"]), positives, rows)], schema)
 
 
 def classify(scored: DataFrame, threshold: float, prediction: str = "predicted_ev_share_pct") -> DataFrame:
@@ -147,19 +148,17 @@ BACKTEST_ANCHORS = (2023, 2024, 2025, 2026)
 def backtest(features_for: Callable[[int], DataFrame], spark: SparkSession, anchors=BACKTEST_ANCHORS,
              feature_names=DEFAULT_FEATURES) -> DataFrame:
     """Refit for each anchor year on earlier years and measure error on it."""
-    frames = []
+    results = []
     for anchor in anchors:
-        features = features_for(anchor - 1)
-        model = fit_share_model(features.filter(F.col("data_year") < anchor), feature_names)
-        rows = training_rows(features.filter(F.col("data_year") == anchor), feature_names)
-        err = model.prediction() - F.col(LABEL)
-        frames.append(rows.agg(
-            F.lit(anchor).alias("anchor_year"),
-            F.count(F.lit(1)).alias("rows"),
-            F.avg(F.abs(err)).alias("mae"),
-            F.sqrt(F.avg(err * err)).alias("rmse"),
-            F.avg(F.abs(F.col("district_encoded") - F.col(LABEL))).alias("baseline_mae")))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+        with persisted(features_for(anchor - 1)) as (features,):
+            model = fit_share_model(features.filter(F.col("data_year") < anchor), feature_names)
+            rows = training_rows(features.filter(F.col("data_year") == anchor), feature_names)
+            err = model.prediction() - F.col(LABEL)
+            results.append(rows.agg(
+                F.lit(anchor).alias("anchor_year"),
+                F.count(F.lit(1)).alias("rows"),
+                F.avg(F.abs(err)).alias("mae"),
+                F.sqrt(F.avg(err * err)).alias("rmse"),
+                F.avg(F.abs(F.col("district_encoded") - F.col(LABEL))).alias("baseline_mae")).first())
+    return spark.createDataFrame([tuple(r) for r in results],
+                                 "anchor_year int, rows bigint, mae double, rmse double, baseline_mae double")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import analytics, cleaning, features, matching, model, quality, rollups, serving
-from ..session import job_location
+from ..session import job_location, persisted
 from ..sources import inventory as inv
 from ..sources import sinks
 from ..sources import workbooks as wb
@@ -35,11 +35,12 @@ def file_lineage(spark: SparkSession, root: str) -> DataFrame:
 def workbook_scan(spark: SparkSession, root: str, kind: str = inv.REGISTRATIONS) -> DataFrame:
     """First-sheet rows below the header of every readable workbook of one kind."""
     d = Datasets(spark, root)
-    if kind == inv.REGISTRATIONS:
-        return wb.workbook_scan(d.inventory, d.landing.registration_rows, wb.REGISTRATION_LAYOUT)
-    if kind == inv.CHARGERS:
-        return wb.workbook_scan(d.inventory, d.landing.charger_rows, wb.CHARGER_LAYOUT)
-    raise ValueError(f"unknown workbook kind {kind!r}")
+    layouts = {inv.REGISTRATIONS: (d.landing.registration_rows, wb.REGISTRATION_LAYOUT),
+               inv.CHARGERS: (d.landing.charger_rows, wb.CHARGER_LAYOUT)}
+    if kind not in layouts:
+        raise ValueError(f"unknown workbook kind {kind!r}")
+    rows, layout = layouts[kind]
+    return wb.workbook_scan(d.inventory, rows, layout, build_side=d.per_file, spread=d.spread)
 
 
 def workbook_ingest_report(spark: SparkSession, root: str) -> DataFrame:
@@ -227,9 +228,9 @@ def registration_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per loaded registration workbook: blank, null-total, unreadable, repeated
     and mismatching rows; stored as a dataset and read back."""
     d = Datasets(spark, root)
-    files = cleaning.with_fuel_slots(d.registration_files)
-    body = wb.body_rows(d.landing.registration_rows, wb.REGISTRATION_LAYOUT)
-    return _write_and_read(spark, quality.registration_quality_report(files, body), "registration_quality_report")
+    files = d.per_file(cleaning.with_fuel_slots(d.registration_files))
+    return _write_and_read(spark, quality.registration_quality_report(files, d.registration_body),
+                           "registration_quality_report")
 
 
 def unparsable_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -309,13 +310,15 @@ def predict_share(spark: SparkSession, root: str) -> DataFrame:
 def calibrate_threshold(spark: SparkSession, root: str) -> DataFrame:
     """Best-F1 cut on predicted share for the 10% target on the holdout year."""
     d = Datasets(spark, root)
-    return model.calibrate_threshold(d.features_for, spark, d.anchor_year - 1)
+    with persisted(d.ev_panel):
+        return model.calibrate_threshold(d.features_for, spark, d.anchor_year - 1)
 
 
 def classify_adoption(spark: SparkSession, root: str) -> DataFrame:
     """Scored rows flagged high adoption at the calibrated threshold."""
     d = Datasets(spark, root)
-    threshold = float(model.calibrate_threshold(d.features_for, spark, d.anchor_year - 1).first()["threshold"])
+    with persisted(d.ev_panel):
+        threshold = float(model.calibrate_threshold(d.features_for, spark, d.anchor_year - 1).first()["threshold"])
     return model.classify(_scored(d), threshold).select(
         "file_id", "sheet_row", "charger_state", "charger_district", "predicted_ev_share_pct",
         "predicted_high_adoption")
@@ -323,7 +326,9 @@ def classify_adoption(spark: SparkSession, root: str) -> DataFrame:
 
 def share_model_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Refit per anchor year and measure the error on that year."""
-    return model.backtest(Datasets(spark, root).features_for, spark)
+    d = Datasets(spark, root)
+    with persisted(d.ev_panel):
+        return model.backtest(d.features_for, spark)
 
 
 def _predictions(spark: SparkSession, d: Datasets, store: str | None = None) -> DataFrame:
@@ -337,9 +342,9 @@ def prediction_run(spark: SparkSession, root: str) -> DataFrame:
     """Fit, calibrate, score and flag; the predictions and the fitted model are stored."""
     d = Datasets(spark, root)
     store = job_location(spark, "prediction_run")
-    scored = _predictions(spark, d, store)
     path = f"{store}/predictions"
-    sinks.write_snapshot(scored, path)
+    with persisted(d.ev_panel, d.features):
+        sinks.write_snapshot(_predictions(spark, d, store), path)
     sinks.publish_table(spark, "chargeline_predictions", path)
     return sinks.read_dataset(spark, path)
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_FOLDER = "chargeline"
 
@@ -48,3 +50,17 @@ def job_location(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     if fresh:
         path = f"{path}/{uuid.uuid4().hex}"
     return path
+
+
+@contextmanager
+def persisted(*frames: DataFrame):
+    """Keep DataFrames that several actions reuse (model passes, calibration)
+    in executor memory and disk for the duration of a block.  Lost executors
+    only cost a recomputation from lineage."""
+    for frame in frames:
+        frame.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield frames
+    finally:
+        for frame in frames:
+            frame.unpersist()

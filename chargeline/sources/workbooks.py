@@ -51,10 +51,18 @@ def body_rows(rows: DataFrame, layout: SheetLayout) -> DataFrame:
             .select("file_id", "sheet_row", "cells"))
 
 
-def workbook_scan(inventory: DataFrame, rows: DataFrame, layout: SheetLayout) -> DataFrame:
-    """One row per first-sheet row below the header of every readable workbook."""
+def _same(df: DataFrame) -> DataFrame:
+    return df
+
+
+def workbook_scan(inventory: DataFrame, rows: DataFrame, layout: SheetLayout,
+                  build_side=_same, spread=_same) -> DataFrame:
+    """One row per first-sheet row below the header of every readable workbook.
+
+    ``build_side`` may mark the per-file table for broadcasting and ``spread``
+    may rebalance the sheet rows before the join."""
     files = workbook_files(inventory, rows, layout).select("file_id", "path", "header")
-    return (body_rows(rows, layout).join(files, "file_id")
+    return (spread(body_rows(rows, layout)).join(build_side(files), "file_id")
             .select("file_id", "path", "sheet_row", "header", "cells"))
 
 

@@ -42,3 +42,11 @@ def test_features_do_not_depend_on_partitioning(spark, odd_root):
     one = stable(d.ev_panel.coalesce(1))
     many = stable(d.ev_panel.repartition(13))
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_panel_from_rows_equals_panel_from_fuel_maps(spark, odd_root):
+    from chargeline.plans.datasets import Datasets
+    d = Datasets(spark, odd_root)
+    fast = d.ev_panel
+    slow = features.ev_sales_panel(d.registrations)
+    assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
