@@ -96,3 +96,26 @@ def attach_chargers(rows: DataFrame, matches: DataFrame) -> DataFrame:
             .withColumn("total_operational_charging_points", points)
             .withColumn("charger_to_market_ratio", safe_ratio(points, F.col("total_sales")))
             .drop("stations", "points"))
+
+
+def office_match_quality(offices: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per office: charger groups matched, how many of them other offices also
+    claim, and connectors claimed in total versus claimed alone.
+
+    ``offices`` has state, district and office_key.  A group claimed by several
+    office keys is counted by each of them in state totals; the exclusive
+    points show what remains without that double counting."""
+    claimants = matches.groupBy("charger_state", "charger_district").agg(
+        F.countDistinct("state", "office_key").alias("claimants"))
+    shared = F.col("claimants") > 1
+    per_key = (matches.join(claimants, ["charger_state", "charger_district"])
+               .groupBy("state", "office_key")
+               .agg(F.count(F.lit(1)).alias("matched_groups"),
+                    F.count_if(shared).alias("shared_groups"),
+                    F.sum("points").cast("bigint").alias("points_claimed"),
+                    F.sum(F.when(~shared, F.col("points")).otherwise(F.lit(0))).cast("bigint").alias("exclusive_points")))
+    zero = F.lit(0).cast("bigint")
+    return (offices.join(per_key, ["state", "office_key"], "left")
+            .select("state", "district", "office_key",
+                    *[F.coalesce(F.col(c), zero).alias(c)
+                      for c in ("matched_groups", "shared_groups", "points_claimed", "exclusive_points")]))

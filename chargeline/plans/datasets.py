@@ -126,7 +126,10 @@ class Datasets:
     # matching ----------------------------------------------------------
     @cached_property
     def anchor_offices(self) -> DataFrame:
-        return matching.office_keys(self.anchor_features)
+        """Distinct (state, office_key) of anchor-year rows, taken from the
+        panel: features add columns but never drop rows, so the windows are
+        not needed to know which offices to match."""
+        return matching.office_keys(self.ev_panel.filter(F.col("data_year") == self.anchor_year))
 
     @cached_property
     def matches(self) -> DataFrame:

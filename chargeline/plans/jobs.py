@@ -166,6 +166,15 @@ def charger_match_normalized(spark: SparkSession, root: str) -> DataFrame:
         d.anchor_features, matching.containment_matches(d.anchor_offices, groups)))
 
 
+def office_match_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per anchor-year office: matched charger groups, groups shared with other
+    offices, and connectors claimed in total versus alone."""
+    d = Datasets(spark, root)
+    offices = matching.with_office_key(
+        d.anchor_features.filter(F.col("district").isNotNull()).select("state", "district").distinct())
+    return matching.office_match_quality(offices, d.matches)
+
+
 def unmatched_charger_districts(spark: SparkSession, root: str) -> DataFrame:
     """Charger districts whose stations reach no anchor-year office."""
     d = Datasets(spark, root)

@@ -212,6 +212,21 @@ FROM (SELECT *, CASE WHEN NOT readable OR sheet_rows IS NULL THEN 'unreadable'
       FROM (SELECT * FROM reg_report UNION ALL SELECT * FROM chg_report))""", "reg_report", "chg_report")
 
 
+step("key_matches", """
+SELECT DISTINCT a.state, a.office_key, g.charger_state, g.charger_district, g.points
+FROM (SELECT DISTINCT state, office_key FROM keyed_anchor WHERE office_key IS NOT NULL) a
+JOIN groups g ON contains(a.state, g.charger_state) AND contains(a.office_key, g.charger_district)""",
+     "keyed_anchor", "groups")
+step("group_claims", """
+SELECT charger_state, charger_district, count(*) AS claimants FROM key_matches GROUP BY ALL""", "key_matches")
+step("key_claims", """
+SELECT m.state, m.office_key, count(*) AS matched_groups, count(*) FILTER (WHERE claimants > 1) AS shared_groups,
+       sum(points)::BIGINT AS points_claimed,
+       sum(CASE WHEN claimants = 1 THEN points ELSE 0 END)::BIGINT AS exclusive_points
+FROM key_matches m JOIN group_claims USING (charger_state, charger_district) GROUP BY ALL""",
+     "key_matches", "group_claims", "keyed_anchor")
+
+
 def _order(names) -> list[str]:
     seen: list[str] = []
 
@@ -400,6 +415,12 @@ ORACLES: dict[str, str] = {
     "charger_baseline": statement("""
         SELECT COALESCE(avg(total_operational_charging_points), 0.0)::DOUBLE AS baseline,
                count(total_operational_charging_points) AS rows FROM inference""", "inference"),
+    "office_match_quality": statement("""
+        SELECT o.state, o.district, o.office_key, COALESCE(p.matched_groups, 0) AS matched_groups,
+               COALESCE(p.shared_groups, 0) AS shared_groups, COALESCE(p.points_claimed, 0) AS points_claimed,
+               COALESCE(p.exclusive_points, 0) AS exclusive_points
+        FROM (SELECT DISTINCT state, district, office_key FROM keyed_anchor WHERE district IS NOT NULL) o
+        LEFT JOIN key_claims p ON p.state = o.state AND p.office_key = o.office_key""", "key_claims"),
     # Copies of stations are counted once: group on every cleaned column but the key.
     "distinct_station_rollup": statement("""
     SELECT state, district_v1, city_village, count(*) AS stations, sum(total_connector)::BIGINT AS connectors,

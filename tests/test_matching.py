@@ -41,3 +41,27 @@ def test_random_keys_equal_brute_force(spark):
     slow = brute_force(offices, groups)
     assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
     assert fast.count() > 0
+
+
+def test_office_match_quality_equals_brute_force(spark, odd_root):
+    from collections import defaultdict
+
+    from chargeline.plans import jobs
+    from chargeline.plans.datasets import Datasets
+
+    d = Datasets(spark, odd_root)
+    matches = d.matches.collect()
+    claim = defaultdict(set)
+    for m in matches:
+        claim[(m.charger_state, m.charger_district)].add((m.state, m.office_key))
+    per_key = defaultdict(lambda: [0, 0, 0, 0])
+    for m in matches:
+        shared = len(claim[(m.charger_state, m.charger_district)]) > 1
+        acc = per_key[(m.state, m.office_key)]
+        acc[0] += 1
+        acc[1] += shared
+        acc[2] += m.points
+        acc[3] += 0 if shared else m.points
+    for r in jobs.office_match_quality(spark, odd_root).collect():
+        expected = per_key.get((r.state, r.office_key), [0, 0, 0, 0])
+        assert [r.matched_groups, r.shared_groups, r.points_claimed, r.exclusive_points] == expected
