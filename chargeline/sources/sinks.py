@@ -28,6 +28,22 @@ def read_dataset(spark: SparkSession, path: str, schema: str | None = None) -> D
     return reader.option("basePath", path).parquet(path)
 
 
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet parts written with different columns (for example wide
+    registration tables of files with different fuel headers); a column that
+    a part lacks reads as null."""
+    return spark.read.option("mergeSchema", "true").option("basePath", path).parquet(path)
+
+
+def union_by_name(frames) -> DataFrame:
+    """Bag union of frames by column name; columns missing from a frame are null."""
+    frames = list(frames)
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: str, columns=None) -> DataFrame:
     """Read a partitioned dataset with partition columns typed by ``schema``."""
     df = read_dataset(spark, path, schema)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .inventory import CHARGERS, REGISTRATIONS, with_lineage
+from .sinks import union_by_name
 
 
 @dataclass(frozen=True)
@@ -109,5 +110,5 @@ def ingest_report(inventory: DataFrame, registration_rows: DataFrame, charger_ro
     """Per landing workbook: loaded, unreadable or too few columns, and rows given.
 
     A bad file only produces a report row; it never stops the other files."""
-    return (_kind_report(inventory, registration_rows, REGISTRATION_LAYOUT)
-            .unionByName(_kind_report(inventory, charger_rows, CHARGER_LAYOUT)))
+    return union_by_name([_kind_report(inventory, registration_rows, REGISTRATION_LAYOUT),
+                          _kind_report(inventory, charger_rows, CHARGER_LAYOUT)])

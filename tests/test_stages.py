@@ -59,3 +59,15 @@ def test_silver_registrations_have_one_column_per_header(spark, small_root, scra
     stored = spark.table("chargeline_silver_registrations")
     headers = {r.header for r in jobs.header_catalog(spark, small_root).collect()}
     assert headers <= set(stored.columns)
+
+
+def test_merged_schema_reads_absent_columns_as_null(spark, scratch):
+    first = spark.createDataFrame([(1, 5)], "file_id bigint, `PURE EV` bigint")
+    second = spark.createDataFrame([(2, 7)], "file_id bigint, `ELECTRIC(BOV)` bigint")
+    first.write.parquet(os.path.join(scratch, "wide", "part=a"))
+    second.write.parquet(os.path.join(scratch, "wide", "part=b"))
+    rows = {r.file_id: r for r in sinks.read_merged(spark, os.path.join(scratch, "wide")).collect()}
+    assert rows[1]["PURE EV"] == 5 and rows[1]["ELECTRIC(BOV)"] is None
+    assert rows[2]["PURE EV"] is None and rows[2]["ELECTRIC(BOV)"] == 7
+    union = sinks.union_by_name([first, second])
+    assert union.count() == 2 and set(union.columns) == {"file_id", "PURE EV", "ELECTRIC(BOV)"}
