@@ -227,6 +227,21 @@ FROM key_matches m JOIN group_claims USING (charger_state, charger_district) GRO
      "key_matches", "group_claims", "keyed_anchor")
 
 
+step("unparsable", f"""
+SELECT file_id, sheet_row, pos::INTEGER AS position, header[pos + 1] AS header, cells[pos + 1] AS raw
+FROM (SELECT file_id, sheet_row, cells, header, unnest(range(2, 39)) AS pos FROM reg_kept)
+WHERE pos < len(cells) AND cells[pos + 1] IS NOT NULL AND trim(cells[pos + 1], chr(32)) <> ''
+  AND {_num("replace(cells[pos + 1], ',', '')")} IS NULL""", "reg_kept")
+step("sheet_sets", """
+SELECT r.file_id, list_sort(list({'r': r.sheet_row, 'c': r.cells})) AS content,
+       count(*) FILTER (WHERE r.sheet_row > 4) AS data_rows
+FROM registration_rows r JOIN reg_loaded f ON f.file_id = r.file_id
+WHERE r.sheet_index = 0 GROUP BY r.file_id""", "reg_loaded")
+step("delivered", """
+SELECT r.*, k.path, k.modified_at FROM registrations r JOIN reg_loaded k ON k.file_id = r.file_id
+WHERE r.data_year IS NOT NULL AND r.district IS NOT NULL""", "registrations", "reg_loaded")
+
+
 def _order(names) -> list[str]:
     seen: list[str] = []
 
@@ -373,11 +388,41 @@ ORACLES: dict[str, str] = {
         SELECT state, district, data_year, count(*) AS row_count, count(DISTINCT file_id) AS distinct_files,
                count(DISTINCT total_sales) AS distinct_totals, sum(total_sales)::BIGINT AS summed_total
         FROM panel WHERE district IS NOT NULL GROUP BY state, district, data_year HAVING count(*) > 1""", "panel"),
-    "unparsable_cells": statement(f"""
-        SELECT file_id, sheet_row, pos::INTEGER AS position, header[pos + 1] AS header, cells[pos + 1] AS raw
-        FROM (SELECT file_id, sheet_row, cells, header, unnest(range(2, 39)) AS pos FROM reg_kept)
-        WHERE pos < len(cells) AND cells[pos + 1] IS NOT NULL AND trim(cells[pos + 1], chr(32)) <> ''
-          AND {_num("replace(cells[pos + 1], ',', '')")} IS NULL""", "reg_kept"),
+    "unparsable_cells": statement("SELECT * FROM unparsable", "unparsable"),
+    "registration_quality_report": statement("""
+        SELECT f.file_id, f.path, COALESCE(a.data_rows, 0) AS data_rows, COALESCE(a.dropped_blank, 0) AS dropped_blank,
+               COALESCE(k.null_total, 0) AS null_total, COALESCE(u.bad, 0) AS unparsable_cells,
+               COALESCE(k.kept - k.distinct_lists, 0) AS repeated_rows, COALESCE(k.mismatch, 0) AS total_mismatch,
+               NOT (list_contains(f.header[3:38], 'PURE EV') AND list_contains(f.header[3:38], 'ELECTRIC(BOV)'))
+                   AS ev_columns_absent
+        FROM reg_loaded f
+        LEFT JOIN (SELECT file_id, count(*) AS data_rows,
+                          count(*) FILTER (WHERE cells[1] IS NULL AND cells[2] IS NULL) AS dropped_blank
+                   FROM reg_body GROUP BY file_id) a ON a.file_id = f.file_id
+        LEFT JOIN (SELECT k.file_id, count(*) AS kept, count(DISTINCT k.cells) AS distinct_lists,
+                          count(*) FILTER (WHERE r.total_sales IS NULL) AS null_total,
+                          count(*) FILTER (WHERE r.total_sales IS NOT NULL AND
+                                           r.total_sales <> COALESCE(list_sum(map_values(r.fuel_counts)), 0)) AS mismatch
+                   FROM reg_kept k JOIN registrations r ON r.file_id = k.file_id AND r.sheet_row = k.sheet_row
+                   GROUP BY k.file_id) k ON k.file_id = f.file_id
+        LEFT JOIN (SELECT file_id, count(*) AS bad FROM unparsable GROUP BY file_id) u ON u.file_id = f.file_id""",
+        "reg_loaded", "reg_body", "reg_kept", "registrations", "unparsable"),
+    "duplicate_workbooks": statement("""
+        SELECT file_id, path, original_file_id, original_path, data_rows FROM (
+            SELECT s.file_id, f.path, s.data_rows,
+                   first_value(s.file_id) OVER w AS original_file_id, first_value(f.path) OVER w AS original_path,
+                   count(*) OVER (PARTITION BY s.content) AS members
+            FROM sheet_sets s JOIN reg_loaded f ON f.file_id = s.file_id
+            WINDOW w AS (PARTITION BY s.content ORDER BY f.modified_at, f.path
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+        WHERE members > 1 AND file_id <> original_file_id""", "sheet_sets", "reg_loaded"),
+    "revision_changes": statement("""
+        SELECT state, district, data_year, count(DISTINCT file_id) AS files,
+               arg_max({'f': file_id, 't': total_sales}, {'m': modified_at, 'p': path, 's': -sheet_row}).f AS latest_file_id,
+               arg_max({'f': file_id, 't': total_sales}, {'m': modified_at, 'p': path, 's': -sheet_row}).t AS latest_total,
+               min(total_sales) AS min_total, max(total_sales) AS max_total,
+               count(DISTINCT {'t': total_sales, 'm': list_sort(map_entries(fuel_counts))}) > 1 AS changed
+        FROM delivered GROUP BY state, district, data_year HAVING count(DISTINCT file_id) >= 2""", "delivered"),
     "charger_coordinate_quarantine": statement(f"""
         SELECT * FROM (
           SELECT file_id, sheet_row, cells[10] AS lat_raw, cells[11] AS long_raw,

@@ -74,6 +74,10 @@ def open_store(spark: SparkSession, landing: Landing, base: str, table_prefix: s
     return StageStore(spark, f"{base.rstrip('/')}/{input_fingerprint(landing)}", table_prefix)
 
 
+def spark_case_insensitive(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.caseSensitive", "false").lower() != "true"
+
+
 # --- silver ---------------------------------------------------------------------
 
 def run_silver(store: StageStore, d: Datasets) -> DataFrame:
@@ -81,6 +85,10 @@ def run_silver(store: StageStore, d: Datasets) -> DataFrame:
     chargers and the city roll-up; all stored and published."""
     headers = sorted(r[0] for r in d.registrations
                      .select(F.explode(F.map_keys("fuel_counts")).alias("h")).distinct().collect())
+    clashes = sorted({h.lower() for h in headers if sum(x.lower() == h.lower() for x in headers) > 1})
+    if clashes and spark_case_insensitive(store.spark):
+        raise ValueError(f"fuel headers differ only in letter case {clashes}; set spark.sql.caseSensitive=true "
+                         "to store them as separate columns")
     counts = {
         "ingest_report": store.write(SILVER, "ingest_report", d.ingest_report),
         "registrations": store.write(SILVER, "registrations", sinks.wide_by_header(d.registrations, headers),
