@@ -55,6 +55,42 @@ def registration_rows_kept(files: DataFrame, body: DataFrame, build_side=lambda
             .join(build_side(per_file), "file_id"))
 
 
+def distinct_fuel_headers(files: DataFrame) -> list[str]:
+    """Distinct non-null fuel header texts of the given workbooks, from their
+    header rows only (one small row per file reaches the aggregate)."""
+    slots = F.slice(F.col("header"), FUEL_FIRST + 1, FUEL_LAST - FUEL_FIRST + 1)
+    texts = files.select(F.explode(slots).alias("h")).filter(F.col("h").isNotNull()).distinct()
+    return sorted(r["h"] for r in texts.collect())
+
+
+def wide_registrations(files: DataFrame, body: DataFrame, headers: list[str], build_side=lambda df: df) -> DataFrame:
+    """Cleaned registrations with one count column per fuel header instead of
+    the map: each column is parsed from the file's first cell with that
+    header and is null where the file lacks the header.
+
+    The cell position of every header is looked up once per file; each row
+    then parses its cells with one higher-order ``transform`` and the counts
+    are picked out by index, which keeps generated code small for wide header
+    sets."""
+    width = FUEL_LAST - FUEL_FIRST + 1
+    names = F.array(*[F.lit(h) for h in headers]) if headers else F.array().cast("array<string>")
+    positions = F.transform(names, lambda h: F.array_position(F.slice(F.col("header"), FUEL_FIRST + 1, width), h))
+    per_file = files.select("file_id", "state", "data_year", "source_file", positions.alias("__positions"))
+    cells = F.col("cells")
+    counts = F.transform(F.col("__positions"), lambda p: F.when(
+        p > 0, count_cell(F.get(cells, (p + FUEL_FIRST - 1).cast("int")))))
+    parsed = (body.filter(~blank_registration_row(cells)).join(build_side(per_file), "file_id")
+              .select("file_id", "sheet_row",
+                      F.get(cells, 0).alias("serial"),
+                      lower_trim(F.get(cells, 1)).alias("district"),
+                      counts.alias("__counts"),
+                      count_cell(F.get(cells, TOTAL_POSITION), default=None).alias("total_sales"),
+                      "state", "data_year", "source_file"))
+    fuel = [F.get(F.col("__counts"), i).alias(h) for i, h in enumerate(headers)]
+    return parsed.select("file_id", "sheet_row", "serial", "district", *fuel,
+                         "total_sales", "state", "data_year", "source_file")
+
+
 def clean_registrations(kept: DataFrame) -> DataFrame:
     """Office, fuel counts by header, total, state, year and source file."""
     cells = F.col("cells")

@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import features, matching, model, rollups, serving
+from ..operators import cleaning, features, matching, model, rollups, serving
+from ..session import persisted
 from ..sources import sinks
 from ..sources.tables import Landing
 from .datasets import Datasets, inference_table
@@ -83,19 +84,21 @@ def spark_case_insensitive(spark: SparkSession) -> bool:
 def run_silver(store: StageStore, d: Datasets) -> DataFrame:
     """Landing workbooks -> ingest report, registrations (wide, by year),
     chargers and the city roll-up; all stored and published."""
-    headers = sorted(r[0] for r in d.registrations
-                     .select(F.explode(F.map_keys("fuel_counts")).alias("h")).distinct().collect())
-    clashes = sorted({h.lower() for h in headers if sum(x.lower() == h.lower() for x in headers) > 1})
-    if clashes and spark_case_insensitive(store.spark):
-        raise ValueError(f"fuel headers differ only in letter case {clashes}; set spark.sql.caseSensitive=true "
-                         "to store them as separate columns")
-    counts = {
-        "ingest_report": store.write(SILVER, "ingest_report", d.ingest_report),
-        "registrations": store.write(SILVER, "registrations", sinks.wide_by_header(d.registrations, headers),
-                                     partition_by=["data_year"]),
-        "chargers": store.write(SILVER, "chargers", d.chargers),
-        "city_chargers": store.write(SILVER, "city_chargers", d.city_rollup),
-    }
+    with persisted(d.chargers):
+        headers = cleaning.distinct_fuel_headers(d.registration_files)
+        clashes = sorted({h.lower() for h in headers if sum(x.lower() == h.lower() for x in headers) > 1})
+        if clashes and spark_case_insensitive(store.spark):
+            raise ValueError(f"fuel headers differ only in letter case {clashes}; set spark.sql.caseSensitive=true "
+                             "to store them as separate columns")
+        counts = {
+            "ingest_report": store.write(SILVER, "ingest_report", d.ingest_report),
+            "registrations": store.write(SILVER, "registrations",
+                                         cleaning.wide_registrations(d.registration_files, d.registration_body,
+                                                                     headers, d.per_file),
+                                         partition_by=["data_year"]),
+            "chargers": store.write(SILVER, "chargers", d.chargers),
+            "city_chargers": store.write(SILVER, "city_chargers", d.city_rollup),
+        }
     store.commit(SILVER, counts)
     return store.counts(SILVER)
 
@@ -119,19 +122,19 @@ def run_gold(store: StageStore, anchor_year: int = features.ANCHOR_YEAR) -> Data
 
     Features are computed once over all years, then split; the unrounded
     feature rows are kept as an internal dataset for the model stage."""
-    feats = features.panel_features(stored_panel(store), anchor_year - 1)
     city = store.read(SILVER, "city_chargers")
     district = rollups.district_rollup(city)
-    anchor = features.anchor_rows(feats, anchor_year)
-    matches = matching.containment_matches(matching.office_keys(anchor), matching.charger_groups(district))
-    inference_raw = matching.attach_chargers(anchor, matches)
-    counts = {
-        "training": store.write(GOLD, "training", features.training_table(feats, anchor_year)),
-        "inference": store.write(GOLD, "inference", inference_table(inference_raw)),
-        "city_allocation": store.write(GOLD, "city_allocation", rollups.city_allocation(city, district)),
-    }
-    store.write(GOLD, "model_features", feats, publish=False)
-    store.write(GOLD, "model_inference", inference_raw, publish=False)
+    with persisted(features.panel_features(stored_panel(store), anchor_year - 1)) as (feats,):
+        anchor = features.anchor_rows(feats, anchor_year)
+        matches = matching.containment_matches(matching.office_keys(anchor), matching.charger_groups(district))
+        with persisted(matching.attach_chargers(anchor, matches)) as (inference_raw,):
+            counts = {
+                "training": store.write(GOLD, "training", features.training_table(feats, anchor_year)),
+                "inference": store.write(GOLD, "inference", inference_table(inference_raw)),
+                "city_allocation": store.write(GOLD, "city_allocation", rollups.city_allocation(city, district)),
+            }
+            store.write(GOLD, "model_features", feats, publish=False)
+            store.write(GOLD, "model_inference", inference_raw, publish=False)
     store.commit(GOLD, counts)
     return store.counts(GOLD)
 

@@ -71,3 +71,13 @@ def test_merged_schema_reads_absent_columns_as_null(spark, scratch):
     assert rows[2]["PURE EV"] is None and rows[2]["ELECTRIC(BOV)"] == 7
     union = sinks.union_by_name([first, second])
     assert union.count() == 2 and set(union.columns) == {"file_id", "PURE EV", "ELECTRIC(BOV)"}
+
+
+def test_wide_registrations_equal_fuel_map_lookups(spark, odd_root):
+    from chargeline.operators import cleaning
+
+    d = Datasets(spark, odd_root)
+    headers = cleaning.distinct_fuel_headers(d.registration_files)
+    wide = cleaning.wide_registrations(d.registration_files, d.registration_body, headers, d.per_file)
+    from_maps = sinks.wide_by_header(d.registrations, headers)
+    assert wide.exceptAll(from_maps).count() == 0 and from_maps.exceptAll(wide).count() == 0
