@@ -209,6 +209,11 @@ def district_rank_within_state(spark: SparkSession, root: str) -> DataFrame:
     return analytics.district_rank_within_state(Datasets(spark, root).anchor_features)
 
 
+def state_ev_share_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's EV share per year against its previous reported year."""
+    return analytics.state_ev_share_trend(analytics.ev_share_by_state_year(Datasets(spark, root).ev_panel))
+
+
 def high_adoption_rate_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Share of rows meeting the adoption target per state and year."""
     return analytics.high_adoption_rate_by_state(Datasets(spark, root).features)
@@ -378,6 +383,11 @@ def display_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return serving.display_scorecard(district_scorecard(spark, root))
 
 
+def charger_priority(spark: SparkSession, root: str) -> DataFrame:
+    """High-adoption districts short of chargers, ranked within their state."""
+    return analytics.charger_priority(district_scorecard(spark, root))
+
+
 def state_verdict_summary(spark: SparkSession, root: str) -> DataFrame:
     """Districts per state and verdict."""
     return serving.state_verdict_summary(district_scorecard(spark, root))

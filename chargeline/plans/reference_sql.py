@@ -466,6 +466,16 @@ ORACLES: dict[str, str] = {
                COALESCE(p.exclusive_points, 0) AS exclusive_points
         FROM (SELECT DISTINCT state, district, office_key FROM keyed_anchor WHERE district IS NOT NULL) o
         LEFT JOIN key_claims p ON p.state = o.state AND p.office_key = o.office_key""", "key_claims"),
+    "state_ev_share_trend": statement("""
+        SELECT state, data_year, ev_sales, ev_share_pct,
+               lag(ev_share_pct) OVER w AS previous_ev_share_pct,
+               ev_share_pct - lag(ev_share_pct) OVER w AS share_change_pts,
+               CASE WHEN lag(ev_sales) OVER w > 0 THEN (ev_sales - lag(ev_sales) OVER w) / lag(ev_sales) OVER w * 100 END
+                   AS ev_sales_growth_pct
+        FROM (SELECT state, data_year, sum(ev_sales)::BIGINT AS ev_sales,
+                     CASE WHEN sum(total_sales) > 0 THEN sum(ev_sales) / sum(total_sales) * 100 ELSE 0.0 END AS ev_share_pct
+              FROM panel WHERE ev_sales IS NOT NULL AND total_sales IS NOT NULL GROUP BY state, data_year)
+        WINDOW w AS (PARTITION BY state ORDER BY data_year)""", "panel"),
     # Copies of stations are counted once: group on every cleaned column but the key.
     "distinct_station_rollup": statement("""
     SELECT state, district_v1, city_village, count(*) AS stations, sum(total_connector)::BIGINT AS connectors,

@@ -39,3 +39,19 @@ def test_running_sums_equal_brute_force(spark):
     for r in rows:
         expected = sum(x.w for x in rows if x.g == r.g and x.v >= r.v)
         assert fast[(r.g, r.v)] == expected
+
+
+def test_charger_priority_ranks_like_a_window(spark):
+    from chargeline.operators import analytics
+
+    rows = [("s", f"d{i}", float(i % 4), "high adoption" if i % 3 else "normal growth", i % 2 == 0, i, 0.1, 0.2)
+            for i in range(30)] + [("t", "x", None, "high adoption", True, 1, 0.0, 0.1)]
+    card = spark.createDataFrame(rows, "state string, district string, predicted_ev_share_pct double, zone string, "
+                                       "needs_more_chargers boolean, district_points bigint, "
+                                       "charger_to_market_ratio double, state_mean_ratio double")
+    got = {(r.state, r.district): r.priority for r in analytics.charger_priority(card).collect()}
+    eligible = card.filter(F.col("needs_more_chargers") & (F.col("zone") == "high adoption"))
+    expected = {(r.state, r.district): r.p for r in eligible.select(
+        "state", "district", F.dense_rank().over(Window.partitionBy("state").orderBy(
+            F.col("predicted_ev_share_pct").desc_nulls_last())).alias("p")).collect()}
+    assert got == expected and len(got) > 0
