@@ -1,17 +1,21 @@
 """The refresh stages: silver (cleaning), gold (features), predictions, scorecard.
 
-Restartability: a stage writes all of its datasets below
-``<store>/<input fingerprint>/<stage>/`` and writes a ``_committed`` marker
-dataset last.  A later stage reads only committed stage output.  Rerunning
-after a stop redoes any stage without a marker (each dataset is replaced
-whole) and skips committed ones, so a finished run never mixes output of two
-runs or keeps partial rows.  Different input gets a different fingerprint and
-therefore different folders; catalog tables are re-pointed on every publish.
+Restartability: every attempt of a stage writes its datasets below
+``<store>/<input fingerprint>/<stage>/runs/<run id>/`` and, last, a commit
+marker ``<stage>/commits/run=<run id>`` with the datasets' row counts.  Later
+stages and the catalog only ever see the latest committed run of a stage, so
+an attempt that stopped half way is never read.  Rerunning after a stop redoes
+the stages without a commit and skips committed ones; a finished run never
+mixes output of two attempts or keeps partial rows.  Nothing is deleted or
+overwritten: a new run is published by re-pointing the catalog tables, and
+old runs stay until the operator's retention removes them.  Different input
+gets a different fingerprint and therefore different folders.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +27,7 @@ from ..sources.tables import Landing
 from .datasets import Datasets, inference_table
 
 SILVER, GOLD, PREDICTIONS, SCORECARD = "silver", "gold", "predictions", "scorecard"
-MARKER = "_committed"
+RUNS, COMMITS = "runs", "commits"
 
 
 def input_fingerprint(landing: Landing) -> str:
@@ -37,38 +41,61 @@ def input_fingerprint(landing: Landing) -> str:
 
 @dataclass
 class StageStore:
-    """Where one input's stage outputs live."""
+    """Where one input's stage outputs live; ``run_id`` names this attempt."""
 
     spark: SparkSession
     folder: str
     table_prefix: str = "chargeline_"
+    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
-    def path(self, stage: str, dataset: str) -> str:
-        return f"{self.folder}/{stage}/{dataset}"
+    def path(self, stage: str, dataset: str, run_id: str | None = None) -> str:
+        return f"{self.folder}/{stage}/{RUNS}/{run_id or self.run_id}/{dataset}"
+
+    def commits(self, stage: str) -> str:
+        return f"{self.folder}/{stage}/{COMMITS}"
+
+    def latest_run(self, stage: str) -> str | None:
+        """Run id of the newest committed attempt of ``stage``, if any."""
+        if not sinks.exists(self.spark, self.commits(stage)):
+            return None
+        row = (sinks.read_dataset(self.spark, self.commits(stage))
+               .orderBy(F.col("committed_at").desc(), F.col("run").desc()).select("run").first())
+        return None if row is None else row["run"]
 
     def committed(self, stage: str) -> bool:
-        return sinks.exists(self.spark, self.path(stage, MARKER))
+        return self.latest_run(stage) is not None
 
-    def commit(self, stage: str, counts: dict) -> None:
+    def commit(self, stage: str, counts: dict, published: dict) -> None:
+        """Record this attempt's datasets as the stage's current version, then
+        point the catalog tables at them."""
         rows = [(name, int(n)) for name, n in counts.items()]
-        marker = self.spark.createDataFrame(rows, "dataset string, row_count bigint")
-        sinks.write_snapshot(marker.coalesce(1), self.path(stage, MARKER))
+        marker = (self.spark.createDataFrame(rows, "dataset string, row_count bigint")
+                  .withColumn("committed_at", F.current_timestamp()))
+        sinks.write_snapshot(marker.coalesce(1), f"{self.commits(stage)}/run={self.run_id}")
+        for dataset, partitioned in published.items():
+            sinks.publish_table(self.spark, f"{self.table_prefix}{stage}_{dataset}",
+                                self.path(stage, dataset), partitioned)
 
     def counts(self, stage: str) -> DataFrame:
-        return sinks.read_dataset(self.spark, self.path(stage, MARKER))
+        run = self.latest_run(stage)
+        return (sinks.read_dataset(self.spark, self.commits(stage))
+                .filter(F.col("run") == run).select("dataset", "row_count"))
 
     def read(self, stage: str, dataset: str) -> DataFrame:
-        return sinks.read_dataset(self.spark, self.path(stage, dataset))
-
-    def write(self, stage: str, dataset: str, df: DataFrame, partition_by=None, publish: bool = True) -> int:
+        """A dataset of the latest committed run of ``stage``."""
+        run = self.latest_run(stage)
+        if run is None:
+            raise RuntimeError(f"stage {stage!r} has no committed run under {self.folder}")
+        return sinks.read_dataset(self.spark, self.path(stage, dataset, run))
+
+    def write(self, stage: str, dataset: str, df: DataFrame, partition_by=None) -> int:
+        """Write one dataset of this attempt and return its stored row count."""
         path = self.path(stage, dataset)
         if partition_by:
             sinks.write_partitioned(df, path, partition_by)
         else:
             sinks.write_snapshot(df, path)
-        if publish:
-            sinks.publish_table(self.spark, f"{self.table_prefix}{stage}_{dataset}", path, bool(partition_by))
-        return self.read(stage, dataset).count()
+        return sinks.read_dataset(self.spark, path).count()
 
 
 def open_store(spark: SparkSession, landing: Landing, base: str, table_prefix: str = "chargeline_") -> StageStore:
@@ -99,7 +126,8 @@ def run_silver(store: StageStore, d: Datasets) -> DataFrame:
             "chargers": store.write(SILVER, "chargers", d.chargers),
             "city_chargers": store.write(SILVER, "city_chargers", d.city_rollup),
         }
-    store.commit(SILVER, counts)
+    store.commit(SILVER, counts, {"ingest_report": False, "registrations": True, "chargers": False,
+                                  "city_chargers": False})
     return store.counts(SILVER)
 
 
@@ -133,9 +161,9 @@ def run_gold(store: StageStore, anchor_year: int = features.ANCHOR_YEAR) -> Data
                 "inference": store.write(GOLD, "inference", inference_table(inference_raw)),
                 "city_allocation": store.write(GOLD, "city_allocation", rollups.city_allocation(city, district)),
             }
-            store.write(GOLD, "model_features", feats, publish=False)
-            store.write(GOLD, "model_inference", inference_raw, publish=False)
-    store.commit(GOLD, counts)
+            store.write(GOLD, "model_features", feats)
+            store.write(GOLD, "model_inference", inference_raw)
+    store.commit(GOLD, counts, {"training": False, "inference": False, "city_allocation": False})
     return store.counts(GOLD)
 
 
@@ -151,7 +179,7 @@ def predict(spark: SparkSession, features_for, history: DataFrame, inference_raw
     """Fit on history, calibrate on the holdout year, score and flag inference rows."""
     fitted = model.fit_share_model(history)
     if model_path is not None:
-        fitted.pipeline.write().overwrite().save(model_path)
+        fitted.pipeline.write().save(model_path)
     threshold = float(model.calibrate_threshold(features_for, spark, holdout_year).first()["threshold"])
     scored = model.classify(model.score(inference_raw, fitted), threshold)
     return scored.select(*PREDICTION_COLUMNS), fitted, threshold
@@ -165,14 +193,14 @@ def run_predictions(store: StageStore, anchor_year: int = features.ANCHOR_YEAR)
                            features.history_rows(feats, anchor_year), store.read(GOLD, "model_inference"),
                            anchor_year - 1, model_path=store.path(PREDICTIONS, "share_model"))
     counts = {"predictions": store.write(PREDICTIONS, "predictions", scored)}
-    store.commit(PREDICTIONS, counts)
+    store.commit(PREDICTIONS, counts, {"predictions": False})
     return store.counts(PREDICTIONS)
 
 
 def run_scorecard(store: StageStore) -> DataFrame:
     card = serving.district_scorecard(store.read(PREDICTIONS, "predictions"))
     counts = {"scorecard": store.write(SCORECARD, "scorecard", card)}
-    store.commit(SCORECARD, counts)
+    store.commit(SCORECARD, counts, {"scorecard": False})
     return store.counts(SCORECARD)
 
 

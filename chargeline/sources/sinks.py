@@ -1,8 +1,10 @@
 """Writing, reading back and publishing layered datasets.
 
-Every write replaces a dataset whole (``overwrite``) and raises on failure.
-Publishing registers the written files as an external catalog table, so the
-data is never copied a second time.
+Writes go to fresh locations only (mode ``errorifexists``) and raise on
+failure; nothing here deletes or overwrites earlier output.  A dataset is
+replaced by writing a new version and publishing it: publishing registers the
+written files as an external catalog table, so the data is never copied a
+second time and the table switches to the new version whole.
 """
 
 from __future__ import annotations
@@ -13,12 +15,14 @@ from pyspark.sql import functions as F
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    """Write a dataset to a new location."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, by) -> None:
-    """Replace a dataset partitioned by ``by``; null keys get their own folder."""
-    df.write.mode("overwrite").partitionBy(*by).parquet(path)
+    """Write a dataset partitioned by ``by`` to a new location; null keys get
+    their own folder."""
+    df.write.mode("errorifexists").partitionBy(*by).parquet(path)
 
 
 def read_dataset(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

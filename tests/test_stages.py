@@ -1,7 +1,6 @@
 """Refresh stages: stored datasets, restart after a stop, catalog tables."""
 
 import os
-import shutil
 
 from pyspark.sql import functions as F
 
@@ -20,10 +19,9 @@ def test_restart_after_a_stop_leaves_a_clean_result(spark, small_root, scratch):
     silver = jobs.silver_refresh(spark, small_root, store=base)
     assert {r.dataset for r in silver.collect()} == {"ingest_report", "registrations", "chargers", "city_chargers"}
     store = stages.open_store(spark, Datasets(spark, small_root).landing, base)
-    stages.run_gold(store)
-    # A stop while the gold stage is being rewritten: its marker and one dataset are gone.
-    shutil.rmtree(store.path(stages.GOLD, stages.MARKER))
-    shutil.rmtree(store.path(stages.GOLD, "inference"))
+    # A stop in the middle of the gold stage: one dataset written, no commit.
+    store.write(stages.GOLD, "training", spark.range(3).toDF("file_id"))
+    assert not store.committed(stages.GOLD)
     resumed = jobs.end_to_end_refresh(spark, small_root, store=base)
     assert rounded(resumed).exceptAll(rounded(clean)).count() == 0
     assert rounded(clean).exceptAll(rounded(resumed)).count() == 0
