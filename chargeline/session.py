@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 WORK_FOLDER = "chargeline"
 
 
-def build_session(master: str = "local[*]", app_name: str = "chargeline",
+def build_session(master: str | None = None, app_name: str = "chargeline",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Build (or reuse) a session with adaptive execution and UTC timestamps."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
+    """Build (or reuse) a session with adaptive execution and UTC timestamps.
+
+    ``master`` is left to spark-submit when not given."""
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
+    builder = (builder
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

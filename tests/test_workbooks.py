@@ -6,6 +6,8 @@ from tests.landing import (HTML, charger_header, charger_row, file_record, make_
 
 
 def landing_with_bad_files(spark):
+    # Made-up landing files for the test: good workbooks, a broken download saved as
+    # .xlsx (HTML bytes), an office lock file, a short export and a stray text file.
     files = [file_record(1, "Charging_stations/a.xlsx", 1), file_record(2, "Charging_stations/b.xlsx", 2),
              file_record(3, "Charging_stations/broken.xlsx", 3, HTML),
              file_record(4, "States/North Land/reg_2024.xlsx", 4),
