@@ -16,9 +16,19 @@ from ..sources import inventory as inv
 from ..sources import sinks
 from ..sources import workbooks as wb
 from ..sources.tables import CONSOLE_REQUESTS, LANDING_FILES, read_console_requests
+from ..streaming import console as console_stream
+from ..streaming import ingest
 from . import stages
 from .datasets import Datasets, inference_table as _inference_columns
 
+REGISTRATIONS_SCHEMA = ("file_id bigint, sheet_row int, serial string, district string, "
+                        "fuel_counts map<string,bigint>, total_sales bigint, state string, "
+                        "source_file string, data_year int")
+CHARGERS_SCHEMA = ("file_id bigint, sheet_row int, operators string, govt_private string, state string, "
+                   "district_v1 string, district_v2 string, district_code int, city_village string, "
+                   "lat double, long double, chargers_type string, charger_rating int, conn_rating int, "
+                   "total_connector int")
+
 
 # --- landing and cleaning ---------------------------------------------------
 
@@ -296,10 +306,6 @@ def registrations_partition_roundtrip(spark: SparkSession, root: str) -> DataFra
     return sinks.read_partitioned(spark, path, REGISTRATIONS_SCHEMA, regs.columns)
 
 
-REGISTRATIONS_SCHEMA = ("file_id bigint, sheet_row int, serial string, district string, "
-                        "fuel_counts map<string,bigint>, total_sales bigint, state string, "
-                        "source_file string, data_year int")
-
 
 # --- model --------------------------------------------------------------------------
 
@@ -365,13 +371,9 @@ def prediction_run(spark: SparkSession, root: str) -> DataFrame:
 
 # --- serving --------------------------------------------------------------------------
 
-def _stored_predictions(spark: SparkSession, root: str) -> DataFrame:
-    return prediction_run(spark, root)
-
-
 def district_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """One verdict row per district; stored and published."""
-    card = serving.district_scorecard(_stored_predictions(spark, root))
+    card = serving.district_scorecard(prediction_run(spark, root))
     path = job_location(spark, "district_scorecard")
     sinks.write_snapshot(card, path)
     sinks.publish_table(spark, "chargeline_scorecard", path)
@@ -423,7 +425,7 @@ def district_list(spark: SparkSession, root: str, state: str | None = None) -> D
     return serving.district_list(Datasets(spark, root).inference, state)
 
 
-def most_requested_district(spark: SparkSession, root: str) -> tuple[str, str]:
+def _most_requested_district(spark: SparkSession, root: str) -> tuple[str, str]:
     """The (state, district) labels asked for most often by console lookups."""
     row = (read_console_requests(spark, root).filter((F.col("action") == "lookup") & F.col("district_label").isNotNull())
            .groupBy("state_label", "district_label").count()
@@ -434,8 +436,8 @@ def most_requested_district(spark: SparkSession, root: str) -> tuple[str, str]:
 def district_lookup(spark: SparkSession, root: str, state: str | None = None, district: str | None = None) -> DataFrame:
     """The serving row of one district; defaults to the most requested district."""
     if state is None or district is None:
-        state, district = most_requested_district(spark, root)
-    return serving.district_lookup(_stored_predictions(spark, root), state, district)
+        state, district = _most_requested_district(spark, root)
+    return serving.district_lookup(prediction_run(spark, root), state, district)
 
 
 def console_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -472,14 +474,8 @@ def end_to_end_refresh(spark: SparkSession, root: str, store: str | None = None,
 
 # --- streams ----------------------------------------------------------------------------
 
-CHARGERS_SCHEMA = ("file_id bigint, sheet_row int, operators string, govt_private string, state string, "
-                   "district_v1 string, district_v2 string, district_code int, city_village string, "
-                   "lat double, long double, chargers_type string, charger_rating int, conn_rating int, "
-                   "total_connector int")
-
 
 def _ingest(spark: SparkSession, root: str, kind: str, schema: str, columns) -> DataFrame:
-    from ..streaming import ingest
     landing = Datasets(spark, root).landing
     where = ingest.StreamLocations(job_location(spark, f"{kind}_stream"))
     query = ingest.start_ingest(spark, kind, root, landing.registration_rows, landing.charger_rows, where,
@@ -503,15 +499,14 @@ def incremental_charger_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def console_request_stream(spark: SparkSession, root: str) -> DataFrame:
     """Console requests answered as they arrive, each exactly once."""
-    from ..streaming import console, ingest
     base = job_location(spark, "console_stream")
     d = Datasets(spark, root)
     card = serving.district_scorecard(_predictions(spark, d))
     sinks.write_snapshot(card, f"{base}/scorecard")
     sinks.write_snapshot(serving.district_list(d.inference), f"{base}/districts")
     where = ingest.StreamLocations(f"{base}/answers")
-    query = console.start_answering(spark, root, sinks.read_dataset(spark, f"{base}/scorecard"),
+    query = console_stream.start_answering(spark, root, sinks.read_dataset(spark, f"{base}/scorecard"),
                                     sinks.read_dataset(spark, f"{base}/districts"), where,
                                     file_glob=f"{CONSOLE_REQUESTS}.parquet")
     ingest.run_to_completion(query)
-    return console.answers(spark, where)
+    return console_stream.answers(spark, where)
