@@ -46,7 +46,7 @@ class StageStore:
     spark: SparkSession
     folder: str
     table_prefix: str = "chargeline_"
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    run_id: str = field(default_factory=lambda: f"r{uuid.uuid4().hex}")
 
     def path(self, stage: str, dataset: str, run_id: str | None = None) -> str:
         return f"{self.folder}/{stage}/{RUNS}/{run_id or self.run_id}/{dataset}"
