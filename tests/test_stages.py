@@ -79,3 +79,12 @@ def test_wide_registrations_equal_fuel_map_lookups(spark, odd_root):
     wide = cleaning.wide_registrations(d.registration_files, d.registration_body, headers, d.per_file)
     from_maps = sinks.wide_by_header(d.registrations, headers)
     assert wide.exceptAll(from_maps).count() == 0 and from_maps.exceptAll(wide).count() == 0
+
+
+def test_views_answer_sql(spark, small_root):
+    from chargeline.plans.views import register_views
+
+    names = register_views(spark, small_root, prefix="v_")
+    assert "v_inference" in names
+    got = spark.sql("SELECT state, count(*) AS n FROM v_inference GROUP BY state").collect()
+    assert sum(r.n for r in got) == jobs.inference_table(spark, small_root).count()
