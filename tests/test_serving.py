@@ -62,3 +62,37 @@ def test_console_answers_lookups_and_listings(spark):
     expected_a = brute_force_scorecard(ROWS)[("s", "a")][6]
     assert got == {1: (True, None, expected_a), 2: (False, None, None), 3: (True, 2, None),
                    4: (False, 0, None), 5: (True, None, expected_a)}
+
+
+def test_lookup_without_match_gives_no_row(spark):
+    predictions = spark.createDataFrame(ROWS, PREDICTION_SCHEMA)
+    assert serving.district_lookup(predictions, "S", "nowhere").count() == 0
+    row = serving.district_lookup(predictions, "S", "A").first()
+    assert (row.total_operational_charging_points, row.predicted_ev_share_pct) == (3, 7.0)
+
+
+def test_district_list_for_one_state(spark):
+    predictions = spark.createDataFrame(ROWS, PREDICTION_SCHEMA)
+    got = [(r.state_label, r.district_label, r.list_order)
+           for r in serving.district_list(predictions, "T").orderBy("list_order").collect()]
+    assert got == [("T", "X", 1), ("T", "Y", 2)]
+
+
+def test_baseline_rejects_unknown_column(spark):
+    import pytest
+
+    predictions = spark.createDataFrame(ROWS, PREDICTION_SCHEMA)
+    with pytest.raises(ValueError):
+        serving.charger_baseline(predictions, "chargers")
+    empty = spark.createDataFrame([], PREDICTION_SCHEMA)
+    assert tuple(serving.charger_baseline(empty).first()) == (0.0, 0)
+
+
+def test_inventory_can_keep_only_workbooks(spark):
+    from chargeline.sources.inventory import landing_inventory
+    from tests.test_workbooks import landing_with_bad_files
+
+    files = landing_with_bad_files(spark).files
+    everything = landing_inventory(files)
+    workbooks = landing_inventory(files, only_workbooks=True)
+    assert workbooks.count() == everything.filter("is_workbook").count() == everything.count() - 1
