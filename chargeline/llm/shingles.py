@@ -29,6 +29,10 @@ def _byte_values() -> np.ndarray:
 
 
 _VALUES = _byte_values()
+
+#: The same for words that end at punctuation too.
+UNPUNCTUATED = np.where([i < 128 and not chr(i).isalnum() for i in range(256)], np.uint64(0), _VALUES)
+
 _powers = {base: np.ones(1, np.uint64) for base in (_BASE, _INVERSE)}
 
 
@@ -65,9 +69,9 @@ def blocks(offsets: np.ndarray, most: int = BLOCK_BYTES) -> Iterator[tuple[int,
         first = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = _VALUES) -> tuple[np.ndarray, np.ndarray]:
     """A hash per word, and the index of each text's first word (and the end)."""
-    values = _VALUES[data]
+    values = values[data]
     letters = values != 0
     begins = letters.copy()
     begins[1:] &= ~letters[:-1]
