@@ -30,6 +30,10 @@ BLOCK_BYTES = 4_096
 COMPRESSION = dict(window_log=18, hash_log=16, chain_log=16, search_log=2, min_match=4, target_length=8,
                    strategy=zstandard.STRATEGY_GREEDY, write_content_size=False)
 
+#: Texts below this size are compressed more thoroughly, with matches of three bytes.
+SHORT_BYTES = 400
+THOROUGH = COMPRESSION | dict(search_log=6, min_match=3, target_length=64, strategy=zstandard.STRATEGY_BTULTRA)
+
 #: Only letters and white space tell languages apart.
 OTHER_ASCII = bytes(i for i in range(128) if not chr(i).isalpha() and not chr(i).isspace())
 
@@ -59,20 +63,18 @@ def dictionaries(labelled: DataFrame, id_column: str = "doc_id", text_column: st
     return texts
 
 
-def compressors(texts: dict[str, bytes]) -> dict[str, zstandard.ZstdCompressor]:
-    made = {}
+def compressors(texts: dict[str, bytes], settings: dict) -> dict[str, zstandard.ZstdCompressor]:
+    made, parameters = {}, zstandard.ZstdCompressionParameters(**settings)
     for lang, text in texts.items():
         sample = zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        parameters = zstandard.ZstdCompressionParameters(**COMPRESSION)
         sample.precompute_compress(compression_params=parameters)
         made[lang] = zstandard.ZstdCompressor(dict_data=sample, compression_params=parameters)
     return made
 
 
-def classify(text: str, by_language: dict[str, zstandard.ZstdCompressor]) -> tuple[str, float]:
+def classify(data: bytes, by_language: dict[str, zstandard.ZstdCompressor]) -> tuple[str, float]:
     """The language with the smallest compressed size, and a score: the share of the
     best language when each byte saved makes a language twice as likely."""
-    data = letters(text)
     sizes = np.array([sum(len(c.compress(data[i:i + BLOCK_BYTES])) for i in range(0, len(data), BLOCK_BYTES))
                       for c in by_language.values()], float)
     best = int(sizes.argmin())
@@ -87,10 +89,12 @@ def identify(documents: DataFrame, texts: dict[str, bytes], text_column: str = "
     Without any sample text every row gets that result.  An empty table stays empty.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_language = compressors(texts)
+        quick, thorough = compressors(texts, COMPRESSION), compressors(texts, THOROUGH)
         for batch in batches:
-            found = [classify(text, by_language) if text is not None and by_language else (UNKNOWN, 0.0)
-                     for text in batch.column("text").to_pylist()]
+            found = []
+            for text in batch.column("text").to_pylist():
+                data = letters(text) if text else b""
+                found.append(classify(data, thorough if len(data) < SHORT_BYTES else quick) if data and texts else (UNKNOWN, 0.0))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64())], ["row", "lang_pred", "score"])
