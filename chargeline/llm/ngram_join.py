@@ -5,8 +5,9 @@ Jaccard similarity of their tokens is at least ``THRESHOLD``.  The steps are exa
 
 1. Every document lists the few tokens of which it must share one with any partner:
    the first 20 % in a common order that puts frequent tokens last.
-2. Documents that share a listed token with a smaller one are compared with it.  The
-   links found this way partition similar documents into groups.
+2. Documents that share a listed token are compared with the smallest one that has it,
+   and then with a few drawn ones.  The links found this way partition similar documents
+   into groups.
 3. The matrix records which listed tokens occur in which group, and each group keeps
    the union of its members' tokens as a bitmap.  For a document and a group that share
    a listed token, the bitmap bounds how many tokens the document can share with any
@@ -32,8 +33,14 @@ from chargeline.llm.tables import column, read, stored
 #: Least Jaccard similarity of a link, in percent.
 THRESHOLD = 80
 
+#: Further documents per token that all others are compared with before groups are opened.
+CENTRES = 4
+
 #: Tokens that can be known as frequent; bounds what is broadcast (8 bytes each).
-FREQUENT_TOKENS = 1 << 16
+FREQUENT_TOKENS = 1 << 18
+
+#: Tokens that a task can keep in its summary of frequent ones.
+COUNTED_TOKENS = 1 << 20
 
 #: Tokens counted at once before they enter the summary of frequent tokens.
 COUNTED_AT_ONCE = 2_000_000
@@ -64,11 +71,12 @@ def missing(own: bytes, other: bytes) -> int:
     return int(np.bitwise_count(a & ~resized(b, len(a))).sum())
 
 
-def frequent_tokens(documents: DataFrame) -> np.ndarray:
-    """Tokens that many documents share, by a Misra-Gries summary over all documents.
-    They only decide the common order, so a missed one costs time, not links."""
+def frequent_tokens(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens that many documents share, with their counts, by a Misra-Gries summary over
+    all documents.  They only decide the common order, so a missed one or a low count
+    costs time, not links."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary, waiting, size = Summary(FREQUENT_TOKENS), [], 0
+        summary, waiting, size = Summary(COUNTED_TOKENS), [], 0
         for batch in batches:
             for tokens in shingle_sets(batch.column(0)):
                 waiting.append(tokens)
@@ -83,8 +91,8 @@ def frequent_tokens(documents: DataFrame) -> np.ndarray:
 
     counted = documents.select("text").mapInArrow(count, "token long, count long").groupBy("token").agg(
         F.sum("count").alias("count"))
-    most = counted.orderBy(F.desc("count"), "token").limit(FREQUENT_TOKENS).select("token").toPandas()
-    return np.sort(most["token"].to_numpy(np.int64))
+    most = counted.orderBy(F.desc("count"), "token").limit(FREQUENT_TOKENS).toPandas().sort_values("token")
+    return most["token"].to_numpy(np.int64), most["count"].to_numpy(np.int64)
 
 
 def profiles(documents: DataFrame) -> DataFrame:
@@ -104,8 +112,9 @@ def profiles(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(profile, f"doc_id {kind}, key long, n_shingles long, tokens_id long, bits binary")
 
 
-def listed_tokens(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``token`` and ``tokens_id`` for the listed tokens of all different token sets."""
+def listed_tokens(documents: DataFrame, frequent: np.ndarray, counts: np.ndarray) -> DataFrame:
+    """``token`` and ``tokens_id`` for the listed tokens of all different token sets.  The
+    common order is by count, then by hash."""
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in batches:
@@ -116,8 +125,9 @@ def listed_tokens(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
                     continue
                 done.add(owner)
                 if len(frequent):
-                    often = frequent[np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)] == own
-                    own = np.concatenate([own[~often], own[often]])
+                    at = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
+                    often = frequent[at] == own
+                    own = np.concatenate([own[~often], own[often][np.argsort(counts[at[often]], kind="stable")]])
                 tokens.append(own[:listed(len(own))])
                 owners.append(np.full(len(tokens[-1]), owner))
                 waiting += len(tokens[-1])
@@ -168,6 +178,31 @@ def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     return stored(compared.select("a", "b", "a_text", "b_text").mapInArrow(verify, "a long, b long").distinct(), "links")
 
 
+def group_matrix(matrix: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The cells (``token``, ``tokens_id``, ``group``) of tokens that several groups have,
+    where links make the groups."""
+    groups = stored(sets.select("tokens_id").join(components(links).withColumnRenamed("node", "tokens_id"), "tokens_id", "left")
+                    .select("tokens_id", F.coalesce("component", "tokens_id").alias("group")), "token-groups")
+    token = Window.partitionBy("token")
+    cells = matrix.join(groups, "tokens_id").withColumns({"first": F.min("group").over(token), "last": F.max("group").over(token)})
+    return stored(cells.filter("first < last").select("token", "tokens_id", "group"), "token-group-matrix")
+
+
+def other_centres(cells: DataFrame) -> DataFrame:
+    """Pairs of each document with further documents of its tokens, drawn alike for all,
+    that are not in its group yet.  Members of a large group of loose copies that its
+    smallest document misses find the group this way, in a number of pairs that grows
+    with the matrix only."""
+    token = Window.partitionBy("token")
+    draws = range(CENTRES)
+    drawn = cells.withColumns({f"centre{i}": F.min(F.struct(F.xxhash64("tokens_id", F.lit(i)).alias("draw"), "tokens_id", "group"))
+                               .over(token) for i in draws})
+    pairs = drawn.select("tokens_id", "group", F.explode(F.array(*[f"centre{i}" for i in draws])).alias("centre"))
+    return (pairs.filter("group <> centre.group")
+            .select(F.least("tokens_id", "centre.tokens_id").alias("a"), F.greatest("tokens_id", "centre.tokens_id").alias("b"))
+            .distinct())
+
+
 def unions(members: DataFrame) -> DataFrame:
     """Each group's union of member bitmaps (``group``, ``bits``).  Tasks first unite
     what they read, so that a large group meets as one row from each of them."""
@@ -200,22 +235,21 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
     texts = documents.select(column(id_column).alias("doc_id"), column(text_column).alias("text")).withColumn(
         "key", F.xxhash64("doc_id", "text"))
     known = stored(profiles(texts), "token-profiles")
-    owners = listed_tokens(texts, frequent_tokens(texts))
+    owners = listed_tokens(texts, *frequent_tokens(texts))
     token = Window.partitionBy("token")
     matrix = stored(owners.withColumns({"least": F.min("tokens_id").over(token), "most": F.max("tokens_id").over(token)})
                     .filter("least < most").drop("most"), "token-owners")
     sets = stored(known.join(matrix.select("tokens_id").distinct(), "tokens_id").groupBy("tokens_id").agg(
         F.min_by(F.struct("n_shingles", "bits", "key"), "key").alias("of")).select("tokens_id", "of.*"), "token-sets")
 
-    near = linked(matrix.filter("tokens_id <> least").select(F.col("least").alias("a"), F.col("tokens_id").alias("b"))
-                  .distinct(), sets, texts)
-    grouped = sets.join(components(near).withColumnRenamed("node", "tokens_id"), "tokens_id", "left").withColumn(
-        "group", F.coalesce("component", "tokens_id")).drop("component")
-    grouped = stored(grouped, "token-groups")
+    links = linked(matrix.filter("tokens_id <> least").select(F.col("least").alias("a"), F.col("tokens_id").alias("b"))
+                   .distinct(), sets, texts)
+    matrix = matrix.drop("least")
+    cells = group_matrix(matrix, sets, links)
+    links = stored(links.unionByName(linked(other_centres(cells), sets, texts)), "near-links")
+    cells = group_matrix(matrix, sets, links)
+    grouped = sets.join(cells.select("tokens_id", "group").distinct(), "tokens_id")
 
-    cells = matrix.drop("least").join(grouped.select("tokens_id", "group"), "tokens_id")
-    cells = cells.withColumns({"first": F.min("group").over(token), "last": F.max("group").over(token)})
-    cells = stored(cells.filter("first < last").select("token", "tokens_id", "group"), "token-group-matrix")
     columns = cells.groupBy("token", "group").agg(F.max("tokens_id").alias("last")).withColumnRenamed("group", "other")
     met = (cells.join(columns, "token").filter("group <> other and tokens_id < last")
            .select("tokens_id", "other").distinct())
@@ -226,7 +260,7 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
     members = cells.select("token", F.col("tokens_id").alias("b"), F.col("group").alias("other"))
     far = linked(asked.join(members, ["token", "other"]).filter("a < b").select("a", "b").distinct(), sets, texts)
 
-    reached = components(near.unionByName(far)).withColumnRenamed("node", "tokens_id")
+    reached = components(links.unionByName(far)).withColumnRenamed("node", "tokens_id")
     rows = known.drop("bits").join(reached, "tokens_id", "left").withColumn("root", F.coalesce("component", "tokens_id"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key")).alias("first")
     rows = rows.filter("n_shingles > 0").join(
