@@ -26,8 +26,8 @@ STEM = 5
 SAMPLE_DOCUMENTS = 8_000
 SAMPLE_CHARACTERS = 10_000
 
-#: A word gets a weight when at least this many sample documents hold it, and their
-#: grades differ from the average by this many standard errors.
+#: A word gets a weight when at least this many sample documents hold it, and they
+#: reach some grade more or less often than average by this many standard errors.
 LEAST_DOCUMENTS = 5
 LEAST_DEVIATION = 6.0
 
@@ -55,16 +55,18 @@ class SeverityModel:
 
 
 def telling_words(texts: list[str], grade: np.ndarray) -> list[str]:
-    """Words whose documents are graded clearly unlike the average document."""
-    seen, total = Counter(), Counter()
+    """Words whose documents reach some grade clearly more or less often than others."""
+    seen, reached = Counter(), [Counter() for _ in range(grade.max())]
     for text, value in zip(texts, grade.tolist()):
         words = features(text)
-        seen.update(words)
-        if value:
-            total.update(dict.fromkeys(words, value))
-    mean, spread = grade.mean(), grade.std()
-    return sorted(word for word, n in seen.items() if n >= LEAST_DOCUMENTS
-                  and abs(total[word] - n * mean) >= LEAST_DEVIATION * spread * np.sqrt(n))
+        for counts in [seen, *reached[:value]]:
+            counts.update(words)
+    telling = set()
+    for k, counts in enumerate(reached, 1):
+        mean = (grade >= k).mean()
+        telling |= {word for word, n in seen.items() if n >= LEAST_DOCUMENTS and
+                    abs(counts[word] - n * mean) >= LEAST_DEVIATION * np.sqrt(n * mean * (1 - mean))}
+    return sorted(telling)
 
 
 def fit(texts: list[str], grades: list[int], penalty: float = PENALTY, steps: int = STEPS) -> SeverityModel:
