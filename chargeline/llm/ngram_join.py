@@ -22,7 +22,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import BooleanType
 
 from chargeline.llm.components import components
@@ -179,26 +179,33 @@ def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def group_matrix(matrix: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
-    """The cells (``token``, ``tokens_id``, ``group``) of tokens that several groups have,
-    where links make the groups."""
-    groups = stored(sets.select("tokens_id").join(components(links).withColumnRenamed("node", "tokens_id"), "tokens_id", "left")
-                    .select("tokens_id", F.coalesce("component", "tokens_id").alias("group")), "token-groups")
+    """The cells (``token``, ``tokens_id``, ``group``, ``n_shingles``) of tokens that several
+    groups have, where links make the groups."""
+    groups = stored(sets.select("tokens_id", "n_shingles").join(components(links).withColumnRenamed("node", "tokens_id"), "tokens_id", "left")
+                    .select("tokens_id", "n_shingles", F.coalesce("component", "tokens_id").alias("group")), "token-groups")
     token = Window.partitionBy("token")
     cells = matrix.join(groups, "tokens_id").withColumns({"first": F.min("group").over(token), "last": F.max("group").over(token)})
-    return stored(cells.filter("first < last").select("token", "tokens_id", "group"), "token-group-matrix")
+    return stored(cells.filter("first < last").select("token", "tokens_id", "group", "n_shingles"), "token-group-matrix")
+
+
+def size_fits(size: str, smallest: str, largest: str) -> Column:
+    """Whether a set of this size can link with one between the other two sizes."""
+    return ((100 * F.col(size) >= THRESHOLD * F.col(smallest)) & (THRESHOLD * F.col(size) <= 100 * F.col(largest)))
 
 
 def other_centres(cells: DataFrame) -> DataFrame:
-    """Pairs of each document with further documents of its tokens, drawn alike for all,
-    that are not in its group yet.  Members of a large group of loose copies that its
-    smallest document misses find the group this way, in a number of pairs that grows
-    with the matrix only."""
+    """Pairs of each document with further documents of its tokens that are not in its
+    group yet: the one that shares most listed tokens with others, and drawn ones.  Loose
+    copies often resemble only their original.  It has no changes of its own, so that it
+    shares more listed tokens than they do.  The number of pairs grows with the matrix only."""
     token = Window.partitionBy("token")
     draws = range(CENTRES)
-    drawn = cells.withColumns({f"centre{i}": F.min(F.struct(F.xxhash64("tokens_id", F.lit(i)).alias("draw"), "tokens_id", "group"))
+    cells = cells.join(cells.groupBy("tokens_id").agg(F.count("*").alias("cells")), "tokens_id")
+    order = [-F.col("cells"), *[F.xxhash64("tokens_id", F.lit(i)) for i in draws[1:]]]
+    drawn = cells.withColumns({f"centre{i}": F.min(F.struct(order[i].alias("draw"), "tokens_id", "group", "n_shingles"))
                                .over(token) for i in draws})
-    pairs = drawn.select("tokens_id", "group", F.explode(F.array(*[f"centre{i}" for i in draws])).alias("centre"))
-    return (pairs.filter("group <> centre.group")
+    pairs = drawn.select("tokens_id", "group", "n_shingles", F.explode(F.array(*[f"centre{i}" for i in draws])).alias("centre"))
+    return (pairs.filter(F.expr("group <> centre.group") & size_fits("n_shingles", "centre.n_shingles", "centre.n_shingles"))
             .select(F.least("tokens_id", "centre.tokens_id").alias("a"), F.greatest("tokens_id", "centre.tokens_id").alias("b"))
             .distinct())
 
@@ -250,15 +257,20 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
     cells = group_matrix(matrix, sets, links)
     grouped = sets.join(cells.select("tokens_id", "group").distinct(), "tokens_id")
 
-    columns = cells.groupBy("token", "group").agg(F.max("tokens_id").alias("last")).withColumnRenamed("group", "other")
-    met = (cells.join(columns, "token").filter("group <> other and tokens_id < last")
+    columns = cells.groupBy("token", "group").agg(F.max("tokens_id").alias("last"), F.min("n_shingles").alias("smallest"),
+                                                    F.max("n_shingles").alias("largest")).withColumnRenamed("group", "other")
+    met = (cells.join(columns, "token").filter(F.expr("group <> other and tokens_id < last")
+                                               & size_fits("n_shingles", "smallest", "largest"))
            .select("tokens_id", "other").distinct())
     opened = stored(met.join(grouped.select("tokens_id", "n_shingles", "bits"), "tokens_id")
                     .join(unions(grouped).select(F.col("group").alias("other"), F.col("bits").alias("union")), "other")
                     .filter(F.udf(can_hold_partner, BooleanType(), useArrow=True)("n_shingles", "bits", "union")).select("tokens_id", "other"), "opened-groups")
-    asked = cells.join(opened, "tokens_id").select("token", F.col("tokens_id").alias("a"), "other")
-    members = cells.select("token", F.col("tokens_id").alias("b"), F.col("group").alias("other"))
-    far = linked(asked.join(members, ["token", "other"]).filter("a < b").select("a", "b").distinct(), sets, texts)
+    asked = cells.join(opened, "tokens_id").select("token", F.col("tokens_id").alias("a"), "other",
+                                                    F.col("n_shingles").alias("a_size"))
+    members = cells.select("token", F.col("tokens_id").alias("b"), F.col("group").alias("other"),
+                           F.col("n_shingles").alias("b_size"))
+    far = linked(asked.join(members, ["token", "other"]).filter(F.expr("a < b") & size_fits("a_size", "b_size", "b_size"))
+                 .select("a", "b").distinct(), sets, texts)
 
     reached = components(links.unionByName(far)).withColumnRenamed("node", "tokens_id")
     rows = known.drop("bits").join(reached, "tokens_id", "left").withColumn("root", F.coalesce("component", "tokens_id"))
