@@ -27,13 +27,16 @@ STRIDE = 24
 #: Share of an item's weight that a passage must reach in the latent space.
 LEAST_LIKENESS = 0.3
 
+#: Words of more documents than this do not help to find an item.
+COMMON_SHARE = 0.05
+
 #: Share of an item's words, and of its answer's, in the common subsequence.
 LEAST_COMMON = 0.6
 LEAST_ANSWER = 0.5
 
 #: Items that are searched for in one pass over the corpus, and latent dimensions.
 ITEMS_AT_ONCE = 500
-RANK = 256
+RANK = 512
 
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 
@@ -69,8 +72,8 @@ def items_of(rows: list) -> list[Item]:
 
 
 def word_weights(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """Inverse document frequencies of the vocabulary over all documents.  A word that
-    every third document has weighs nothing."""
+    """Inverse document frequencies of the vocabulary over all documents.  Words of more
+    than ``COMMON_SHARE`` of the documents weigh nothing."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, total = np.zeros(len(vocabulary), np.int64), 0
         for batch in batches:
@@ -89,7 +92,7 @@ def word_weights(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
             .agg(F.sum("documents").alias("documents")).toPandas().set_index("word")["documents"])
     total, counts = int(sums.get(-1, 0)), sums.reindex(range(len(vocabulary)), fill_value=0).to_numpy()
     weights = np.log((total + 1) / (counts + 1)) + 0.1
-    return np.where(3 * counts >= total + 2, 0.0, weights).astype(np.float32)
+    return np.where(counts > COMMON_SHARE * total + 2, 0.0, weights).astype(np.float32)
 
 
 def passages_of(item: Item) -> list[np.ndarray]:
@@ -192,8 +195,8 @@ class LatentIndex:
 def index_of(documents: DataFrame, benchmark: DataFrame, items: list[Item]) -> LatentIndex:
     vocabulary = np.unique(np.concatenate([item.words for item in items]))
     weights = word_weights(documents, vocabulary)
-    basis = latent_basis(benchmark, vocabulary, weights, min(RANK, len(vocabulary), 2 * len(items)))
     parts = [(i, passage) for i, item in enumerate(items) for passage in passages_of(item)]
+    basis = latent_basis(benchmark, vocabulary, weights, min(RANK, len(vocabulary), len(parts)))
     vectors = weights[:, None] * basis
     latent = np.stack([vectors[places(vocabulary, passage)[1]].sum(0) for _, passage in parts])
     norms = np.maximum((latent ** 2).sum(1), 1e-6)
@@ -206,7 +209,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
     of id and text), ``item_id``, ``likeness`` and ``common`` (share of the item's words).
 
     Case and punctuation do not count.  Documents without a leak, also null and empty ones,
-    have no row; nor have items without words.  Repeated documents repeat their rows.
+    have no row; nor have items without words or with common words only.  Repeated documents repeat their rows.
     Without items the result is empty.  Items are searched for in blocks, one pass over
     the documents for each, so that an index always fits into a task.
     """
