@@ -45,14 +45,13 @@ def fuel_counts(cells: Column, slots: Column) -> Column:
         slots, lambda s: F.struct(s["h"].alias("key"), count_cell(F.get(cells, s["i"])).alias("value"))))
 
 
-def registration_rows_kept(files: DataFrame, body: DataFrame, build_side=lambda df: df) -> DataFrame:
+def registration_rows_kept(files: DataFrame, body: DataFrame) -> DataFrame:
     """Body rows of loaded registration files that are not blank, with the
-    file's header, fuel slots and lineage attached.  ``build_side`` may mark
-    the per-file table for broadcasting."""
+    file's header, fuel slots and lineage attached."""
     per_file = with_fuel_slots(files).select(
         "file_id", "path", "header", "fuel_slots", "state", "data_year", "source_file")
     return (body.filter(~blank_registration_row(F.col("cells")))
-            .join(build_side(per_file), "file_id"))
+            .join(per_file, "file_id"))
 
 
 def distinct_fuel_headers(files: DataFrame) -> list[str]:
@@ -63,7 +62,7 @@ def distinct_fuel_headers(files: DataFrame) -> list[str]:
     return sorted(r["h"] for r in texts.collect())
 
 
-def wide_registrations(files: DataFrame, body: DataFrame, headers: list[str], build_side=lambda df: df) -> DataFrame:
+def wide_registrations(files: DataFrame, body: DataFrame, headers: list[str]) -> DataFrame:
     """Cleaned registrations with one count column per fuel header instead of
     the map: each column is parsed from the file's first cell with that
     header and is null where the file lacks the header.
@@ -79,7 +78,7 @@ def wide_registrations(files: DataFrame, body: DataFrame, headers: list[str], bu
     cells = F.col("cells")
     counts = F.transform(F.col("__positions"), lambda p: F.when(
         p > 0, count_cell(F.get(cells, (p + FUEL_FIRST - 1).cast("int")))))
-    parsed = (body.filter(~blank_registration_row(cells)).join(build_side(per_file), "file_id")
+    parsed = (body.filter(~blank_registration_row(cells)).join(per_file, "file_id")
               .select("file_id", "sheet_row",
                       F.get(cells, 0).alias("serial"),
                       lower_trim(F.get(cells, 1)).alias("district"),

@@ -152,7 +152,7 @@ def backtest(features_for: Callable[[int], DataFrame], spark: SparkSession, anch
     for anchor in anchors:
         with persisted(features_for(anchor - 1)) as (features,):
             model = fit_share_model(features.filter(F.col("data_year") < anchor), feature_names)
-            rows = training_rows(features.filter(F.col("data_year") == anchor), feature_names)
+            rows = scoreable(features.filter(F.col("data_year") == anchor), feature_names)
             err = model.prediction() - F.col(LABEL)
             results.append(rows.agg(
                 F.lit(anchor).alias("anchor_year"),

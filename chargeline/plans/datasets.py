@@ -18,12 +18,6 @@ from ..sources import inventory as inv
 from ..sources import workbooks as wb
 from ..sources.tables import Landing, read_landing
 
-# Per-file tables (header cells, lineage, column slots) take about 2 KB per
-# workbook, so up to this many landing files they are broadcast to the sheet
-# rows (~40 MB); beyond it the join stays a shuffle join that adaptive
-# execution may still turn into a broadcast from runtime sizes.
-MAX_BROADCAST_FILES = 20_000
-
 
 class Datasets:
     """Lazy plans over a landing root (a folder holding the landing tables)."""
@@ -43,22 +37,6 @@ class Datasets:
     def inventory(self) -> DataFrame:
         return inv.landing_inventory(self.landing.files)
 
-    @cached_property
-    def file_count(self) -> int:
-        """Number of landing files (a Parquet row count, answered from metadata)."""
-        return self.landing.files.count()
-
-    def per_file(self, files: DataFrame) -> DataFrame:
-        """A per-file table as the build side of a join with sheet rows."""
-        return F.broadcast(files) if self.file_count <= MAX_BROADCAST_FILES else files
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Sheet rows spread over the cluster's cores when the scan yields fewer
-        splits than cores (a single large row group); large inputs already
-        arrive in many splits and pass through untouched."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
     @cached_property
     def lineage(self) -> DataFrame:
         return inv.file_lineage(self.inventory)
@@ -70,11 +48,11 @@ class Datasets:
 
     @cached_property
     def registration_body(self) -> DataFrame:
-        return self.spread(wb.body_rows(self.landing.registration_rows, wb.REGISTRATION_LAYOUT))
+        return wb.body_rows(self.landing.registration_rows, wb.REGISTRATION_LAYOUT)
 
     @cached_property
     def registration_kept(self) -> DataFrame:
-        return cleaning.registration_rows_kept(self.registration_files, self.registration_body, self.per_file)
+        return cleaning.registration_rows_kept(self.registration_files, self.registration_body)
 
     @cached_property
     def registrations(self) -> DataFrame:
@@ -104,8 +82,8 @@ class Datasets:
 
     @cached_property
     def charger_body(self) -> DataFrame:
-        body = self.spread(wb.body_rows(self.landing.charger_rows, wb.CHARGER_LAYOUT))
-        return body.join(self.per_file(self.charger_files), "file_id")
+        body = wb.body_rows(self.landing.charger_rows, wb.CHARGER_LAYOUT)
+        return body.join(self.charger_files, "file_id")
 
     @cached_property
     def chargers(self) -> DataFrame:

@@ -50,7 +50,7 @@ def workbook_scan(spark: SparkSession, root: str, kind: str = inv.REGISTRATIONS)
     if kind not in layouts:
         raise ValueError(f"unknown workbook kind {kind!r}")
     rows, layout = layouts[kind]
-    return wb.workbook_scan(d.inventory, rows, layout, build_side=d.per_file, spread=d.spread)
+    return wb.workbook_scan(d.inventory, rows, layout)
 
 
 def workbook_ingest_report(spark: SparkSession, root: str) -> DataFrame:
@@ -116,8 +116,11 @@ def office_match_keys(spark: SparkSession, root: str) -> DataFrame:
 # --- chargers -----------------------------------------------------------------
 
 def city_charger_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Station rows and connectors per state, district and city."""
-    return Datasets(spark, root).city_rollup
+    """Station rows and connectors per state, district and city, stored as a dataset
+    and read back."""
+    path = job_location(spark, "city_chargers")
+    sinks.write_snapshot(Datasets(spark, root).city_rollup, path)
+    return sinks.read_dataset(spark, path)
 
 
 def district_charger_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -252,7 +255,7 @@ def registration_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per loaded registration workbook: blank, null-total, unreadable, repeated
     and mismatching rows; stored as a dataset and read back."""
     d = Datasets(spark, root)
-    files = d.per_file(cleaning.with_fuel_slots(d.registration_files))
+    files = cleaning.with_fuel_slots(d.registration_files)
     return _write_and_read(spark, quality.registration_quality_report(files, d.registration_body),
                            "registration_quality_report")
 

@@ -39,6 +39,18 @@ def input_fingerprint(landing: Landing) -> str:
     return "_".join(parts)
 
 
+#: The stage that each stage reads.
+UPSTREAM = {GOLD: SILVER, PREDICTIONS: GOLD, SCORECARD: PREDICTIONS}
+
+#: Datasets that get catalog tables, and whether they are partitioned.
+PUBLISHED = {
+    SILVER: {"ingest_report": False, "registrations": True, "chargers": False, "city_chargers": False},
+    GOLD: {"training": False, "inference": False, "city_allocation": False},
+    PREDICTIONS: {"predictions": False},
+    SCORECARD: {"scorecard": False},
+}
+
+
 @dataclass
 class StageStore:
     """Where one input's stage outputs live; ``run_id`` names this attempt."""
@@ -65,16 +77,33 @@ class StageStore:
     def committed(self, stage: str) -> bool:
         return self.latest_run(stage) is not None
 
-    def commit(self, stage: str, counts: dict, published: dict) -> None:
-        """Record this attempt's datasets as the stage's current version, then
-        point the catalog tables at them."""
+    def current(self, stage: str) -> bool:
+        """Whether ``stage`` is committed and was made from the current run of the stage
+        before it."""
+        run = self.latest_run(stage)
+        if run is None or stage not in UPSTREAM:
+            return run is not None
+        used = (sinks.read_dataset(self.spark, self.commits(stage)).filter(F.col("run") == run)
+                .select("upstream_run").first())
+        return used["upstream_run"] == self.latest_run(UPSTREAM[stage])
+
+    def publish(self, stage: str) -> None:
+        """Point the catalog tables of a stage at its latest committed run."""
+        run = self.latest_run(stage)
+        for dataset, partitioned in PUBLISHED[stage].items():
+            sinks.publish_table(self.spark, f"{self.table_prefix}{stage}_{dataset}",
+                                self.path(stage, dataset, run), partitioned)
+
+    def commit(self, stage: str, counts: dict) -> None:
+        """Record this attempt's datasets, and the upstream run they came from, as the
+        stage's current version, then point the catalog tables at them."""
+        upstream = self.latest_run(UPSTREAM[stage]) if stage in UPSTREAM else None
         rows = [(name, int(n)) for name, n in counts.items()]
         marker = (self.spark.createDataFrame(rows, "dataset string, row_count bigint")
-                  .withColumn("committed_at", F.current_timestamp()))
+                  .withColumns({"committed_at": F.current_timestamp(),
+                                "upstream_run": F.lit(upstream).cast("string")}))
         sinks.write_snapshot(marker.coalesce(1), f"{self.commits(stage)}/run={self.run_id}")
-        for dataset, partitioned in published.items():
-            sinks.publish_table(self.spark, f"{self.table_prefix}{stage}_{dataset}",
-                                self.path(stage, dataset), partitioned)
+        self.publish(stage)
 
     def counts(self, stage: str) -> DataFrame:
         run = self.latest_run(stage)
@@ -121,13 +150,12 @@ def run_silver(store: StageStore, d: Datasets) -> DataFrame:
             "ingest_report": store.write(SILVER, "ingest_report", d.ingest_report),
             "registrations": store.write(SILVER, "registrations",
                                          cleaning.wide_registrations(d.registration_files, d.registration_body,
-                                                                     headers, d.per_file),
+                                                                     headers),
                                          partition_by=["data_year"]),
             "chargers": store.write(SILVER, "chargers", d.chargers),
             "city_chargers": store.write(SILVER, "city_chargers", d.city_rollup),
         }
-    store.commit(SILVER, counts, {"ingest_report": False, "registrations": True, "chargers": False,
-                                  "city_chargers": False})
+    store.commit(SILVER, counts)
     return store.counts(SILVER)
 
 
@@ -163,7 +191,7 @@ def run_gold(store: StageStore, anchor_year: int = features.ANCHOR_YEAR) -> Data
             }
             store.write(GOLD, "model_features", feats)
             store.write(GOLD, "model_inference", inference_raw)
-    store.commit(GOLD, counts, {"training": False, "inference": False, "city_allocation": False})
+    store.commit(GOLD, counts)
     return store.counts(GOLD)
 
 
@@ -193,25 +221,27 @@ def run_predictions(store: StageStore, anchor_year: int = features.ANCHOR_YEAR)
                            features.history_rows(feats, anchor_year), store.read(GOLD, "model_inference"),
                            anchor_year - 1, model_path=store.path(PREDICTIONS, "share_model"))
     counts = {"predictions": store.write(PREDICTIONS, "predictions", scored)}
-    store.commit(PREDICTIONS, counts, {"predictions": False})
+    store.commit(PREDICTIONS, counts)
     return store.counts(PREDICTIONS)
 
 
 def run_scorecard(store: StageStore) -> DataFrame:
     card = serving.district_scorecard(store.read(PREDICTIONS, "predictions"))
     counts = {"scorecard": store.write(SCORECARD, "scorecard", card)}
-    store.commit(SCORECARD, counts, {"scorecard": False})
+    store.commit(SCORECARD, counts)
     return store.counts(SCORECARD)
 
 
 def run_all(store: StageStore, d: Datasets, resume: bool = True) -> DataFrame:
-    """All stages in order; committed stages are skipped when ``resume``.
+    """All stages in order.  With ``resume``, stages committed from the current run of
+    the stage before are not computed again, only published again.
 
     A failing stage raises, so later stages never run on stale input."""
     steps = [(SILVER, lambda: run_silver(store, d)), (GOLD, lambda: run_gold(store, d.anchor_year)),
              (PREDICTIONS, lambda: run_predictions(store, d.anchor_year)), (SCORECARD, lambda: run_scorecard(store))]
     for stage, step in steps:
-        if resume and store.committed(stage):
-            continue
-        step()
+        if resume and store.current(stage):
+            store.publish(stage)  # a stop may have come between commit and publication
+        else:
+            step()
     return store.read(SCORECARD, "scorecard")

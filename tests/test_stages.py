@@ -29,6 +29,22 @@ def test_restart_after_a_stop_leaves_a_clean_result(spark, small_root, scratch):
     assert spark.table("chargeline_scorecard_scorecard").count() == clean.count()
 
 
+def test_resume_publishes_committed_stages_and_follows_a_new_run(spark, small_root, scratch):
+    clean = jobs.end_to_end_refresh(spark, small_root, store=scratch)
+    store = stages.open_store(spark, Datasets(spark, small_root).landing, scratch)
+    gold = store.latest_run(stages.GOLD)
+    # A stop between the commit of a stage and its publication leaves no catalog table.
+    spark.sql("DROP TABLE chargeline_scorecard_scorecard")
+    jobs.end_to_end_refresh(spark, small_root, store=scratch)
+    assert store.latest_run(stages.GOLD) == gold
+    assert spark.table("chargeline_scorecard_scorecard").count() == clean.count()
+    # A stop after a second silver run: everything behind it is made again.
+    jobs.silver_refresh(spark, small_root, store=scratch)
+    jobs.end_to_end_refresh(spark, small_root, store=scratch)
+    assert store.latest_run(stages.GOLD) != gold
+    assert all(store.current(stage) for stage in stages.PUBLISHED)
+
+
 def test_gold_counts_equal_jobs(spark, small_root, scratch):
     counts = {r.dataset: r.row_count for r in jobs.gold_refresh(spark, small_root, store=scratch).collect()}
     assert counts == {"training": jobs.training_table(spark, small_root).count(),
@@ -76,7 +92,7 @@ def test_wide_registrations_equal_fuel_map_lookups(spark, odd_root):
 
     d = Datasets(spark, odd_root)
     headers = cleaning.distinct_fuel_headers(d.registration_files)
-    wide = cleaning.wide_registrations(d.registration_files, d.registration_body, headers, d.per_file)
+    wide = cleaning.wide_registrations(d.registration_files, d.registration_body, headers)
     from_maps = sinks.wide_by_header(d.registrations, headers)
     assert wide.exceptAll(from_maps).count() == 0 and from_maps.exceptAll(wide).count() == 0
 
