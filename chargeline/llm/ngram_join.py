@@ -4,9 +4,11 @@ A document's tokens are its distinct 5-word shingles.  Two documents link when t
 Jaccard similarity of their tokens is at least ``THRESHOLD``.  The steps are exact:
 
 1. Every document lists the few tokens of which it must share one with any partner:
-   the first 20 % in a common order that puts frequent tokens last.
-2. Documents that share a listed token are compared with the smallest one that has it,
-   and then with a few drawn ones.  The links found this way partition similar documents
+   the first 20 % in a common order that puts frequent tokens last.  Partners share no
+   token before the first listed one that both have, so the tokens from there on bound
+   how many they share.  Listed tokens of the same documents count as one.
+2. Documents that share a listed token are compared with one of them, and then with
+   a few drawn ones.  The links found this way partition similar documents
    into groups.
 3. The matrix records which listed tokens occur in which group, and each group keeps
    the union of its members' tokens as a bitmap.  For a document and a group that share
@@ -113,12 +115,23 @@ def profiles(documents: DataFrame) -> DataFrame:
 
 
 def listed_tokens(documents: DataFrame, frequent: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """``token`` and ``tokens_id`` for the listed tokens of all different token sets.  The
-    common order is by count, then by hash."""
+    """``token``, ``tokens_id``, ``n_shingles`` and ``rest`` (tokens from this one on) for the
+    listed tokens of all different token sets.  The common order is by count, then by hash."""
+    names = ["token", "tokens_id", "n_shingles", "rest"]
+
+    def rows(parts: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
+        lengths = [len(tokens) for tokens, _, _ in parts]
+        sizes = np.array([size for _, _, size in parts], np.int32)
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.concatenate([tokens for tokens, _, _ in parts])),
+            pa.array(np.repeat(np.array([owner for _, owner, _ in parts], np.int64), lengths)),
+            pa.array(np.repeat(sizes, lengths)),
+            pa.array(np.concatenate([np.arange(size, size - n, -1, dtype=np.int32) for size, n in zip(sizes, lengths)]))], names)
+
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in batches:
-            tokens, owners, waiting = [], [], 0
+            parts, waiting = [], 0
             for own in shingle_sets(batch.column(0)):
                 owner = int.from_bytes(blake2b(own.tobytes(), digest_size=8).digest(), "little", signed=True)
                 if not len(own) or owner in done:
@@ -128,18 +141,27 @@ def listed_tokens(documents: DataFrame, frequent: np.ndarray, counts: np.ndarray
                     at = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
                     often = frequent[at] == own
                     own = np.concatenate([own[~often], own[often][np.argsort(counts[at[often]], kind="stable")]])
-                tokens.append(own[:listed(len(own))])
-                owners.append(np.full(len(tokens[-1]), owner))
-                waiting += len(tokens[-1])
+                parts.append((own[:listed(len(own))], owner, len(own)))
+                waiting += listed(len(own))
                 if waiting > 200_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens)), pa.array(np.concatenate(owners))],
-                                                     ["token", "tokens_id"])
-                    tokens, owners, waiting = [], [], 0
-            if tokens:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens)), pa.array(np.concatenate(owners))],
-                                                 ["token", "tokens_id"])
+                    yield rows(parts)
+                    parts, waiting = [], 0
+            if parts:
+                yield rows(parts)
+
+    return documents.select("text").mapInArrow(explode, "token long, tokens_id long, n_shingles int, rest int")
 
-    return documents.select("text").mapInArrow(explode, "token long, tokens_id long")
+
+def shared_tokens(owners: DataFrame) -> DataFrame:
+    """The listed tokens that several token sets have, one row per set.  Tokens of the same
+    owners become one, named by a digest of the owners: of these tokens, two owners share
+    the first one too, which has the most tokens from there on."""
+    token, owner = Window.partitionBy("token"), F.xxhash64("tokens_id")
+    half = lambda value: F.sum(value.bitwiseAND(F.lit(0xFFFFFFFF))).over(token)
+    known = owners.withColumns({"least": F.min("tokens_id").over(token), "most": F.max("tokens_id").over(token),
+                                "low": half(owner), "high": half(F.shiftrightunsigned(owner, 32))})
+    return (known.filter("least < most").withColumn("token", F.xxhash64("least", "most", "low", "high"))
+            .groupBy("token", "tokens_id").agg(F.max("n_shingles").alias("n_shingles"), F.max("rest").alias("rest")))
 
 
 def can_link(a_size: int, b_size: int, a_bits: bytes, b_bits: bytes) -> bool:
@@ -178,19 +200,21 @@ def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     return stored(compared.select("a", "b", "a_text", "b_text").mapInArrow(verify, "a long, b long").distinct(), "links")
 
 
-def group_matrix(matrix: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
-    """The cells (``token``, ``tokens_id``, ``group``, ``n_shingles``) of tokens that several
-    groups have, where links make the groups."""
-    groups = stored(sets.select("tokens_id", "n_shingles").join(components(links).withColumnRenamed("node", "tokens_id"), "tokens_id", "left")
-                    .select("tokens_id", "n_shingles", F.coalesce("component", "tokens_id").alias("group")), "token-groups")
+def group_matrix(matrix: DataFrame, links: DataFrame) -> DataFrame:
+    """The cells (``token``, ``tokens_id``, ``group``, ``n_shingles``, ``rest``) of tokens that
+    several groups have, where links make the groups."""
+    groups = components(links).select(F.col("node").alias("tokens_id"), "component")
     token = Window.partitionBy("token")
-    cells = matrix.join(groups, "tokens_id").withColumns({"first": F.min("group").over(token), "last": F.max("group").over(token)})
-    return stored(cells.filter("first < last").select("token", "tokens_id", "group", "n_shingles"), "token-group-matrix")
+    cells = (matrix.join(groups, "tokens_id", "left").withColumn("group", F.coalesce("component", "tokens_id"))
+             .withColumns({"first": F.min("group").over(token), "last": F.max("group").over(token)}))
+    return stored(cells.filter("first < last").select("token", "tokens_id", "group", "n_shingles", "rest"), "token-group-matrix")
 
 
-def size_fits(size: str, smallest: str, largest: str) -> Column:
-    """Whether a set of this size can link with one between the other two sizes."""
-    return ((100 * F.col(size) >= THRESHOLD * F.col(smallest)) & (THRESHOLD * F.col(size) <= 100 * F.col(largest)))
+def enough_left(a: str, b: str) -> Column:
+    """Whether two sets can reach the threshold with the tokens from a shared one on.
+    ``a`` and ``b`` prefix the columns ``n_shingles`` and ``rest``."""
+    size = F.col(f"{a}n_shingles").cast("long") + F.col(f"{b}n_shingles")
+    return (100 + THRESHOLD) * F.least(f"{a}rest", f"{b}rest").cast("long") >= THRESHOLD * size
 
 
 def other_centres(cells: DataFrame) -> DataFrame:
@@ -202,10 +226,10 @@ def other_centres(cells: DataFrame) -> DataFrame:
     draws = range(CENTRES)
     cells = cells.join(cells.groupBy("tokens_id").agg(F.count("*").alias("cells")), "tokens_id")
     order = [-F.col("cells"), *[F.xxhash64("tokens_id", F.lit(i)) for i in draws[1:]]]
-    drawn = cells.withColumns({f"centre{i}": F.min(F.struct(order[i].alias("draw"), "tokens_id", "group", "n_shingles"))
+    drawn = cells.withColumns({f"centre{i}": F.min(F.struct(order[i].alias("draw"), "tokens_id", "group", "n_shingles", "rest"))
                                .over(token) for i in draws})
-    pairs = drawn.select("tokens_id", "group", "n_shingles", F.explode(F.array(*[f"centre{i}" for i in draws])).alias("centre"))
-    return (pairs.filter(F.expr("group <> centre.group") & size_fits("n_shingles", "centre.n_shingles", "centre.n_shingles"))
+    pairs = drawn.select("tokens_id", "group", "n_shingles", "rest", F.explode(F.array(*[f"centre{i}" for i in draws])).alias("centre"))
+    return (pairs.filter(F.expr("group <> centre.group") & enough_left("", "centre."))
             .select(F.least("tokens_id", "centre.tokens_id").alias("a"), F.greatest("tokens_id", "centre.tokens_id").alias("b"))
             .distinct())
 
@@ -242,35 +266,29 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
     texts = documents.select(column(id_column).alias("doc_id"), column(text_column).alias("text")).withColumn(
         "key", F.xxhash64("doc_id", "text"))
     known = stored(profiles(texts), "token-profiles")
-    owners = listed_tokens(texts, *frequent_tokens(texts))
-    token = Window.partitionBy("token")
-    matrix = stored(owners.withColumns({"least": F.min("tokens_id").over(token), "most": F.max("tokens_id").over(token)})
-                    .filter("least < most").drop("most"), "token-owners")
+    matrix = stored(shared_tokens(listed_tokens(texts, *frequent_tokens(texts))), "token-owners")
     sets = stored(known.join(matrix.select("tokens_id").distinct(), "tokens_id").groupBy("tokens_id").agg(
         F.min_by(F.struct("n_shingles", "bits", "key"), "key").alias("of")).select("tokens_id", "of.*"), "token-sets")
 
-    links = linked(matrix.filter("tokens_id <> least").select(F.col("least").alias("a"), F.col("tokens_id").alias("b"))
+    first = F.min(F.struct("tokens_id", "n_shingles", "rest")).over(Window.partitionBy("token"))
+    links = linked(matrix.withColumn("first", first).filter(F.expr("tokens_id <> first.tokens_id") & enough_left("", "first."))
+                   .select(F.least("tokens_id", "first.tokens_id").alias("a"), F.greatest("tokens_id", "first.tokens_id").alias("b"))
                    .distinct(), sets, texts)
-    matrix = matrix.drop("least")
-    cells = group_matrix(matrix, sets, links)
-    links = stored(links.unionByName(linked(other_centres(cells), sets, texts)), "near-links")
-    cells = group_matrix(matrix, sets, links)
+    links = stored(links.unionByName(linked(other_centres(group_matrix(matrix, links)), sets, texts)), "near-links")
+    cells = group_matrix(matrix, links)
     grouped = sets.join(cells.select("tokens_id", "group").distinct(), "tokens_id")
 
-    columns = cells.groupBy("token", "group").agg(F.max("tokens_id").alias("last"), F.min("n_shingles").alias("smallest"),
-                                                    F.max("n_shingles").alias("largest")).withColumnRenamed("group", "other")
-    met = (cells.join(columns, "token").filter(F.expr("group <> other and tokens_id < last")
-                                               & size_fits("n_shingles", "smallest", "largest"))
-           .select("tokens_id", "other").distinct())
-    opened = stored(met.join(grouped.select("tokens_id", "n_shingles", "bits"), "tokens_id")
+    columns = cells.groupBy("token", F.col("group").alias("other")).agg(F.struct(
+        F.max("tokens_id").alias("last"), F.min("n_shingles").alias("n_shingles"), F.max("rest").alias("rest")).alias("member"))
+    met = stored(cells.join(columns, "token").filter(F.expr("group <> other and tokens_id < member.last") & enough_left("", "member."))
+                 .select("token", "tokens_id", "n_shingles", "rest", "other"), "met-groups")
+    opened = stored(met.select("tokens_id", "other").distinct().join(grouped.select("tokens_id", "n_shingles", "bits"), "tokens_id")
                     .join(unions(grouped).select(F.col("group").alias("other"), F.col("bits").alias("union")), "other")
                     .filter(F.udf(can_hold_partner, BooleanType(), useArrow=True)("n_shingles", "bits", "union")).select("tokens_id", "other"), "opened-groups")
-    asked = cells.join(opened, "tokens_id").select("token", F.col("tokens_id").alias("a"), "other",
-                                                    F.col("n_shingles").alias("a_size"))
-    members = cells.select("token", F.col("tokens_id").alias("b"), F.col("group").alias("other"),
-                           F.col("n_shingles").alias("b_size"))
-    far = linked(asked.join(members, ["token", "other"]).filter(F.expr("a < b") & size_fits("a_size", "b_size", "b_size"))
-                 .select("a", "b").distinct(), sets, texts)
+    asked = met.join(opened, ["tokens_id", "other"], "left_semi")
+    members = cells.select("token", F.col("group").alias("other"), F.struct("tokens_id", "n_shingles", "rest").alias("member"))
+    far = linked(asked.join(members, ["token", "other"]).filter(F.expr("tokens_id < member.tokens_id") & enough_left("", "member."))
+                 .select(F.col("tokens_id").alias("a"), F.col("member.tokens_id").alias("b")).distinct(), sets, texts)
 
     reached = components(links.unionByName(far)).withColumnRenamed("node", "tokens_id")
     rows = known.drop("bits").join(reached, "tokens_id", "left").withColumn("root", F.coalesce("component", "tokens_id"))

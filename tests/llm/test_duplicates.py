@@ -1,5 +1,6 @@
 """Exact duplicates, near duplicates and repeated passages against brute force."""
 
+import random
 import re
 from hashlib import sha256
 
@@ -12,7 +13,7 @@ from chargeline.llm.heavy_hitters import Summary
 from chargeline.llm import repeated_passages
 from chargeline.llm.ngram_join import distinct_documents, similar_groups
 from chargeline.llm.suffix_array import suffix_array
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, prose
 
 
 def test_exact_groups_match_brute_force(spark):
@@ -69,6 +70,22 @@ def test_similar_groups_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({root for _, root in expected.values()})
 
 
+def test_loose_copies_match_brute_force(spark):
+    draw, rows = random.Random(4), []
+    shared = prose(70, 90)
+    for family in range(12):
+        words = prose(family, draw.randint(40, 120)).split()
+        for _ in range(12):
+            copy = list(words)
+            for _ in range(draw.randint(0, len(words) // 25)):
+                copy[draw.randrange(len(copy))] = "changed"
+            rows.append((len(rows), " ".join(copy[draw.randint(0, 5):])))
+    rows += [(len(rows) + i, f"{prose(200 + i, 5 + i)} {shared}") for i in range(25)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(docs).collect()}
+    assert found == brute_force_components(docs.collect())
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 95)], "a long, b long")
     found = {r.node: r.component for r in components(edges).collect()}
