@@ -27,16 +27,15 @@ STRIDE = 24
 #: Share of an item's weight that a passage must reach in the latent space.
 LEAST_LIKENESS = 0.3
 
-#: Words of more documents than this do not help to find an item.
-COMMON_SHARE = 0.05
-
 #: Share of an item's words, and of its answer's, in the common subsequence.
 LEAST_COMMON = 0.6
 LEAST_ANSWER = 0.5
 
-#: Items that are searched for in one pass over the corpus, and latent dimensions.
-ITEMS_AT_ONCE = 500
-RANK = 512
+#: About how many passages of items are searched for in one pass over the corpus.
+PASSAGES_AT_ONCE = 512
+
+#: Strides whose word vectors are added up at once, so that the sums stay in the cache.
+STRIDES_AT_ONCE = 256
 
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 
@@ -72,8 +71,8 @@ def items_of(rows: list) -> list[Item]:
 
 
 def word_weights(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """Inverse document frequencies of the vocabulary over all documents.  Words of more
-    than ``COMMON_SHARE`` of the documents weigh nothing."""
+    """Inverse document frequencies of the vocabulary over all documents.  None is
+    zero: the words of an item that leaked into many documents are common for that reason."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, total = np.zeros(len(vocabulary), np.int64), 0
         for batch in batches:
@@ -91,8 +90,7 @@ def word_weights(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     sums = (documents.select("text").mapInArrow(count, "word long, documents long").groupBy("word")
             .agg(F.sum("documents").alias("documents")).toPandas().set_index("word")["documents"])
     total, counts = int(sums.get(-1, 0)), sums.reindex(range(len(vocabulary)), fill_value=0).to_numpy()
-    weights = np.log((total + 1) / (counts + 1)) + 0.1
-    return np.where(counts > COMMON_SHARE * total + 2, 0.0, weights).astype(np.float32)
+    return (np.log((total + 1) / (counts + 1)) + 0.1).astype(np.float32)
 
 
 def passages_of(item: Item) -> list[np.ndarray]:
@@ -103,7 +101,8 @@ def passages_of(item: Item) -> list[np.ndarray]:
 def latent_basis(benchmark: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, rank: int) -> np.ndarray:
     """An orthonormal basis (word, dimension) of the items' TF-IDF passages by randomised
     SVD.  Each of two rounds multiplies the passage matrix and its transpose with the
-    current directions, in parts where the items are, and adds up the parts."""
+    current directions, in parts where the items are, and adds up the parts.  Passages
+    count alike whatever their words weigh, so that none of common words is lost."""
     directions = np.linalg.qr(np.random.default_rng(7).normal(size=(len(vocabulary), rank)))[0]
     for _ in range(2):
         def multiply(batches: Iterator[pa.RecordBatch], directions=directions) -> Iterator[pa.RecordBatch]:
@@ -112,7 +111,8 @@ def latent_basis(benchmark: DataFrame, vocabulary: np.ndarray, weights: np.ndarr
                 for text in batch.column(0).to_pylist():
                     for words in passages_of(Item(0, words_of(text or ""), 0)):
                         _, at = places(vocabulary, words)
-                        np.add.at(product, at, weights[at, None] * (weights[at] @ directions[at]))
+                        own = weights[at] / max(1e-6, np.linalg.norm(weights[at]))
+                        np.add.at(product, at, own[:, None] * (own @ directions[at]))
             yield pa.RecordBatch.from_arrays([pa.array([product.tobytes()], pa.binary())], ["part"])
 
         parts = benchmark.select("text").mapInArrow(multiply, "part binary").toLocalIterator()
@@ -148,6 +148,8 @@ def common_subsequence(text: np.ndarray, item: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LatentIndex:
+    """Items and their passages in the latent space.  ``vectors`` has a row per word of
+    the vocabulary, and a last one of zeros for all other words."""
     vocabulary: np.ndarray
     vectors: np.ndarray
     items: list[Item]
@@ -163,11 +165,12 @@ class LatentIndex:
         known, at = places(self.vocabulary, words)
         text = np.searchsorted(first, known, "right") - 1
         stride = begins[text] + (known - first[text]) // STRIDE
-        filled, cuts = np.unique(stride, return_index=True)
-        if not len(filled):
-            return
-        sums = np.zeros((begins[-1] + 1, self.vectors.shape[1]), np.float32)
-        sums[filled] = np.add.reduceat(self.vectors[at], cuts)
+        held = np.full((begins[-1] + 1, STRIDE), len(self.vocabulary))
+        held[stride, (known - first[text]) % STRIDE] = at
+        sums = np.zeros((len(held), self.vectors.shape[1]), np.float32)
+        for i in range(0, len(held), STRIDES_AT_ONCE):
+            for own in held[i:i + STRIDES_AT_ONCE].T:
+                sums[i:i + STRIDES_AT_ONCE] += self.vectors[own]
         ends = np.zeros(begins[-1] + 1, bool)
         ends[begins[1:] - 1] = True
         sums[:-1] += np.where(ends[:-1, None], 0, sums[1:])
@@ -185,6 +188,8 @@ class LatentIndex:
             item = self.items[index]
             reach = len(item.words)
             region = words[max(first[text], start - reach):min(first[text + 1], start + 2 * STRIDE + reach)]
+            if np.isin(item.words, region).mean() < LEAST_COMMON:
+                continue
             common = common_subsequence(region, item.words)
             if (common.mean() >= LEAST_COMMON and common[-item.answer:].mean() >= LEAST_ANSWER
                     and common.mean() > found.get((text, index), (0.0, 0.0))[1]):
@@ -196,8 +201,8 @@ def index_of(documents: DataFrame, benchmark: DataFrame, items: list[Item]) -> L
     vocabulary = np.unique(np.concatenate([item.words for item in items]))
     weights = word_weights(documents, vocabulary)
     parts = [(i, passage) for i, item in enumerate(items) for passage in passages_of(item)]
-    basis = latent_basis(benchmark, vocabulary, weights, min(RANK, len(vocabulary), len(parts)))
-    vectors = weights[:, None] * basis
+    basis = latent_basis(benchmark, vocabulary, weights, min(len(vocabulary), len(parts)))
+    vectors = np.concatenate([weights[:, None] * basis, np.zeros((1, basis.shape[1]), np.float32)])
     latent = np.stack([vectors[places(vocabulary, passage)[1]].sum(0) for _, passage in parts])
     norms = np.maximum((latent ** 2).sum(1), 1e-6)
     return LatentIndex(vocabulary, vectors, items, np.array([i for i, _ in parts]), latent, norms)
@@ -209,14 +214,16 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
     of id and text), ``item_id``, ``likeness`` and ``common`` (share of the item's words).
 
     Case and punctuation do not count.  Documents without a leak, also null and empty ones,
-    have no row; nor have items without words or with common words only.  Repeated documents repeat their rows.
+    have no row; nor have items without words.  Repeated documents repeat their rows.
     Without items the result is empty.  Items are searched for in blocks, one pass over
     the documents for each, so that an index always fits into a task.
     """
     rows = documents.select(column(id_column).alias("doc_id"), F.xxhash64(column(id_column), column(text_column)).alias("key"),
                             column(text_column).alias("text"))
     items = benchmark.select("item_id", "text").filter("text is not null")
-    count = -(-items.count() // ITEMS_AT_ONCE)
+    strides = F.ceil(F.size(F.split("text", r"[\s\p{Punct}]+")) / STRIDE) - 1
+    passages = items.agg(F.sum(F.greatest(strides, F.lit(1)))).first()[0] or 0
+    count = -(-passages // PASSAGES_AT_ONCE)
     kind = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, key long, item_id long, likeness double, common double"
     found = documents.sparkSession.createDataFrame([], kind)
     for block in range(count):

@@ -63,6 +63,14 @@ def test_benchmark_items_are_found_when_reworded(spark):
     assert leaked_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_in_many_documents(spark):
+    items = [(i, prose(700 + i, 40) + ". " + prose(800 + i, 6) + ".") for i in range(5)]
+    rows = [(i, f"{prose(i, 60)} {items[3][1] if i % 3 == 0 else ''} {prose(i + 300, 50)}") for i in range(150)]
+    found = leaked_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                         spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, 3) for i in range(0, 150, 3)]
+
+
 def test_common_subsequence():
     found = common_subsequence(words_of("the cat sat on a mat"), words_of("the dog sat on the mat"))
     assert found.tolist() == [True, False, True, True, False, True]
