@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from chargeline.llm.shingles import UNPUNCTUATED, blocks, text_bytes, word_hashes
 from chargeline.llm.tables import column, packed, read, stored
@@ -40,6 +40,11 @@ STRIDES_AT_ONCE = 256
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 
 
+def caseless(text: Column) -> Column:
+    """A text in small letters of any script, with ss for ß, whose capital is mostly SS."""
+    return F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
+
+
 def words_of(text: str) -> np.ndarray:
     data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     return word_hashes(data, np.array([0, len(data)]), UNPUNCTUATED)[0]
@@ -219,8 +224,8 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
     the documents for each, so that an index always fits into a task.
     """
     rows = documents.select(column(id_column).alias("doc_id"), F.xxhash64(column(id_column), column(text_column)).alias("key"),
-                            column(text_column).alias("text"))
-    items = benchmark.select("item_id", "text").filter("text is not null")
+                            caseless(column(text_column)).alias("text"))
+    items = benchmark.select("item_id", caseless(F.col("text")).alias("text")).filter("text is not null")
     strides = F.ceil(F.size(F.split("text", r"[\s\p{Punct}]+")) / STRIDE) - 1
     passages = items.agg(F.sum(F.greatest(strides, F.lit(1)))).first()[0] or 0
     count = -(-passages // PASSAGES_AT_ONCE)

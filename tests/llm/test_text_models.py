@@ -71,6 +71,14 @@ def test_benchmark_items_are_found_in_many_documents(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, 3) for i in range(0, 150, 3)]
 
 
+def test_benchmark_items_are_found_in_capitals(spark):
+    items = [(i, prose(700 + i, 46, "bé lö çà mi üß ñu") + ".") for i in range(5)]
+    docs = [(i, f"{prose(i, 60)} {text.upper()} {prose(i + 300, 50)}") for i, text in items]
+    found = leaked_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                         spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.common) for r in found) == [(i, i, 1.0) for i in range(5)]
+
+
 def test_common_subsequence():
     found = common_subsequence(words_of("the cat sat on a mat"), words_of("the dog sat on the mat"))
     assert found.tolist() == [True, False, True, True, False, True]
