@@ -25,26 +25,71 @@ LEAST_COVERAGE = 0.8
 #: A notice may be spread over this many times its own words.
 STRETCH = 1.5
 
+#: Words that add a condition or name a relative of a license.  One that stands in a
+#: passage but not in the template makes it another license.
+QUALIFIERS = frozenset("lesser library affero nc nd sa noncommercial sharealike noderivatives noderivs".split())
+
+#: Words that tell licenses apart.  A passage must have those of the template, whatever
+#: its coverage.
+NAMING = QUALIFIERS | frozenset(
+    "apache attribution boost bsd by cc0 documentation eclipse isc mit mozilla 1 1.1 2 2.0 2.1 3 3.0 v1 v2 v2.0 v2.1 v3 v3.0".split())
+
+#: Conditions of the Creative Commons licenses: short and in full.
+CONDITIONS = {"nc": ["NonCommercial"], "sa": ["ShareAlike"], "nd": ["NoDerivatives", "NoDerivs"],
+              "nc-sa": ["NonCommercial-ShareAlike"], "nc-nd": ["NonCommercial-NoDerivatives", "NonCommercial-NoDerivs"]}
+
+
+def commons_notices() -> dict[str, list[str]]:
+    """Creative Commons licenses with conditions, joined by hyphens or set apart."""
+    notices = {}
+    for short, names in CONDITIONS.items():
+        forms = [f"Licensed under CC BY-{short.upper()} 4.0"]
+        forms += [f"This work is licensed under a Creative Commons Attribution-{name} 4.0 International License" for name in names]
+        notices[f"cc-by-{short}"] = forms + [re.sub(r"(?<=[A-Za-z])-", " ", form) for form in forms]
+    return notices
+
+
+def gnu_notices() -> dict[str, list[str]]:
+    """The GNU licenses by version.  A notice without a version leaves the choice."""
+    notices = {}
+    for name, kind, versions in (("gpl", "", "2 3"), ("lgpl", "Lesser ", "2.1 3"), ("lgpl", "Library ", "2"), ("agpl", "Affero ", "3")):
+        work = f"This work is licensed under the GNU {kind}General Public License"
+        program = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                   f"{kind}General Public License as published by the Free Software Foundation")
+        notices.setdefault(name, []).extend([work, program])
+        for version in versions.split():
+            long = version if "." in version else version + ".0"
+            notices[f"{name}-{long}"] = [f"{work}{mark}{v}" for v in sorted({version, long}) for mark in (", version ", " v")]
+            notices[f"{name}-{long}"].append(f"{program}, either version {version} of the License")
+    return notices
+
+
 #: Notices by license: opening sentences that the licenses themselves give for marking
 #: files, and the short forms that authors write.
 NOTICES = {
+    "0bsd": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "apache-1.1": ["Licensed under the Apache License, Version 1.1"],
     "apache-2.0": ["Licensed under the Apache License, Version 2.0",
                    "You may not use this file except in compliance with the License. You may obtain a copy of the License at"],
-    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "bsd": ["Released under the BSD License",
+            "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"],
+    "bsl-1.0": ["Distributed under the Boost Software License, Version 1.0"],
     "cc-by": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0",
-                 "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "cc-by-sa": ["Licensed under CC BY-SA 4.0",
-                 "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "gpl-3.0": ["This work is licensed under the GNU General Public License, version 3",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation"],
+    "cc0-1.0": ["Licensed under CC0 1.0", "To the extent possible under law, the author has waived all copyright and related or "
+                "neighboring rights to this work"],
+    "epl-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"],
+    "gfdl": ["Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License"],
+    "isc": ["Released under the ISC License",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies"],
     "mit": ["Released under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files"],
+    "mpl-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1"],
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-}
+    "unlicense": ["This is free and unencumbered software released into the public domain"],
+} | commons_notices() | gnu_notices()
 
 
 def increasing(values: list[int]) -> list[int]:
@@ -92,9 +137,11 @@ def notices_in(words: list[str], template: list[str], least: float) -> Iterator[
     """Passages of a text that cover a template: first word, end and coverage.
 
     Only stretches that hold enough of the template's words are aligned.  A passage
-    ends at its last matched word, and the search goes on from there."""
+    ends at its last matched word, and the search goes on from there.  Words that tell
+    licenses apart must agree."""
     needed, reach = max(1, int(np.ceil(least * len(template)))), int(STRETCH * len(template)) + 1
     known = set(template)
+    named = {j for j, word in enumerate(template) if word in NAMING}
     hits = np.array([i for i, word in enumerate(words) if word in known], np.int64)
     if len(hits) < needed:
         return
@@ -104,7 +151,10 @@ def notices_in(words: list[str], template: list[str], least: float) -> Iterator[
         if start < done:
             continue
         matched = align(words[start:start + reach], template)
-        if len(matched) >= needed and matched[0][0] == 0:
+        if len(matched) < needed or matched[0][0] or not named <= {j for _, j in matched}:
+            continue
+        between = set(range(matched[-1][0])) - {i for i, _ in matched}
+        if QUALIFIERS.isdisjoint(words[start + i] for i in between):
             done = start + matched[-1][0] + 1
             yield start, done, len(matched) / len(template)
 
@@ -125,8 +175,10 @@ def scan(documents: DataFrame, notices: dict[str, list[str]] = NOTICES, least_co
             found = []
             for doc, text in zip(batch.column("doc_id"), batch.column("text").to_pylist()):
                 words = WORDS.findall(text.lower()) if text else []
+                held = set(words)
                 spans = [(round(share * len(template)), share, name, notice, start, end)
                          for name, notice, template in templates
+                         if sum(map(held.__contains__, template)) >= least_coverage * len(template)
                          for start, end, share in notices_in(words, template, least_coverage)]
                 taken: list[tuple[int, int]] = []
                 for _, share, name, notice, start, end in sorted(spans, key=lambda s: (-s[0], -s[1], s[2:])):

@@ -49,6 +49,21 @@ def test_patience_alignment_finds_notices(spark):
     assert [(r.first_word, r.end_word) for r in found if r.doc_id == 0] == [(50, 55)]
 
 
+def test_licenses_that_differ_in_a_word(spark):
+    program = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+               "License as published by the Free Software Foundation; either version {} of the License, or any later version.")
+    work = "This work is licensed under the GNU {}General Public License{}"
+    texts = {"Licensed under CC BY-NC-ND 4.0": "cc-by-nc-nd", "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
+             "Licensed under CC BY-ND 4.0": "cc-by-nd", "Licensed under CC BY NC 4.0": "cc-by-nc", "Licensed under CC BY 3.0": "cc-by",
+             "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License": "cc-by-nc-nd",
+             work.format("", ", version 2"): "gpl-2.0", work.format("", " version 3.0"): "gpl-3.0", work.format("", " v3"): "gpl-3.0",
+             work.format("", ""): "gpl", work.format("Lesser ", ", version 2.1"): "lgpl-2.1", work.format("Affero ", ", version 3"): "agpl-3.0",
+             program.format("", 2): "gpl-2.0", program.format("", 3): "gpl-3.0", program.format("Lesser ", 3): "lgpl-3.0",
+             "Released under the ISC License": "isc", "Licensed under the MIT License": "mit", "Licensed under CC0 1.0": "cc0-1.0"}
+    found = scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts.values()))
+
+
 def test_benchmark_items_are_found_when_reworded(spark):
     items = [(i, prose(700 + i, 40) + ". " + prose(800 + i, 6) + ".") for i in range(5)] + [(9, None), (10, "")]
     words = items[2][1].split()
