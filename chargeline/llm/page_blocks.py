@@ -5,10 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
-INLINE = frozenset("a abbr b bdi bdo br cite code data dfn em font i img kbd label mark q s samp small span strong sub "
-                   "sup time tt u var wbr".split())
+#: Elements of formulas.  Their texts are set apart by spaces, so that 1 over 2 is not 12.
+FORMULA = frozenset("math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+                    "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
+INLINE = FORMULA | frozenset("a abbr annotation annotation-xml b bdi bdo br cite code data dfn em font i img kbd label mark "
+                              "q s samp small span strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD = frozenset("head script style template noscript svg math object iframe textarea select".split())
+UNREAD = frozenset("head script style template noscript svg object iframe textarea select annotation "
+                   "annotation-xml".split())
+
+#: What may stand in a head.  Anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 
 #: An opening tag of these ends an open element of the same kind.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
@@ -39,12 +46,17 @@ class Blocks(HTMLParser):
             self.blocks.append(Block(tuple(name for _, names in self.open for name in names), text, self.linked))
         self.parts, self.linked = [], 0
 
+    def in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD and self.in_head():
+            self.handle_endtag("head")
         if tag not in INLINE:
             self.finish()
             if tag in SELF_CLOSING and any(name == tag for name, _ in self.open[-4:]):
                 self.handle_endtag(tag)
-        elif tag == "br":
+        elif tag == "br" or tag in FORMULA:
             self.parts.append(" ")
         if tag not in EMPTY:
             marks = " ".join(value for name, value in attributes if name in ("class", "id", "role") and value)
@@ -64,6 +76,8 @@ class Blocks(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.in_head() and data.strip():
+            self.handle_endtag("head")
         if not self.unread:
             self.parts.append(data)
             if self.links:

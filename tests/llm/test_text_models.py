@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chargeline.llm.decontamination import clean_documents, common_subsequence, leaked_items, words_of
 from chargeline.llm.language_id import dictionaries, document_languages, identify
 from chargeline.llm.license_scan import align, scan
+from chargeline.llm.page_blocks import page_blocks
 from chargeline.llm.page_text import extract, fit
 from chargeline.llm.toxicity import fit as fit_severity, grade
 from tests.llm.corpus import documents, prose
@@ -99,6 +100,18 @@ def test_common_subsequence():
     assert found.tolist() == [True, False, True, True, False, True]
 
 
+def test_blocks_of_a_page_without_the_end_of_its_head():
+    for start in ("<body><p>", "<p>", "<span>", ""):
+        page = f"<html><head>\n<meta charset=utf-8><title>Not this</title><style>p {{}}</style>\n{start}First.<p>Second."
+        assert [block.text for block in page_blocks(page)] == ["First.", "Second."]
+
+
+def test_formulas_stay_in_their_paragraph():
+    page = ("<p>Half is <math><semantics><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation encoding='application/x-tex'>\\frac12"
+            "</annotation></semantics></math>.</p>")
+    assert [block.text for block in page_blocks(page)] == ["Half is 1 2."]
+
+
 @pytest.fixture(scope="module")
 def labeller():
     # Made-up pages with marked articles.
