@@ -54,11 +54,15 @@ def registration_rows_kept(files: DataFrame, body: DataFrame) -> DataFrame:
             .join(per_file, "file_id"))
 
 
+def fuel_headers(header: Column) -> Column:
+    """The non-null fuel header texts of a header row."""
+    return F.filter(F.slice(header, FUEL_FIRST + 1, FUEL_LAST - FUEL_FIRST + 1), lambda h: h.isNotNull())
+
+
 def distinct_fuel_headers(files: DataFrame) -> list[str]:
     """Distinct non-null fuel header texts of the given workbooks, from their
     header rows only (one small row per file reaches the aggregate)."""
-    slots = F.slice(F.col("header"), FUEL_FIRST + 1, FUEL_LAST - FUEL_FIRST + 1)
-    texts = files.select(F.explode(slots).alias("h")).filter(F.col("h").isNotNull()).distinct()
+    texts = files.select(F.explode(fuel_headers(F.col("header"))).alias("h")).distinct()
     return sorted(r["h"] for r in texts.collect())
 
 
@@ -154,17 +158,29 @@ def unparsable_cells(kept: DataFrame) -> DataFrame:
 MISSING, UNPARSABLE, OUT_OF_RANGE = "missing", "unparsable", "out_of_range"
 
 
-def coordinate_quarantine(body: DataFrame) -> DataFrame:
-    """Station rows whose latitude (cell 9) or longitude (cell 10) is bad."""
-    lat_raw, long_raw = F.get(F.col("cells"), 9), F.get(F.col("cells"), 10)
-
+def coordinate_fault(lat_raw: Column, long_raw: Column) -> Column:
+    """Why a station's coordinates cannot be used; null when they can."""
     def blank(c: Column) -> Column:
         return c.isNull() | (F.trim(c) == "")
 
     lat, lng = decimal_value(lat_raw), decimal_value(long_raw)
-    reason = (F.when(blank(lat_raw) | blank(long_raw), F.lit(MISSING))
-              .when(lat.isNull() | lng.isNull(), F.lit(UNPARSABLE))
-              .when((F.abs(lat) > 90) | (F.abs(lng) > 180), F.lit(OUT_OF_RANGE)))
+    return (F.when(blank(lat_raw) | blank(long_raw), F.lit(MISSING))
+            .when(lat.isNull() | lng.isNull(), F.lit(UNPARSABLE))
+            .when((F.abs(lat) > 90) | (F.abs(lng) > 180), F.lit(OUT_OF_RANGE)))
+
+
+def _raw_coordinates() -> tuple[Column, Column]:
+    return F.get(F.col("cells"), 9), F.get(F.col("cells"), 10)
+
+
+def coordinate_quarantine(body: DataFrame) -> DataFrame:
+    """Station rows whose latitude (cell 9) or longitude (cell 10) is bad."""
+    lat_raw, long_raw = _raw_coordinates()
     return (body.select("file_id", "sheet_row", lat_raw.alias("lat_raw"), long_raw.alias("long_raw"),
-                        reason.alias("reason"))
+                        coordinate_fault(lat_raw, long_raw).alias("reason"))
             .filter(F.col("reason").isNotNull()))
+
+
+def located_stations(body: DataFrame) -> DataFrame:
+    """Cleaned station rows whose coordinates can be used."""
+    return clean_chargers(body.filter(coordinate_fault(*_raw_coordinates()).isNull()))

@@ -48,6 +48,20 @@ def _max_lengths(groups: DataFrame) -> tuple[int, int]:
     return int(row[0] or 0), int(row[1] or 0)
 
 
+def _of_matching_states(states: DataFrame, groups: DataFrame, longest: int) -> DataFrame:
+    charger_states = groups.select("charger_state").filter(F.col("charger_state").isNotNull()).distinct()
+    pairs = (states.select("state", F.explode(substrings(F.col("state"), longest)).alias("charger_state"))
+             .join(charger_states, "charger_state"))
+    return groups.join(pairs, "charger_state")
+
+
+def matching_states(states: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``groups`` repeated for every state that contains their charger state
+    as a substring (a null one never, an empty one always)."""
+    longest = int(groups.agg(F.max(F.length("charger_state"))).first()[0] or 0)
+    return _of_matching_states(states, groups, longest)
+
+
 def containment_matches(offices: DataFrame, groups: DataFrame) -> DataFrame:
     """Every (office state, office_key) x charger group pair that matches.
 
@@ -55,12 +69,7 @@ def containment_matches(offices: DataFrame, groups: DataFrame) -> DataFrame:
     charger_district and measures.  Null values never match; an empty charger
     district matches every office of a matching state."""
     max_state, max_district = _max_lengths(groups)
-    office_states = offices.select("state").distinct()
-    charger_states = groups.select("charger_state").filter(F.col("charger_state").isNotNull()).distinct()
-    state_pairs = (office_states
-                   .select("state", F.explode(substrings(F.col("state"), max_state)).alias("charger_state"))
-                   .join(charger_states, "charger_state"))
-    candidates = groups.join(state_pairs, "charger_state")
+    candidates = _of_matching_states(offices.select("state").distinct(), groups, max_state)
     keys = (offices.filter(F.col("office_key").isNotNull()).distinct()
             .select("state", "office_key",
                     F.explode(substrings(F.col("office_key"), max_district)).alias("charger_district")))

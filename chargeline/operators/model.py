@@ -57,29 +57,34 @@ def training_rows(features: DataFrame, feature_names=DEFAULT_FEATURES) -> DataFr
 @dataclass(frozen=True)
 class ShareModel:
     feature_names: tuple
-    intercept: float
+    intercept: float | None
     coefficients: tuple
     rows: int
-    pipeline: PipelineModel
+    pipeline: PipelineModel | None
 
     def prediction(self) -> Column:
-        """intercept + sum(coefficient x feature); null when a feature is null."""
-        expr = F.lit(self.intercept)
+        """intercept + sum(coefficient x feature); null when a feature is null or when
+        there was nothing to fit on."""
+        expr = F.lit(self.intercept).cast("double")
         for source, coef in zip(_sources(self.feature_names), self.coefficients):
             expr = expr + F.lit(coef) * F.col(source)
         return expr
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
-        terms = [("intercept", self.intercept), *zip(self.feature_names, self.coefficients),
+        terms = [("intercept", float("nan") if self.intercept is None else self.intercept), *zip(self.feature_names, self.coefficients),
                  ("rows", float(self.rows))]
         return spark.createDataFrame([(t, float(c)) for t, c in terms], "term string, coefficient double")
 
 
 def fit_share_model(history: DataFrame, feature_names=DEFAULT_FEATURES) -> ShareModel:
-    """Least-squares fit of the unrounded EV share on ``feature_names``."""
+    """Least-squares fit of the unrounded EV share on ``feature_names``.
+
+    Without any training row the model has no intercept and predicts null."""
     names = tuple(feature_names)
     rows = training_rows(history, names).select(*_sources(names), LABEL).persist()
     try:
+        if rows.isEmpty():
+            return ShareModel(names, None, (0.0,) * len(names), 0, None)
         assembler = VectorAssembler(inputCols=_sources(names), outputCol="features")
         regression = LinearRegression(featuresCol="features", labelCol=LABEL, solver="normal",
                                       regParam=0.0, elasticNetParam=0.0, standardization=False,
@@ -133,6 +138,8 @@ def calibrate_threshold(features_for: Callable[[int], DataFrame], spark: SparkSe
             cuts = threshold_candidates(holdout, "prediction", "label")
             f1 = 2 * F.col("tp") / (2 * F.col("tp") + F.col("fp") + (F.lit(positives) - F.col("tp")))
             best = cuts.withColumn("f1", f1).orderBy(F.col("f1").desc(), F.col("threshold").asc()).first()
+            if best is None:  # the holdout year has no earlier years to fit on
+                return spark.createDataFrame([(float(fallback), 0.0, positives, rows)], schema)
     return spark.createDataFrame([(float(best["threshold"]), float(best["f1"]), positives, rows)], schema)
 
 

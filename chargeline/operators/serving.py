@@ -76,6 +76,17 @@ def district_scorecard(predictions: DataFrame) -> DataFrame:
                     charger_verdict(F.col("needs_more_chargers"), F.col("predicted_high_adoption")).alias("verdict")))
 
 
+def scorecard_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Every district of the later scorecard and how its verdict differs from the earlier one."""
+    figures = lambda card, name: card.select("state", "district", F.col("district_points").alias(f"{name}_points"),
+                                             F.col("verdict").alias(f"{name}_verdict"))
+    both = null_safe_join(figures(later, "new"), figures(earlier, "old").withColumn("known", F.lit(True)),
+                          ["state", "district"], "left")
+    change = (F.when(F.col("known").isNull(), "added")
+              .when(F.col("old_verdict") != F.col("new_verdict"), "verdict changed").otherwise("same"))
+    return both.select("state", "district", change.alias("change"), "old_points", "new_points", "old_verdict", "new_verdict")
+
+
 def display_scorecard(scorecard: DataFrame) -> DataFrame:
     return scorecard.select(
         "state", "district",
@@ -101,14 +112,26 @@ def state_list(scored: DataFrame) -> DataFrame:
     return labels.withColumn("list_order", F.row_number().over(Window.orderBy("state_label")))
 
 
+#: Leading letters of a district that share one part of its state's list.
+LIST_PREFIX = 3
+
+
 def district_list(scored: DataFrame, state: str | None = None) -> DataFrame:
-    """Distinct upper-cased districts per state, numbered within the state."""
+    """Distinct upper-cased districts per state, numbered within the state.
+
+    Districts are numbered among those with the same first letters; the counts of all
+    earlier letters are added, so that no task needs a whole state."""
     rows = scored.filter(F.col("district").isNotNull())
     if state is not None:
         rows = rows.filter(F.col("state") == F.lower(F.lit(state)))
-    labels = rows.select(F.upper("state").alias("state_label"), F.upper("district").alias("district_label")).distinct()
-    order = Window.partitionBy("state_label").orderBy("district_label")
-    return labels.withColumn("list_order", F.row_number().over(order))
+    labels = (rows.select(F.upper("state").alias("state_label"), F.upper("district").alias("district_label")).distinct()
+              .withColumn("letters", F.substring("district_label", 1, LIST_PREFIX)))
+    earlier = Window.partitionBy("state_label").orderBy("letters").rowsBetween(Window.unboundedPreceding, -1)
+    before = (labels.groupBy("state_label", "letters").agg(F.count(F.lit(1)).alias("n"))
+              .select("state_label", "letters", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    order = Window.partitionBy("state_label", "letters").orderBy("district_label")
+    return (labels.withColumn("place", F.row_number().over(order)).join(before, ["state_label", "letters"])
+            .select("state_label", "district_label", (F.col("before") + F.col("place")).cast("int").alias("list_order")))
 
 
 def district_lookup(predictions: DataFrame, state: str, district: str) -> DataFrame:

@@ -7,19 +7,22 @@ datasets write below the session's shared root (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import analytics, cleaning, features, matching, model, quality, rollups, serving
+from ..operators import analytics, cleaning, features, matching, model, planning, quality, rollups, serving, spatial
 from ..session import job_location, persisted
 from ..sources import inventory as inv
 from ..sources import sinks
 from ..sources import workbooks as wb
-from ..sources.tables import CONSOLE_REQUESTS, LANDING_FILES, read_console_requests
+from ..sources.tables import CONSOLE_REQUESTS, LANDING_FILES, read_commissioning, read_console_requests
 from ..streaming import console as console_stream
 from ..streaming import ingest
-from . import stages
+from . import stages, workbook_parts
 from .datasets import Datasets, inference_table as _inference_columns
+from .registration_store import RegistrationStore
 
 REGISTRATIONS_SCHEMA = ("file_id bigint, sheet_row int, serial string, district string, "
                         "fuel_counts map<string,bigint>, total_sales bigint, state string, "
@@ -154,6 +157,12 @@ def approx_distinct_locations(spark: SparkSession, root: str) -> DataFrame:
     return rollups.approx_distinct_locations(Datasets(spark, root).chargers)
 
 
+def station_isolation(spark: SparkSession, root: str) -> DataFrame:
+    """Per charging location, the distance to the nearest other one: where one broken
+    station strands drivers."""
+    return spatial.nearest_locations(spatial.locations(cleaning.located_stations(Datasets(spark, root).charger_body)))
+
+
 # --- matching -----------------------------------------------------------------
 
 def charger_district_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -243,6 +252,31 @@ def offices_without_chargers(spark: SparkSession, root: str) -> DataFrame:
     return analytics.offices_without_chargers(Datasets(spark, root).inference)
 
 
+# --- looking ahead ------------------------------------------------------------------
+
+def _latest_panel(d: Datasets) -> DataFrame:
+    return planning.latest_panel(d.ev_panel, d.registration_files)
+
+
+def target_year_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Per office, the year in which its EV share reaches the target if its trend goes on."""
+    return planning.target_year_forecast(_latest_panel(Datasets(spark, root)))
+
+
+def charger_gap_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per state and year, connectors in service per 1,000 EV registrations: whether
+    charger build-out keeps pace with adoption."""
+    d = Datasets(spark, root)
+    return planning.charger_gap_trend(_latest_panel(d), d.chargers, read_commissioning(spark, root))
+
+
+def city_buildout_plan(spark: SparkSession, root: str) -> DataFrame:
+    """New connectors per city that bring every district to its state's mean charger
+    ratio; stored as a dataset and read back."""
+    d = Datasets(spark, root)
+    return _write_and_read(spark, planning.city_buildout_plan(d.inference, d.city_rollup), "city_buildout_plan")
+
+
 # --- data quality and revisions -------------------------------------------------
 
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -272,6 +306,13 @@ def charger_coordinate_quarantine(spark: SparkSession, root: str) -> DataFrame:
                            "charger_coordinate_quarantine")
 
 
+def workbook_control_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Registration workbooks checked against their own Total rows, before their figures
+    enter state sums."""
+    d = Datasets(spark, root)
+    return quality.workbook_control_totals(d.registration_files, d.registration_kept)
+
+
 def header_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Distinct fuel header texts across loaded registration workbooks."""
     return quality.header_catalog(Datasets(spark, root).registration_files)
@@ -284,15 +325,50 @@ def duplicate_workbooks(spark: SparkSession, root: str) -> DataFrame:
                                        wb.REGISTRATION_LAYOUT.header_row)
 
 
-def latest_workbook_registrations(spark: SparkSession, root: str) -> DataFrame:
-    """Newest delivered row per state, office and year, upserted into a stored
-    dataset (empty at first) and read back."""
+def _registration_store(spark: SparkSession, d: Datasets, store: str | None) -> RegistrationStore:
+    """The stored registrations below ``store``, or else those kept for this input."""
+    where = store or job_location(spark, "registrations", stages.input_fingerprint(d.landing), fresh=False)
+    return RegistrationStore(spark, where)
+
+
+def latest_workbook_registrations(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Newest delivered row per state, office and year, upserted into the stored registrations
+    of ``store``.  Without one they start empty."""
     d = Datasets(spark, root)
-    incoming = quality.latest_workbook_registrations(d.registrations, d.registration_files)
-    incoming = incoming.join(d.registration_files.select("file_id", "path"), "file_id")
-    stored = spark.createDataFrame([], incoming.select(*quality.REGISTRATION_COLUMNS, "path", "modified_at").schema)
-    merged = quality.merge_latest(stored, incoming)
-    return _write_and_read(spark, merged, "latest_registrations").drop("path")
+    stored = RegistrationStore(spark, store or job_location(spark, "latest_registrations"))
+    rows = quality.delivered_rows(d.registrations, d.registration_files)
+    stored.deliver(rows, f"landing {stages.input_fingerprint(d.landing)}")
+    return stored.table().select(*quality.REGISTRATION_COLUMNS, "modified_at")
+
+
+def registration_upsert_log(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """What each month of workbook deliveries inserted, changed and confirmed in the stored
+    registrations.  Months delivered before are not delivered again, so a stopped run goes on
+    where it stopped."""
+    d = Datasets(spark, root)
+    stored = _registration_store(spark, d, store)
+    month = F.date_format(F.to_utc_timestamp("modified_at", F.current_timezone()), "yyyy-MM")
+    rows = quality.delivered_rows(d.registrations, d.registration_files).withColumn("month", month)
+    staged = job_location(spark, "deliveries")
+    sinks.write_partitioned(rows, staged, ["month"])
+    deliveries = sinks.read_dataset(spark, staged, rows.schema)
+    for row in deliveries.select("month").distinct().orderBy("month").collect():
+        stored.deliver(deliveries.filter(F.col("month") == row["month"]), row["month"])
+    log = stored.log().filter(F.col("delivery").rlike(r"^\d{4}-\d\d$"))
+    so_far = Window.orderBy("sequence")
+    return log.select(F.to_date("delivery", "yyyy-MM").alias("delivery_month"), "delivered", "inserted", "changed", "unchanged",
+                      F.sum("inserted").over(so_far).alias("stored_rows"))
+
+
+def fuel_column_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per year, which fuel columns its workbooks lack and how many rows that leaves empty in
+    the table that merges all workbooks."""
+    path = job_location(spark, "workbook_parts")
+    d = Datasets(workbook_parts.exact_names(spark), root)
+    parts = workbook_parts.write_parts(d.registrations, d.registration_files, path)
+    merged = None if parts is None else sinks.read_merged(d.spark, parts)
+    sinks.write_snapshot(workbook_parts.fuel_column_gaps(d.registration_files, merged), f"{path}/gaps")
+    return sinks.read_dataset(spark, f"{path}/gaps")
 
 
 def revision_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -374,6 +450,31 @@ def prediction_run(spark: SparkSession, root: str) -> DataFrame:
 
 # --- serving --------------------------------------------------------------------------
 
+def _release(spark: SparkSession, d: Datasets, name: str = "all") -> stages.StageStore:
+    """The stored predictions and scorecard of this input, made when first asked for.
+    Lookups read them and neither fit a model nor touch the catalog."""
+    store = stages.open_store(spark, d.landing, job_location(spark, "releases", name, fresh=False))
+    if not store.committed(stages.RELEASE):
+        stages.run_release(store, d)
+    return store
+
+
+def _released(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    return _release(spark, Datasets(spark, root)).read(stages.RELEASE, dataset)
+
+
+def scorecard_release_changes(spark: SparkSession, root: str, cutoff: str = "2026-11-01T00:00:00Z") -> DataFrame:
+    """What changed in the scorecard between the workbooks delivered before ``cutoff`` and all
+    of them.  Both releases are stored side by side and the later one is published for lookups."""
+    d = Datasets(spark, root)
+    before = d.landing.files.filter(F.col("modified_at") < F.lit(cutoff).cast("timestamp"))
+    earlier = _release(spark, Datasets(spark, landing=replace(d.landing, files=before)), f"before {cutoff}".replace(":", ""))
+    later = _release(spark, d)
+    for dataset in ("predictions", "scorecard"):
+        sinks.publish_table(spark, f"chargeline_{dataset}", later.path(stages.RELEASE, dataset, later.latest_run(stages.RELEASE)))
+    return serving.scorecard_changes(*[store.read(stages.RELEASE, "scorecard") for store in (earlier, later)])
+
+
 def district_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """One verdict row per district; stored and published."""
     card = serving.district_scorecard(prediction_run(spark, root))
@@ -385,17 +486,17 @@ def district_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 def display_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Scorecard rendered for display."""
-    return serving.display_scorecard(district_scorecard(spark, root))
+    return serving.display_scorecard(_released(spark, root, "scorecard"))
 
 
 def charger_priority(spark: SparkSession, root: str) -> DataFrame:
     """High-adoption districts short of chargers, ranked within their state."""
-    return analytics.charger_priority(district_scorecard(spark, root))
+    return analytics.charger_priority(_released(spark, root, "scorecard"))
 
 
 def state_verdict_summary(spark: SparkSession, root: str) -> DataFrame:
     """Districts per state and verdict."""
-    return serving.state_verdict_summary(district_scorecard(spark, root))
+    return serving.state_verdict_summary(_released(spark, root, "scorecard"))
 
 
 def charger_baseline(spark: SparkSession, root: str, column: str = "total_operational_charging_points") -> DataFrame:
@@ -440,12 +541,12 @@ def district_lookup(spark: SparkSession, root: str, state: str | None = None, di
     """The serving row of one district; defaults to the most requested district."""
     if state is None or district is None:
         state, district = _most_requested_district(spark, root)
-    return serving.district_lookup(prediction_run(spark, root), state, district)
+    return serving.district_lookup(_released(spark, root, "predictions"), state, district)
 
 
 def console_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Every logged console lookup answered with its scorecard row."""
-    return serving.console_lookup(read_console_requests(spark, root), district_scorecard(spark, root))
+    return serving.console_lookup(read_console_requests(spark, root), _released(spark, root, "scorecard"))
 
 
 # --- stages ---------------------------------------------------------------------------
@@ -502,14 +603,10 @@ def incremental_charger_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def console_request_stream(spark: SparkSession, root: str) -> DataFrame:
     """Console requests answered as they arrive, each exactly once."""
-    base = job_location(spark, "console_stream")
-    d = Datasets(spark, root)
-    card = serving.district_scorecard(_predictions(spark, d))
-    sinks.write_snapshot(card, f"{base}/scorecard")
-    sinks.write_snapshot(serving.district_list(d.inference), f"{base}/districts")
-    where = ingest.StreamLocations(f"{base}/answers")
-    query = console_stream.start_answering(spark, root, sinks.read_dataset(spark, f"{base}/scorecard"),
-                                    sinks.read_dataset(spark, f"{base}/districts"), where,
+    released = _release(spark, Datasets(spark, root))
+    where = ingest.StreamLocations(job_location(spark, "console_stream"))
+    query = console_stream.start_answering(spark, root, released.read(stages.RELEASE, "scorecard"),
+                                    released.read(stages.RELEASE, "districts"), where,
                                     file_glob=f"{CONSOLE_REQUESTS}.parquet")
     ingest.run_to_completion(query)
     return console_stream.answers(spark, where)

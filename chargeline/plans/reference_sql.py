@@ -257,6 +257,63 @@ def _order(names) -> list[str]:
     return seen
 
 
+step("latest", """
+SELECT r.*, k.modified_at FROM registrations r JOIN reg_loaded k ON k.file_id = r.file_id
+WHERE r.data_year IS NOT NULL AND r.district IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY r.state, r.district, r.data_year
+                           ORDER BY k.modified_at DESC, k.path DESC, r.sheet_row ASC) = 1""", "registrations", "reg_loaded")
+step("latest_ev", """
+SELECT state, district, data_year, total_sales, fuel_counts['PURE EV'] + fuel_counts['ELECTRIC(BOV)'] AS ev_sales
+FROM latest WHERE district <> 'total'""", "latest")
+step("offices_and_totals", """
+SELECT file_id, sheet_row, total_sales, fuel_counts, district IS NOT DISTINCT FROM 'total' AS stated FROM registrations""",
+     "registrations")
+step("total_rows", """
+SELECT * FROM offices_and_totals WHERE stated
+QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY sheet_row DESC) = 1""", "offices_and_totals")
+step("office_fuels", """
+SELECT e.file_id, e.h, sum(e.v) AS summed FROM reg_entries e
+JOIN offices_and_totals o ON o.file_id = e.file_id AND o.sheet_row = e.sheet_row AND NOT o.stated
+GROUP BY e.file_id, e.h""", "reg_entries", "offices_and_totals")
+step("fuel_mismatches", """
+SELECT t.file_id, count(*) FILTER (WHERE e.v IS DISTINCT FROM COALESCE(f.summed, 0)) AS fuel_mismatches
+FROM total_rows t JOIN reg_entries e ON e.file_id = t.file_id AND e.sheet_row = t.sheet_row
+LEFT JOIN office_fuels f ON f.file_id = e.file_id AND f.h = e.h GROUP BY t.file_id""", "total_rows", "reg_entries", "office_fuels")
+step("office_lines", """
+SELECT state, district, count(*) AS years, max(data_year) AS last_year, arg_max(share, data_year) AS last_share_pct,
+       regr_slope(share, data_year) AS slope, regr_intercept(share, data_year - 2020) AS at_2020
+FROM (SELECT *, ev_sales / total_sales * 100 AS share FROM latest_ev WHERE total_sales > 0 AND ev_sales IS NOT NULL)
+GROUP BY state, district HAVING count(*) >= 3""", "latest_ev")
+_STATION = ("operators, govt_private, state, district_v1, district_v2, district_code, city_village, lat, long, "
+            "chargers_type, charger_rating, conn_rating, total_connector")
+step("dated_stations", f"""
+SELECT {_STATION}, min(n.commissioned_at) AS started FROM chargers c
+LEFT JOIN charger_commissioning n ON n.file_id = c.file_id AND n.sheet_row = c.sheet_row
+GROUP BY {_STATION}""", "chargers")
+step("state_years", """
+SELECT state, data_year, sum(ev_sales)::BIGINT AS ev_registrations FROM latest_ev GROUP BY state, data_year""", "latest_ev")
+step("gap_figures", """
+SELECT *, connectors * 1000 / NULLIF(ev_registrations, 0) AS figure FROM (
+  SELECT y.state, y.data_year, y.ev_registrations,
+         COALESCE(sum(s.total_connector) FILTER (WHERE year(s.started) <= y.data_year), 0)::BIGINT AS connectors,
+         COALESCE(sum(s.total_connector) FILTER (WHERE s.started IS NULL), 0)::BIGINT AS undated_connectors
+  FROM state_years y LEFT JOIN dated_stations s ON contains(y.state, s.state)
+  GROUP BY y.state, y.data_year, y.ev_registrations)""", "state_years", "dated_stations")
+step("district_needs", """
+SELECT state, district, charger_state, charger_district,
+       ceil(mean_ratio * total_sales - total_operational_charging_points - 1e-6)::BIGINT AS district_need
+FROM (SELECT *, avg(charger_to_market_ratio) OVER (PARTITION BY state) AS mean_ratio FROM inference)
+WHERE district IS NOT NULL AND district <> 'total'
+QUALIFY row_number() OVER (PARTITION BY state, district ORDER BY total_operational_charging_points DESC,
+        total_sales DESC NULLS LAST, charger_state, charger_district) = 1""", "inference")
+step("city_shares", """
+SELECT n.*, c.city_village AS city, n.district_need * c.sum_total_conn // sum(c.sum_total_conn) OVER w AS whole,
+       n.district_need * c.sum_total_conn % sum(c.sum_total_conn) OVER w AS rest
+FROM district_needs n LEFT JOIN (SELECT * FROM city WHERE sum_total_conn > 0) c
+  ON c.state = n.charger_state AND c.district_v1 = n.charger_district
+WHERE n.district_need > 0 WINDOW w AS (PARTITION BY n.state, n.district)""", "district_needs", "city")
+
+
 def statement(final: str, *needs: str) -> str:
     """``final`` prefixed by the named steps it reads (and theirs)."""
     ctes = ",\n".join(f"{n} AS ({STEPS[n].strip()})" for n in _order(needs))
@@ -437,6 +494,53 @@ ORACLES: dict[str, str] = {
         FROM (SELECT file_id, data_year, pos, header[pos + 1] AS h
               FROM (SELECT file_id, data_year, header, unnest(range(2, 38)) AS pos FROM reg_loaded))
         WHERE h IS NOT NULL GROUP BY h""", "reg_loaded"),
+    "workbook_control_totals": statement("""
+        SELECT k.file_id, k.path, t.total_sales AS stated_total, COALESCE(o.summed, 0)::BIGINT AS summed_total, m.fuel_mismatches,
+               CASE WHEN t.file_id IS NULL THEN 'no total row'
+                    WHEN t.total_sales = COALESCE(o.summed, 0) AND m.fuel_mismatches = 0 THEN 'agrees' ELSE 'differs' END AS status
+        FROM reg_loaded k LEFT JOIN total_rows t ON t.file_id = k.file_id LEFT JOIN fuel_mismatches m ON m.file_id = k.file_id
+        LEFT JOIN (SELECT file_id, sum(total_sales) AS summed FROM offices_and_totals WHERE NOT stated GROUP BY file_id) o
+          ON o.file_id = k.file_id""", "reg_loaded", "total_rows", "fuel_mismatches", "offices_and_totals"),
+    "target_year_forecast": statement("""
+        SELECT state, district, years, last_year, last_share_pct, round(slope, 6) AS yearly_change,
+               CASE WHEN last_share_pct >= 10 THEN last_year
+                    ELSE (SELECT min(y) FROM range(2021, 2051) t(y) WHERE y > last_year AND at_2020 + slope * (y - 2020) >= 10 - 1e-9)
+               END::INTEGER AS target_year
+        FROM office_lines""", "office_lines"),
+    "charger_gap_trend": statement("""
+        SELECT state, data_year, ev_registrations, connectors, undated_connectors, figure AS connectors_per_1000_ev,
+               CASE WHEN figure = 0 AND before = 0 THEN NULL ELSE figure >= before END AS keeps_pace
+        FROM (SELECT *, last_value(figure IGNORE NULLS) OVER (PARTITION BY state ORDER BY data_year
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM gap_figures)""", "gap_figures"),
+    "city_buildout_plan": statement("""
+        SELECT state, district, charger_state, charger_district, city, district_need,
+               COALESCE(whole + (row_number() OVER (w ORDER BY rest DESC, city NULLS LAST) <= district_need - sum(whole) OVER w)::INTEGER,
+                        district_need)::BIGINT AS new_connectors
+        FROM city_shares WINDOW w AS (PARTITION BY state, district)""", "city_shares"),
+    "fuel_column_gaps": statement("""
+        SELECT y.data_year, h.h AS header, y.workbooks, count(*) FILTER (WHERE s.file_id IS NULL) AS lacking,
+               COALESCE(sum(n.row_count) FILTER (WHERE s.file_id IS NULL), 0)::BIGINT AS null_rows,
+               COALESCE(sum(e.registrations), 0)::BIGINT AS registrations
+        FROM (SELECT data_year, count(*) AS workbooks FROM reg_loaded GROUP BY data_year) y
+        CROSS JOIN (SELECT DISTINCT h FROM reg_slots) h
+        JOIN reg_loaded k ON k.data_year IS NOT DISTINCT FROM y.data_year
+        LEFT JOIN reg_slots s ON s.file_id = k.file_id AND s.h = h.h
+        LEFT JOIN (SELECT file_id, count(*) AS row_count FROM registrations GROUP BY file_id) n ON n.file_id = k.file_id
+        LEFT JOIN (SELECT file_id, h, sum(v) AS registrations FROM reg_entries GROUP BY file_id, h) e
+          ON e.file_id = k.file_id AND e.h = h.h
+        GROUP BY y.data_year, h.h, y.workbooks""", "reg_loaded", "reg_slots", "registrations", "reg_entries"),
+    "registration_upsert_log": statement("""
+        SELECT delivery_month, count(*) AS delivered, count(*) FILTER (WHERE previous IS NULL) AS inserted,
+               count(*) FILTER (WHERE previous <> figures) AS changed, count(*) FILTER (WHERE previous = figures) AS unchanged,
+               sum(count(*) FILTER (WHERE previous IS NULL)) OVER (ORDER BY delivery_month)::BIGINT AS stored_rows
+        FROM (SELECT *, lag(figures) OVER (PARTITION BY state, district, data_year ORDER BY delivery_month) AS previous FROM (
+                SELECT r.state, r.district, r.data_year, date_trunc('month', k.modified_at)::DATE AS delivery_month,
+                       {'total': COALESCE(r.total_sales, -1), 'fuels': list_sort(map_entries(r.fuel_counts))}::VARCHAR AS figures
+                FROM registrations r JOIN reg_loaded k ON k.file_id = r.file_id
+                WHERE r.data_year IS NOT NULL AND r.district IS NOT NULL
+                QUALIFY row_number() OVER (PARTITION BY r.state, r.district, r.data_year, date_trunc('month', k.modified_at)
+                                           ORDER BY k.modified_at DESC, k.path DESC, r.sheet_row ASC) = 1))
+        GROUP BY delivery_month""", "registrations", "reg_loaded"),
     "latest_workbook_registrations": statement("""
         SELECT r.*, k.modified_at FROM registrations r JOIN reg_loaded k ON k.file_id = r.file_id
         WHERE r.data_year IS NOT NULL AND r.district IS NOT NULL

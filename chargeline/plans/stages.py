@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,27 +28,36 @@ from ..sources.tables import Landing
 from .datasets import Datasets, inference_table
 
 SILVER, GOLD, PREDICTIONS, SCORECARD = "silver", "gold", "predictions", "scorecard"
+#: Predictions and scorecard of one input, kept for comparisons and lookups.
+RELEASE = "release"
 RUNS, COMMITS = "runs", "commits"
 
 
+def _digest(rows: DataFrame) -> str:
+    row = rows.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*rows.columns))).first()
+    return f"{int(row[0]):x}-{(int(row[1] or 0)) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
 def input_fingerprint(landing: Landing) -> str:
-    """Order-independent digest of the landing tables (one aggregate per table)."""
-    parts = []
-    for df in (landing.files, landing.registration_rows, landing.charger_rows):
-        row = df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*df.columns))).first()
-        parts.append(f"{int(row[0]):x}-{(int(row[1] or 0)) & 0xFFFFFFFFFFFFFFFF:016x}")
-    return "_".join(parts)
+    """Digest of what the landing tables are: path, size and modification time of their
+    files, without reading them.  Tables that do not come from files count by their rows."""
+    tables = (landing.files, landing.registration_rows, landing.charger_rows)
+    files = [df.inputFiles() for df in tables]
+    if not all(files):
+        return "_".join(_digest(df) for df in tables)
+    listed = landing.files.sparkSession.read.format("binaryFile").load(sorted({unquote(f) for own in files for f in own}))
+    return _digest(listed.select("path", "length", "modificationTime"))
 
 
 #: The stage that each stage reads.
 UPSTREAM = {GOLD: SILVER, PREDICTIONS: GOLD, SCORECARD: PREDICTIONS}
 
-#: Datasets that get catalog tables, and whether they are partitioned.
+#: Datasets that get a catalog entry when their stage commits.
 PUBLISHED = {
-    SILVER: {"ingest_report": False, "registrations": True, "chargers": False, "city_chargers": False},
-    GOLD: {"training": False, "inference": False, "city_allocation": False},
-    PREDICTIONS: {"predictions": False},
-    SCORECARD: {"scorecard": False},
+    SILVER: ("ingest_report", "registrations", "chargers", "city_chargers"),
+    GOLD: ("training", "inference", "city_allocation"),
+    PREDICTIONS: ("predictions",),
+    SCORECARD: ("scorecard",),
 }
 
 
@@ -90,9 +100,8 @@ class StageStore:
     def publish(self, stage: str) -> None:
         """Point the catalog tables of a stage at its latest committed run."""
         run = self.latest_run(stage)
-        for dataset, partitioned in PUBLISHED[stage].items():
-            sinks.publish_table(self.spark, f"{self.table_prefix}{stage}_{dataset}",
-                                self.path(stage, dataset, run), partitioned)
+        for dataset in PUBLISHED.get(stage, ()):
+            sinks.publish_table(self.spark, f"{self.table_prefix}{stage}_{dataset}", self.path(stage, dataset, run))
 
     def commit(self, stage: str, counts: dict) -> None:
         """Record this attempt's datasets, and the upstream run they came from, as the
@@ -206,7 +215,7 @@ def predict(spark: SparkSession, features_for, history: DataFrame, inference_raw
             holdout_year: int, model_path: str | None = None) -> tuple[DataFrame, model.ShareModel, float]:
     """Fit on history, calibrate on the holdout year, score and flag inference rows."""
     fitted = model.fit_share_model(history)
-    if model_path is not None:
+    if model_path is not None and fitted.pipeline is not None:
         fitted.pipeline.write().save(model_path)
     threshold = float(model.calibrate_threshold(features_for, spark, holdout_year).first()["threshold"])
     scored = model.classify(model.score(inference_raw, fitted), threshold)
@@ -225,6 +234,20 @@ def run_predictions(store: StageStore, anchor_year: int = features.ANCHOR_YEAR)
     return store.counts(PREDICTIONS)
 
 
+def run_release(store: StageStore, d: Datasets) -> DataFrame:
+    """Predictions, scorecard and district list of one input, stored side by side with
+    those of other inputs.  Nothing is published."""
+    with persisted(d.ev_panel, d.features, d.inference):
+        scored, _, _ = predict(store.spark, d.features_for, features.history_rows(d.features, d.anchor_year),
+                               d.inference, d.anchor_year - 1, model_path=store.path(RELEASE, "share_model"))
+        counts = {"predictions": store.write(RELEASE, "predictions", scored)}
+        predictions = sinks.read_dataset(store.spark, store.path(RELEASE, "predictions"))
+        counts["scorecard"] = store.write(RELEASE, "scorecard", serving.district_scorecard(predictions))
+        counts["districts"] = store.write(RELEASE, "districts", serving.district_list(predictions))
+    store.commit(RELEASE, counts)
+    return store.counts(RELEASE)
+
+
 def run_scorecard(store: StageStore) -> DataFrame:
     card = serving.district_scorecard(store.read(PREDICTIONS, "predictions"))
     counts = {"scorecard": store.write(SCORECARD, "scorecard", card)}

@@ -2,9 +2,9 @@
 
 Writes go to fresh locations only (mode ``errorifexists``) and raise on
 failure; nothing here deletes or overwrites earlier output.  A dataset is
-replaced by writing a new version and publishing it: publishing registers the
-written files as an external catalog table, so the data is never copied a
-second time and the table switches to the new version whole.
+replaced by writing a new version and publishing it: publishing points a catalog
+view at the written files, so the data is never copied a second time and readers
+switch to the new version whole.
 """
 
 from __future__ import annotations
@@ -21,8 +21,11 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 
 def write_partitioned(df: DataFrame, path: str, by) -> None:
     """Write a dataset partitioned by ``by`` to a new location; null keys get
-    their own folder."""
-    df.write.mode("errorifexists").partitionBy(*by).parquet(path)
+    their own folder.
+
+    Rows are dealt out by partition first, so that a folder gets few files of even size
+    instead of one from every task; large partitions still go to several tasks."""
+    df.hint("rebalance", *by).write.mode("errorifexists").partitionBy(*by).parquet(path)
 
 
 def read_dataset(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -54,21 +57,28 @@ def read_partitioned(spark: SparkSession, path: str, schema: str, columns=None)
     return df.select(*columns) if columns else df
 
 
+#: What Spark reports for a path that does not exist, or holds no finished file yet.
+ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ABSENT:
+            return False
+        raise
+
 
+def publish_table(spark: SparkSession, name: str, path: str) -> None:
+    """Point catalog entry ``name`` at the Parquet files under ``path``.
 
-def publish_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> None:
-    """Point catalog table ``name`` at the Parquet files under ``path``,
-    replacing any earlier table of that name."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    if partitioned:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    The entry is a view, which the catalog replaces in one step: readers find the old
+    data or the new data, whole, at any moment.  A table of that name is not touched and
+    has to be dropped first."""
+    quoted = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{quoted}`")
 
 
 def wide_by_header(registrations: DataFrame, headers: list[str]) -> DataFrame:

@@ -16,17 +16,20 @@ LANDING_FILES_SCHEMA = ("file_id bigint, path string, size_bytes bigint, "
 SHEET_ROWS_SCHEMA = "file_id bigint, sheet_index int, sheet_row int, cells array<string>"
 CONSOLE_REQUESTS_SCHEMA = ("request_id bigint, requested_at timestamp, action string, "
                            "state_label string, district_label string")
+COMMISSIONING_SCHEMA = "notice_id bigint, file_id bigint, sheet_row int, commissioned_at timestamp"
 
 LANDING_FILES = "landing_files"
 REGISTRATION_ROWS = "registration_rows"
 CHARGER_ROWS = "charger_rows"
 CONSOLE_REQUESTS = "console_requests"
+CHARGER_COMMISSIONING = "charger_commissioning"
 
 SCHEMAS = {
     LANDING_FILES: LANDING_FILES_SCHEMA,
     REGISTRATION_ROWS: SHEET_ROWS_SCHEMA,
     CHARGER_ROWS: SHEET_ROWS_SCHEMA,
     CONSOLE_REQUESTS: CONSOLE_REQUESTS_SCHEMA,
+    CHARGER_COMMISSIONING: COMMISSIONING_SCHEMA,
 }
 
 
@@ -56,3 +59,7 @@ def read_landing(spark: SparkSession, root: str) -> Landing:
 
 def read_console_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, CONSOLE_REQUESTS)
+
+
+def read_commissioning(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, CHARGER_COMMISSIONING)

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("landing_files", "registration_rows", "charger_rows", "console_requests")
+TABLES = ("landing_files", "registration_rows", "charger_rows", "console_requests", "charger_commissioning")
 
 
 def data_root(scale: str) -> str:

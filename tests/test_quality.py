@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from chargeline.operators import quality
 from chargeline.plans import jobs
 from chargeline.plans.datasets import Datasets
+from chargeline.plans.registration_store import RegistrationStore
 from chargeline.sources import workbooks as wb
 
 
@@ -37,13 +38,39 @@ def test_latest_rule_is_idempotent_and_order_free(spark, odd_root):
     twice = quality.latest_rows(once)
     cols = [c for c in once.columns if c != "fuel_counts"]
     assert once.select(cols).exceptAll(twice.select(cols)).count() == 0
-    newest_first = quality.merge_latest(delivered.filter(F.col("data_year") >= 2024),
-                                        delivered.filter(F.col("data_year") < 2024))
-    oldest_first = quality.merge_latest(delivered.filter(F.col("data_year") < 2024),
-                                        delivered.filter(F.col("data_year") >= 2024))
-    keys = ["state", "district", "data_year", "file_id", "sheet_row"]
-    assert newest_first.select(keys).exceptAll(oldest_first.select(keys)).count() == 0
-    assert newest_first.count() == once.count()
+
+
+def test_stored_registrations_do_not_depend_on_delivery_order(spark, odd_root, scratch):
+    d = Datasets(spark, odd_root)
+    delivered = quality.delivered_rows(d.registrations, d.registration_files)
+    parts = [delivered.filter("modified_at < '2025-01-01'"), delivered.filter("modified_at >= '2025-01-01'")]
+    keys = ["state", "district", "data_year", "file_id", "sheet_row", "total_sales"]
+    expected = {tuple(r) for r in quality.latest_rows(delivered).select(keys).collect()}
+    for name, order in (("oldest_first", parts), ("newest_first", parts[::-1])):
+        store = RegistrationStore(spark, f"{scratch}/{name}")
+        for i, part in enumerate(order):
+            store.deliver(part, f"part {i}")
+        rows = store.table().select(keys).collect()
+        assert len(rows) == len(expected) and {tuple(r) for r in rows} == expected
+    store.deliver(parts[1], "the newest again")
+    log = {r.delivery: r for r in RegistrationStore(spark, f"{scratch}/newest_first").log().collect()}
+    again = log["the newest again"]
+    assert again.unchanged == again.delivered > 0 and log["part 1"].outdated > 0
+    assert {tuple(r) for r in store.table().select(keys).collect()} == expected
+
+
+def test_upsert_log_goes_on_after_a_stop(spark, small_root, scratch):
+    whole = jobs.registration_upsert_log(spark, small_root, store=f"{scratch}/whole").orderBy("delivery_month").collect()
+    # A made-up stop: the first month is stored, the second was written but never committed.
+    stopped = RegistrationStore(spark, f"{scratch}/stopped")
+    d = Datasets(spark, small_root)
+    delivered = quality.delivered_rows(d.registrations, d.registration_files)
+    month = lambda row: delivered.filter(F.date_format("modified_at", "yyyy-MM") == row.delivery_month.strftime("%Y-%m"))
+    stopped.deliver(month(whole[0]), whole[0].delivery_month.strftime("%Y-%m"))
+    stopped._commit = lambda *_: None
+    stopped.deliver(month(whole[1]), whole[1].delivery_month.strftime("%Y-%m"))
+    assert jobs.registration_upsert_log(spark, small_root, store=f"{scratch}/stopped").orderBy("delivery_month").collect() == whole
+    assert jobs.registration_upsert_log(spark, small_root, store=f"{scratch}/stopped").orderBy("delivery_month").collect() == whole
 
 
 def test_revision_changes_flags_real_differences(spark, odd_root):

@@ -2,8 +2,11 @@
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from chargeline.operators import model
 from chargeline.plans import jobs, stages
 from chargeline.plans.datasets import Datasets
 from chargeline.sources import sinks
@@ -34,7 +37,7 @@ def test_resume_publishes_committed_stages_and_follows_a_new_run(spark, small_ro
     store = stages.open_store(spark, Datasets(spark, small_root).landing, scratch)
     gold = store.latest_run(stages.GOLD)
     # A stop between the commit of a stage and its publication leaves no catalog table.
-    spark.sql("DROP TABLE chargeline_scorecard_scorecard")
+    spark.sql("DROP VIEW chargeline_scorecard_scorecard")
     jobs.end_to_end_refresh(spark, small_root, store=scratch)
     assert store.latest_run(stages.GOLD) == gold
     assert spark.table("chargeline_scorecard_scorecard").count() == clean.count()
@@ -104,3 +107,45 @@ def test_views_answer_sql(spark, small_root):
     assert "v_inference" in names
     got = spark.sql("SELECT state, count(*) AS n FROM v_inference GROUP BY state").collect()
     assert sum(r.n for r in got) == jobs.inference_table(spark, small_root).count()
+
+
+def test_lookups_read_one_stored_release(spark, small_root, monkeypatch):
+    card = jobs.state_verdict_summary(spark, small_root).collect()
+    fits = []
+    monkeypatch.setattr(model, "fit_share_model", lambda *args, **kwargs: fits.append(args))
+    monkeypatch.setattr(sinks, "publish_table", lambda *args, **kwargs: fits.append(args))
+    assert sorted(jobs.state_verdict_summary(spark, small_root).collect()) == sorted(card)
+    known = jobs.display_scorecard(spark, small_root).filter("district is not null").first()
+    assert jobs.district_lookup(spark, small_root, known.state, known.district).count() == 1
+    assert jobs.console_lookup(spark, small_root).count() > 0
+    assert not fits
+
+
+def test_release_changes_follow_the_cutoff(spark, small_root):
+    later = {(r.state, r.district): r for r in jobs.district_scorecard(spark, small_root).collect()}
+    for cutoff, changes in (("2030-01-01T00:00:00Z", {"same"}), ("2000-01-01T00:00:00Z", {"added"})):
+        rows = jobs.scorecard_release_changes(spark, small_root, cutoff).collect()
+        assert {(r.state, r.district) for r in rows} == set(later) and len(rows) == len(later)
+        assert {r.change for r in rows} == changes
+        assert all((r.new_points, r.new_verdict) == (later[r.state, r.district].district_points, later[r.state, r.district].verdict)
+                   for r in rows)
+    assert spark.table("chargeline_scorecard").count() == len(later)
+
+
+def test_readers_always_find_a_published_dataset(spark, scratch):
+    for i in range(3):
+        spark.range(i + 1).write.parquet(f"{scratch}/v{i}")
+    sinks.publish_table(spark, "gapless", f"{scratch}/v0")
+    statements = []
+    run = spark.sql
+    try:
+        spark.sql = lambda text: statements.append(text) or run(text)
+        for i in (1, 2):
+            sinks.publish_table(spark, "gapless", f"{scratch}/v{i}")
+            assert spark.table("gapless").count() == i + 1
+    finally:
+        spark.sql = run
+    assert len(statements) == 2
+    with pytest.raises(AnalysisException):
+        sinks.publish_table(spark, "gapless", f"{scratch}/missing")
+    assert spark.table("gapless").count() == 3
