@@ -22,18 +22,24 @@ def star(edges: DataFrame, large: bool) -> DataFrame:
     return moved.filter("a <> b").distinct()
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for all nodes of the
-    edges (``a``, ``b``).  Edges turn into stars around the smallest nodes by alternating
-    large-star and small-star steps; their number grows with the logarithm of the size
-    of a component.  No node's neighbours ever have to fit into one task."""
+    edges (``a``, ``b``) and of the components ``known`` before, which the edges may join.
+
+    Edges turn into stars around the smallest nodes by alternating large-star and
+    small-star steps; their number grows with the logarithm of the size of a component.
+    Known components enter as finished stars.  No node's neighbours ever have to fit into
+    one task."""
+    if known is not None:
+        edges = edges.select("a", "b").unionByName(known.select(F.col("node").alias("a"), F.col("component").alias("b")))
     edges = edges.filter("a <> b").select("a", "b").distinct()
-    state = None
     while True:
         edges = stored(star(star(edges, large=True), large=False), "component-stars")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 40))).first()
-        if now == state:
+        # All edges are finished stars when no centre is linked on and no node has two centres.
+        linked_on = edges.select("a", F.lit(1).alias("links"), F.lit(0).alias("centre")).unionByName(
+            edges.select(F.col("b").alias("a"), F.lit(0).alias("links"), F.lit(1).alias("centre")))
+        if linked_on.groupBy("a").agg((F.sum("links") + F.max("centre")).alias("roles"), F.sum("links").alias("links")).filter(
+                "links > 0 and roles > 1").isEmpty():
             break
-        state = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -30,7 +30,7 @@ from pyspark.sql.types import BooleanType
 from chargeline.llm.components import components
 from chargeline.llm.heavy_hitters import Summary
 from chargeline.llm.shingles import shingle_sets
-from chargeline.llm.tables import column, read, stored
+from chargeline.llm.tables import column, read, stored, stored_by_key
 
 #: Least Jaccard similarity of a link, in percent.
 THRESHOLD = 80
@@ -178,16 +178,15 @@ def can_hold_partner(size: int, bits: bytes, union: bytes) -> bool:
 
 def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b`` of tokens_id) that really reach the threshold.  Sizes and
-    bitmaps rule out most others before any text is read again."""
+    bitmaps rule out most others before any text is read again.  ``texts`` is stored by
+    ``key``, so that only the pairs move to their texts."""
     side = lambda name: sets.select(F.col("tokens_id").alias(name), F.col("n_shingles").alias(f"{name}_size"),
                                     F.col("bits").alias(f"{name}_bits"), F.col("key").alias(f"{name}_key"))
     likely = stored(pairs.join(side("a"), "a").join(side("b"), "b")
                     .filter(F.udf(can_link, BooleanType(), useArrow=True)("a_size", "b_size", "a_bits", "b_bits"))
                     .select("a", "b", "a_key", "b_key"), "likely-pairs")
-    needed = likely.select(F.col("a_key").alias("key")).union(likely.select("b_key")).distinct()
-    needed = stored(texts.join(needed, "key", "left_semi").select("key", "text"), "compared-texts")
-    compared = (likely.join(needed.select(F.col("key").alias("a_key"), F.col("text").alias("a_text")), "a_key")
-                .join(needed.select(F.col("key").alias("b_key"), F.col("text").alias("b_text")), "b_key"))
+    compared = (likely.join(texts.select(F.col("key").alias("a_key"), F.col("text").alias("a_text")), "a_key")
+                .join(texts.select(F.col("key").alias("b_key"), F.col("text").alias("b_text")), "b_key"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,10 +199,10 @@ def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     return stored(compared.select("a", "b", "a_text", "b_text").mapInArrow(verify, "a long, b long").distinct(), "links")
 
 
-def group_matrix(matrix: DataFrame, links: DataFrame) -> DataFrame:
+def group_matrix(matrix: DataFrame, groups: DataFrame) -> DataFrame:
     """The cells (``token``, ``tokens_id``, ``group``, ``n_shingles``, ``rest``) of tokens that
-    several groups have, where links make the groups."""
-    groups = components(links).select(F.col("node").alias("tokens_id"), "component")
+    several groups have.  ``groups`` are the components of the links so far."""
+    groups = groups.select(F.col("node").alias("tokens_id"), "component")
     token = Window.partitionBy("token")
     cells = (matrix.join(groups, "tokens_id", "left").withColumn("group", F.coalesce("component", "tokens_id"))
              .withColumns({"first": F.min("group").over(token), "last": F.max("group").over(token)}))
@@ -270,12 +269,16 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
     sets = stored(known.join(matrix.select("tokens_id").distinct(), "tokens_id").groupBy("tokens_id").agg(
         F.min_by(F.struct("n_shingles", "bits", "key"), "key").alias("of")).select("tokens_id", "of.*"), "token-sets")
 
+    # One text for each token set that may have a partner; keys repeat where rows do.
+    texts = stored_by_key(texts.select("key", "text").join(sets.select("key"), "key", "left_semi").dropDuplicates(["key"]), "key", "compared-texts")
+
     first = F.min(F.struct("tokens_id", "n_shingles", "rest")).over(Window.partitionBy("token"))
     links = linked(matrix.withColumn("first", first).filter(F.expr("tokens_id <> first.tokens_id") & enough_left("", "first."))
                    .select(F.least("tokens_id", "first.tokens_id").alias("a"), F.greatest("tokens_id", "first.tokens_id").alias("b"))
                    .distinct(), sets, texts)
-    links = stored(links.unionByName(linked(other_centres(group_matrix(matrix, links)), sets, texts)), "near-links")
-    cells = group_matrix(matrix, links)
+    groups = components(links)
+    groups = components(linked(other_centres(group_matrix(matrix, groups)), sets, texts), groups)
+    cells = group_matrix(matrix, groups)
     grouped = sets.join(cells.select("tokens_id", "group").distinct(), "tokens_id")
 
     columns = cells.groupBy("token", F.col("group").alias("other")).agg(F.struct(
@@ -290,7 +293,7 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
     far = linked(asked.join(members, ["token", "other"]).filter(F.expr("tokens_id < member.tokens_id") & enough_left("", "member."))
                  .select(F.col("tokens_id").alias("a"), F.col("member.tokens_id").alias("b")).distinct(), sets, texts)
 
-    reached = components(links.unionByName(far)).withColumnRenamed("node", "tokens_id")
+    reached = components(far, groups).withColumnRenamed("node", "tokens_id")
     rows = known.drop("bits").join(reached, "tokens_id", "left").withColumn("root", F.coalesce("component", "tokens_id"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key")).alias("first")
     rows = rows.filter("n_shingles > 0").join(
