@@ -100,9 +100,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return assign_rows(rows, SHARD_BYTES).select("row.doc_id", "bytes", "shard", "shard_bytes")
 
 
-def sharded_documents(documents: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
+def sharded_documents(documents: DataFrame, limit: int = SHARD_BYTES, order: list[Column] | None = None) -> DataFrame:
     """The documents with their ``shard`` (in place of any column of that name), each
-    shard's rows together."""
-    shards = assign(documents, limit)
-    kept = [F.col("row").getField(c).alias(c) for c in documents.columns if c != "shard"]
-    return shards.select(*kept, "shard").repartition("shard")
+    shard's rows together and sorted by ``order``, columns of the input or its files."""
+    place = F.struct(*[c.alias(f"by{i}") for i, c in enumerate(order or [F.lit(0)])])
+    names = [c for c in documents.columns if c != "shard"]
+    rows = packed(documents, bytes=F.coalesce(F.octet_length(column("text")), F.lit(0)).cast("long"),
+                  hash=hash_bits(column("doc_id"), column("text")), place=place)
+    rows = rows.withColumn("row", F.struct("row", "place")).drop("place")
+    return (assign_rows(rows, limit).select("row", "shard").repartition("shard").sortWithinPartitions("shard", "row.place")
+            .select(*[F.col("row.row").getField(c).alias(c) for c in names], "shard"))
