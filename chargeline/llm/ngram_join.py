@@ -19,6 +19,7 @@ Jaccard similarity of their tokens is at least ``THRESHOLD``.  The steps are exa
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -91,9 +92,18 @@ def frequent_tokens(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         yield pa.RecordBatch.from_arrays([pa.array(summary.values[often]), pa.array(summary.counts[often])],
                                          ["token", "count"])
 
-    counted = documents.select("text").mapInArrow(count, "token long, count long").groupBy("token").agg(
-        F.sum("count").alias("count"))
-    most = counted.orderBy(F.desc("count"), "token").limit(FREQUENT_TOKENS).toPandas().sort_values("token")
+    counted = stored(documents.select("text").mapInArrow(count, "token long, count long").groupBy("token").agg(
+        F.sum("count").alias("count")), "token-counts")
+    # The executors cut the counts at the lowest power of a root of two that leaves few enough tokens.
+    size = F.floor(4 * F.log2("count"))
+    sizes = counted.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect()
+    left, least = FREQUENT_TOKENS, math.inf
+    for row in sizes:
+        left -= row["count"]
+        if left < 0:
+            break
+        least = row["size"]
+    most = counted.filter(size >= least).toPandas().sort_values("token")
     return most["token"].to_numpy(np.int64), most["count"].to_numpy(np.int64)
 
 
