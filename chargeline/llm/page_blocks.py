@@ -17,8 +17,13 @@ UNREAD = frozenset("head script style template noscript svg object iframe textar
 #: What may stand in a head.  Anything else ends it, as its end tag may be left out.
 IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 
-#: An opening tag of these ends an open element of the same kind.
-SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
+#: Opening tags that end an open element whose own end tag may be left out: what they
+#: end, and the elements beyond which they end nothing, such as the list around an item.
+ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+        "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
+ENDS |= dict.fromkeys(
+    "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main "
+    "menu nav ol p pre section table ul".split(), ({"p"}, {"td", "th", "caption", "button"}))
 
 
 @dataclass(slots=True)
@@ -49,13 +54,21 @@ class Blocks(HTMLParser):
     def in_head(self) -> bool:
         return bool(self.open) and self.open[-1][0] == "head"
 
+    def end_before(self, tag: str) -> None:
+        ended, borders = ENDS.get(tag, ((), ()))
+        if ended:
+            for name, _ in reversed(self.open):
+                if name in ended:
+                    return self.handle_endtag(name)
+                if name in borders:
+                    return
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD and self.in_head():
             self.handle_endtag("head")
         if tag not in INLINE:
             self.finish()
-            if tag in SELF_CLOSING and any(name == tag for name, _ in self.open[-4:]):
-                self.handle_endtag(tag)
+            self.end_before(tag)
         elif tag == "br" or tag in FORMULA:
             self.parts.append(" ")
         if tag not in EMPTY:

@@ -8,6 +8,7 @@ or not, so the whole page is context for each decision.
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -20,16 +21,19 @@ from chargeline.llm.page_blocks import Block, page_blocks
 from chargeline.llm.shingles import word_hashes
 from chargeline.llm.tables import column, read
 
-PATH_SLOTS, WORD_SLOTS, HIDDEN = 96, 32, 16
+PATH_SLOTS, WORD_SLOTS, HIDDEN = 512, 32, 16
 INPUTS = PATH_SLOTS + WORD_SLOTS + 3
 
-#: Pages that the network learns from, and the longest page (in characters) among them.
+#: Pages that the network learns from, each whole and in ``LAYOUTS`` further layouts.
 SAMPLE_PAGES = 300
-SAMPLE_CHARACTERS = 50_000
+LAYOUTS = 4
 ROUNDS = 8
 
+#: Long pages are learned in pieces of this many blocks.
+PIECE = 200
+
 #: Blocks labelled at once.
-BLOCKS_AT_ONCE = 20_000
+BLOCKS_AT_ONCE = 10_000
 
 #: Elements, classes, ids and roles by which authors mark the main text and the rest.
 MAIN = frozenset("article main .main .article .post .entry .content .article-body .post-content .entry-content".split())
@@ -40,15 +44,43 @@ OTHER = frozenset(
     ".comment .comments .reply .replies .discussion .disqus .contentinfo .complementary .alert .widget".split())
 
 
-def marked_main(block: Block) -> bool:
-    """What the page's own marks say about a block, for learning."""
-    return not MAIN.isdisjoint(block.path) and OTHER.isdisjoint(block.path)
+#: Elements around the main text and around each of its blocks on other sites.
+AROUND = [("article",), ("main",), ("main", "article"), ("div", ".content"), ("section",), ("div",), ("div", "div"), ()]
+SHAPES = [("p",), ("p",), ("div",), ("h2",), ("h3",), ("ul", "li"), ("ol", "li"), ("ul", "li", "ul", "li"), ("dl", "dt"), ("dl", "dd"),
+          ("table", "tbody", "tr", "td"), ("table", "tr", "td"), ("table", "tr", "th"), ("blockquote", "p"), ("blockquote",), ("pre",),
+          ("figure", "figcaption"), ("section", "p"), ("div", "p"), ()]
+
+
+@lru_cache(maxsize=10_000)
+def telling(path: tuple[str, ...]) -> frozenset[str]:
+    """The names of a path that mean the same on every site: elements, and the classes, ids
+    and roles above, also as a part of a longer name (``comment-list``)."""
+    names = set()
+    for name in path:
+        parts = [name] if name[0] != "." or name in MAIN | OTHER else ["." + part for part in re.split("[^a-z]+", name[1:])]
+        names.update(part for part in parts if part[0] != "." or part in MAIN | OTHER)
+    return frozenset(names)
+
+
+def main_blocks(blocks: list[Block]) -> np.ndarray:
+    """What a page's own marks say about its blocks, for learning.  On a page that marks
+    no main text, it is all that is neither marked as something else nor mostly links."""
+    other = np.array([not OTHER.isdisjoint(telling(block.path)) for block in blocks], bool)
+    main = np.array([not MAIN.isdisjoint(telling(block.path)) for block in blocks], bool)
+    if not main.any():
+        main = np.array([2 * block.linked < len(block.text) for block in blocks], bool)
+    return (main & ~other).astype(np.float32)
 
 
 @lru_cache(maxsize=10_000)
 def path_slots(path: tuple[str, ...]) -> np.ndarray:
+    """Each telling name of the path as three signed slots, so that names which share one
+    of them still differ."""
     slots = np.zeros(PATH_SLOTS, np.float32)
-    slots[[crc32(name.encode("utf-8", "replace")) % PATH_SLOTS for name in path]] = 1
+    for name in telling(path):
+        for seed in range(3):
+            place = crc32(f"{seed} {name}".encode("utf-8", "replace"))
+            slots[place // 2 % PATH_SLOTS] += 1 - place % 2 * 2
     return slots
 
 
@@ -145,7 +177,8 @@ class BlockLabeller:
         return [chance[:len(page), i] for i, page in enumerate(pages)]
 
     def learn(self, pages: list[np.ndarray], labels: list[np.ndarray], rounds: int = ROUNDS, seed: int = 1) -> None:
-        """Adam on the cross-entropy of the block labels, 16 pages at a time."""
+        """Adam on the cross-entropy of the block labels, 16 pages at a time, in steps that
+        shrink towards the end."""
         order, step = random.Random(seed), 0
         means, squares = [np.zeros_like(w) for w in self.weights], [np.zeros_like(w) for w in self.weights]
         for _ in range(rounds):
@@ -164,24 +197,53 @@ class BlockLabeller:
                 gradients = [learn_steps(self.weights[0], inputs, kept, to_states[:, :, :HIDDEN]),
                              learn_steps(self.weights[1], reverse, kept_back, back_error), output]
                 step += 1
+                pace = 0.012 * (1 - (step - 1) / (rounds * -(-len(pages) // 16)))
                 for w, g, m, s in zip(self.weights, gradients, means, squares):
                     m += 0.1 * (np.clip(g, -1, 1) - m)
                     s += 0.01 * (np.clip(g, -1, 1) ** 2 - s)
-                    w -= 0.01 * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-6)
-
+                    w -= pace * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-6)
+
+
+def side_blocks(texts: list[str], within: tuple[str, ...], draw: random.Random) -> list[Block]:
+    """Blocks in an element that marks them as not main, or a list of links without marks."""
+    mark = draw.choice(sorted(OTHER))
+    links = draw.random() < 0.4
+    if links and draw.random() < 0.3 and MAIN.isdisjoint(within):
+        path = (*within, "div", "ul", "li")
+    else:
+        path = (*within, *(("div", mark) if mark[0] == "." else (mark,)), *draw.choice(SHAPES))
+    chosen = [" ".join(text.split()[:draw.randint(1, 4)]) if links else text for text in draw.choices(texts, k=draw.randint(1, 6))]
+    return [Block(path, text, len(text) if links else 0) for text in chosen]
+
+
+def redrawn(blocks: list[Block], main: np.ndarray, draw: random.Random) -> tuple[list[Block], np.ndarray]:
+    """The page as another site might lay it out, and which of its blocks are main text:
+    more or less of the main text in other elements, with lists and tables, and with side
+    content before, inside and after it."""
+    texts = [block.text for block in blocks]
+    body = draw.choice([("html", "body"), ("html", "body", "div"), ("body",), ()])
+    around = body + draw.choice(AROUND)
+    page, labels = [], []
+
+    def add(more: list[Block], label: int) -> None:
+        page.extend(more)
+        labels.extend([label] * len(more))
 
-def varied(blocks: list[Block], draw: random.Random) -> list[Block]:
-    """A page with further side content, as other sites have it: blocks repeated within
-    elements that mark them as not main, before, inside or after the main text."""
-    blocks = list(blocks)
-    marks = sorted(OTHER)
     for _ in range(draw.randrange(4)):
-        mark, at = draw.choice(marks), draw.randrange(len(blocks) + 1)
-        around = blocks[min(at, len(blocks) - 1)].path
-        copies = [Block((*around, *(("div", mark) if mark[0] == "." else (mark,)), "p"), draw.choice(blocks).text, 0)
-                  for _ in range(draw.randint(1, 4))]
-        blocks[at:at] = copies
-    return blocks
+        add(side_blocks(texts, body, draw), 0)
+    shape, left = draw.choice(SHAPES), draw.randint(1, 6)
+    own = [block.text for block, label in zip(blocks, main) if label]
+    for text in draw.choices(own, k=draw.randint(1, max(12, len(own)))):
+        if not left:
+            shape, left = draw.choice(SHAPES), draw.randint(1, 6)
+            if draw.random() < 0.15:
+                add(side_blocks(texts, around, draw), 0)
+        text = " ".join(text.split()[:draw.randint(1, 8)]) if draw.random() < 0.3 else text
+        add([Block(around + shape, text, int(len(text) * max(0.0, draw.uniform(-1, 0.6))))], 1)
+        left -= 1
+    for _ in range(draw.randrange(4)):
+        add(side_blocks(texts, body, draw), 0)
+    return page, np.array(labels, np.float32)
 
 
 def silent_labeller() -> BlockLabeller:
@@ -192,22 +254,22 @@ def silent_labeller() -> BlockLabeller:
 
 
 def fit(pages: list[str]) -> BlockLabeller:
-    """Learn from pages whose own marks tell the main text, each as it is and varied."""
+    """Learn from pages as they are and in other layouts."""
     draw = random.Random(1)
-    known = [blocks for blocks in map(page_blocks, pages) if any(map(marked_main, blocks))]
-    known += [varied(blocks, draw) for blocks in known]
+    known = [(blocks, main_blocks(blocks)) for blocks in map(page_blocks, pages) if blocks]
+    known = [page for page in known if page[1].any()]
+    known += [redrawn(*page, draw) for page in known for _ in range(LAYOUTS)]
     if not known:
         return silent_labeller()
+    pieces = [(blocks[i:i + PIECE], main[i:i + PIECE]) for blocks, main in known for i in range(0, len(blocks), PIECE)]
     labeller = BlockLabeller()
-    labeller.learn(page_vectors(known),
-                   [np.array([marked_main(b) for b in blocks], np.float32) for blocks in known])
+    labeller.learn(page_vectors([blocks for blocks, _ in pieces]), [main for _, main in pieces])
     return labeller
 
 
 def fit_on_sample(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> BlockLabeller:
-    """Learn from about ``SAMPLE_PAGES`` pages drawn by a hash of their id."""
-    rows = pages.select(column(html_column).alias("html"), F.xxhash64(column(id_column)).alias("draw")).filter(
-        F.length("html") <= SAMPLE_CHARACTERS)
+    """Learn from about ``SAMPLE_PAGES`` whole pages drawn by a hash of their id."""
+    rows = pages.select(column(html_column).alias("html"), F.xxhash64(column(id_column)).alias("draw")).filter("html is not null")
     share = min(1.0, 1.5 * SAMPLE_PAGES / max(1, rows.count()))
     drawn = (rows.filter(F.pmod("draw", F.lit(1_000_000)) < F.lit(share * 1_000_000)).orderBy("draw", "html")
              .limit(SAMPLE_PAGES).collect())

@@ -7,7 +7,7 @@ from chargeline.llm.decontamination import clean_documents, common_subsequence,
 from chargeline.llm.language_id import dictionaries, document_languages, identify
 from chargeline.llm.license_scan import align, scan
 from chargeline.llm.page_blocks import page_blocks
-from chargeline.llm.page_text import extract, fit
+from chargeline.llm.page_text import extract, fit, main_texts
 from chargeline.llm.toxicity import fit as fit_severity, grade
 from tests.llm.corpus import documents, prose
 
@@ -127,3 +127,32 @@ def test_main_text_of_pages(spark, labeller):
     found = sorted(map(tuple, extract(pages, labeller).collect()))
     text = "A & B\nFirst part of it.\nSecond part of it."
     assert found == [(1, text, len(text)), (2, "", 0), (3, "", 0), (3, "", 0)]
+
+
+def test_items_and_cells_end_only_their_own_kind():
+    page = "<ul class=menu><li>A<ol><li>B<li>C</ol><li>D</ul><table><tr><td>E<table><tr><td>F</table>G<td>H</table>"
+    lists, cells = ("ul", ".menu", "li"), ("table", "tr", "td")
+    assert [(b.text, b.path) for b in page_blocks(page)] == [
+        ("A", lists), ("B", (*lists, "ol", "li")), ("C", (*lists, "ol", "li")), ("D", lists),
+        ("E", cells), ("F", cells * 2), ("G", cells), ("H", cells)]
+
+
+def test_main_text_of_layouts_that_were_not_learned(labeller):
+    # Made-up pages; what belongs to the main text begins with "Yes".
+    menu = "<nav><ul><li><a href=a>Home</a><li><a href=b>News</a></ul></nav>"
+    after = "<div class='post-comments'><ul><li><p>I liked this one.<li><p>So did I.</ul></div><footer><p>Imprint</footer>"
+    yes = [f"Yes {prose(i, 3 + 7 * (i % 3))}." for i in range(7)]
+    layouts = [
+        "<article><h1>{}</h1><p>{}</p><ul><li>{}<ul><li>{}</ul><li>{}</ul><p>{}</p><p>{}</article>",
+        "<article><h2>{}</h2><table><tr><th>{}<th>{}<tr><td>{}<td>{}</table><p>{}<p>{}</article>",
+        "<article><div>{}</div><div>{}</div>{}<div class=box>{}</div><pre>{}</pre><dl><dt>{}<dd>{}</dl></article>",
+        "<div class=story><h1>{}</h1><p>{}<p>{}<ul><li>{}</ul><blockquote>{}</blockquote><p>{}<p>{}</div>",
+        "<h1>{}</h1><p>{}<p>{}<p>{}<p>{}<p>{}<p>{}"]
+    pages = [f"<body>{menu}{layout.format(*yes)}{after}" for layout in layouts]
+    assert main_texts([*pages, *(layout.format(*yes) for layout in layouts)], labeller) == ["\n".join(yes)] * 2 * len(layouts)
+
+
+def test_pages_without_marks_are_learned_from_too():
+    pages = [f"<body><div><a href=x>{prose(i, 2)}</a></div><div><h1>{prose(i, 4)}</h1><p>{prose(i + 1, 40)}.</p></div>" for i in range(60)]
+    text = prose(900, 30)
+    assert main_texts([f"<body><div><a href=x>Home</a></div><div><p>{text}</p><p>{text}</p></div>"], fit(pages)) == [f"{text}\n{text}"]
