@@ -1,9 +1,10 @@
 """Finding benchmark items in training documents by latent semantic retrieval.
 
-Benchmark items are TF-IDF vectors over their own words, with document frequencies from
-the whole corpus.  A randomised SVD, summed up over the tasks that hold the items, gives
-their latent space.  Overlapping passages of every document are projected into it, and
-passages that point towards an item are candidates.  A candidate is a leak when passage
+Overlapping passages of documents and benchmark items are TF-IDF vectors, with document
+frequencies from the whole corpus.  A randomised SVD of the items' passages and of those
+of a sample of documents gives a latent space of few dimensions, in which words that occur
+together lie close.  Every passage of every document is projected into it, and those whose
+cosine with an item's passage is high are candidates.  A candidate is a leak when document
 and item share a long common subsequence of words, and the item's last sentence (its
 answer) is among them.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +26,34 @@ from chargeline.llm.tables import column, packed, read, stored
 #: A passage has two strides of words; each stride begins a new passage.
 STRIDE = 24
 
-#: Share of an item's weight that a passage must reach in the latent space.
-LEAST_LIKENESS = 0.3
+#: Words are hashed to this many slots, and passages projected to this many dimensions.
+SLOTS = 1 << 14
+DIMENSIONS = 128
+
+#: About how many documents the latent space is learned from, besides the items, and into
+#: how many parts they are dealt.  All documents are searched.
+SAMPLE_DOCUMENTS = 2_000
+SAMPLE_PARTS = 8
+
+#: Products and projections of the randomised SVD, and slots whose sums travel together.
+SVD_ROUNDS = 3
+SLOTS_AT_ONCE = 1 << 10
+
+#: Least cosine between a passage and one of an item in the latent space.
+LEAST_LIKENESS = 0.55
 
 #: Share of an item's words, and of its answer's, in the common subsequence.
 LEAST_COMMON = 0.6
 LEAST_ANSWER = 0.5
 
-#: About how many passages of items are searched for in one pass over the corpus.
-PASSAGES_AT_ONCE = 512
+#: About how many passages of items are searched for in one pass over the corpus.  Their
+#: projections take 16 MB.
+PASSAGES_AT_ONCE = 1 << 15
 
-#: Strides whose word vectors are added up at once, so that the sums stay in the cache.
+#: Strides whose word vectors are added up at once, so that the sums stay in the cache,
+#: and cosines that are held at once.
 STRIDES_AT_ONCE = 256
+COSINES_AT_ONCE = 1 << 22
 
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 
@@ -50,11 +68,12 @@ def words_of(text: str) -> np.ndarray:
     return word_hashes(data, np.array([0, len(data)]), UNPUNCTUATED)[0]
 
 
-def places(vocabulary: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which words are in the vocabulary (indexes), and where."""
-    at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-    known = np.flatnonzero(vocabulary[at] == words)
-    return known, at[known]
+def slots_of(words: np.ndarray) -> np.ndarray:
+    return (words % np.uint64(SLOTS)).astype(np.int64)
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
 
 
 @dataclass
@@ -75,56 +94,81 @@ def items_of(rows: list) -> list[Item]:
     return items
 
 
-def word_weights(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """Inverse document frequencies of the vocabulary over all documents.  None is
-    zero: the words of an item that leaked into many documents are common for that reason."""
+def word_weights(documents: DataFrame) -> tuple[np.ndarray, int]:
+    """Inverse document frequencies of the words' slots over all documents, and the number
+    of documents.  None is zero: the words of an item that leaked into many documents are
+    common for that reason."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, total = np.zeros(len(vocabulary), np.int64), 0
+        counts, total = np.zeros(SLOTS, np.int64), 0
         for batch in batches:
             data, offsets = text_bytes(batch.column(0))
             total += len(batch)
             for a, b in blocks(offsets):
                 own = offsets[a:b + 1]
                 words, first = word_hashes(data[own[0]:own[-1]], own - own[0], UNPUNCTUATED)
-                known, at = places(vocabulary, words)
-                document = np.searchsorted(first, known, "right") - 1
-                counts += np.bincount(np.unique(document * len(vocabulary) + at) % len(vocabulary), minlength=len(vocabulary))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(vocabulary))), pa.array(np.append(total, counts))],
-                                         ["word", "documents"])
-
-    sums = (documents.select("text").mapInArrow(count, "word long, documents long").groupBy("word")
-            .agg(F.sum("documents").alias("documents")).toPandas().set_index("word")["documents"])
-    total, counts = int(sums.get(-1, 0)), sums.reindex(range(len(vocabulary)), fill_value=0).to_numpy()
-    return (np.log((total + 1) / (counts + 1)) + 0.1).astype(np.float32)
-
-
-def passages_of(item: Item) -> list[np.ndarray]:
-    """An item's words in passages of at most two strides."""
-    return [item.words[i:i + 2 * STRIDE] for i in range(0, max(1, len(item.words) - STRIDE), STRIDE)]
-
-
-def latent_basis(benchmark: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, rank: int) -> np.ndarray:
-    """An orthonormal basis (word, dimension) of the items' TF-IDF passages by randomised
-    SVD.  Each of two rounds multiplies the passage matrix and its transpose with the
-    current directions, in parts where the items are, and adds up the parts.  Passages
-    count alike whatever their words weigh, so that none of common words is lost."""
-    directions = np.linalg.qr(np.random.default_rng(7).normal(size=(len(vocabulary), rank)))[0]
-    for _ in range(2):
-        def multiply(batches: Iterator[pa.RecordBatch], directions=directions) -> Iterator[pa.RecordBatch]:
-            product = np.zeros_like(directions)
-            for batch in batches:
-                for text in batch.column(0).to_pylist():
-                    for words in passages_of(Item(0, words_of(text or ""), 0)):
-                        _, at = places(vocabulary, words)
-                        own = weights[at] / max(1e-6, np.linalg.norm(weights[at]))
-                        np.add.at(product, at, own[:, None] * (own @ directions[at]))
-            yield pa.RecordBatch.from_arrays([pa.array([product.tobytes()], pa.binary())], ["part"])
-
-        parts = benchmark.select("text").mapInArrow(multiply, "part binary").toLocalIterator()
-        product = sum(np.frombuffer(row["part"]).reshape(directions.shape) for row in parts)
+                document = np.repeat(np.arange(b - a), np.diff(first))
+                counts += np.bincount(np.unique(document * SLOTS + slots_of(words)) % SLOTS, minlength=SLOTS)
+        held = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(held, -1)), pa.array(np.append(counts[held], total))],
+                                         ["slot", "documents"])
+
+    sums = dict(map(tuple, documents.select("text").mapInArrow(count, "slot long, documents long").groupBy("slot")
+                    .agg(F.sum("documents")).collect()))
+    total = sums.pop(-1, 0)
+    counts = np.zeros(SLOTS)
+    counts[list(sums)] = list(sums.values())
+    return (np.log((total + 1) / (counts + 1)) + 0.1).astype(np.float32), total
+
+
+def passages_of(words: np.ndarray) -> list[np.ndarray]:
+    """Words in overlapping passages of at most two strides."""
+    return [words[i:i + 2 * STRIDE] for i in range(0, max(1, len(words) - STRIDE), STRIDE)]
+
+
+def learning_texts(documents: DataFrame, total: int, items: DataFrame) -> DataFrame:
+    """All items and a sample of different documents, drawn by a hash, each with its
+    ``weight``: items and documents count alike in total."""
+    share = F.lit(int(1_000_000 * min(1.0, SAMPLE_DOCUMENTS / max(1, total))))
+    drawn = documents.filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < share).dropDuplicates(["key"]).select("text")
+    texts = stored(items.select("text", F.lit(True).alias("item")).union(drawn.select("text", F.lit(False)))
+                   .filter("text is not null").repartition(SAMPLE_PARTS), "latent-sample")
+    counts = {r["item"]: r["count"] for r in texts.groupBy("item").count().collect()}
+    return texts.select("text", F.when(F.col("item"), 1 / counts.get(True, 1)).otherwise(1 / counts.get(False, 1)).alias("weight"))
+
+
+def latent_basis(texts: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """An orthonormal basis (slot, dimension) of the texts' TF-IDF passages by randomised
+    SVD.  Each round multiplies the passage matrix and its transpose with the current
+    directions, in parts where the texts are; the parts are added up on the executors.
+    Passages count alike whatever their words weigh, so that none of common words is lost."""
+    directions = np.linalg.qr(np.random.default_rng(7).normal(size=(SLOTS, DIMENSIONS)))[0].astype(np.float32)
+    kind = "begin long, part binary"
+
+    def multiply(batches: Iterator[pa.RecordBatch], directions: np.ndarray) -> Iterator[pa.RecordBatch]:
+        product = np.zeros_like(directions)
+        for batch in batches:
+            for text, weight in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                passages = passages_of(words_of(text))
+                for words in passages:
+                    at = slots_of(words)
+                    own = weights[at] / max(1e-6, np.linalg.norm(weights[at]))
+                    np.add.at(product, at, own[:, None] * (own @ directions[at]) * np.float32(weight / len(passages)))
+        begins = range(0, SLOTS, SLOTS_AT_ONCE)
+        yield pa.RecordBatch.from_arrays([pa.array(begins, pa.int64()), pa.array(
+            [product[i:i + SLOTS_AT_ONCE].tobytes() for i in begins], pa.binary())], ["begin", "part"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part, np.float32) for part in parts.column("part").to_pylist())
+        return pa.table({"begin": parts.column("begin")[:1], "part": pa.array([total.tobytes()], pa.binary())})
+
+    for _ in range(SVD_ROUNDS):
+        sums = texts.mapInArrow(partial(multiply, directions=directions), kind).groupBy("begin").applyInArrow(add, kind).collect()
+        product = np.zeros_like(directions)
+        for row in sums:
+            product[row["begin"]:row["begin"] + SLOTS_AT_ONCE] = np.frombuffer(row["part"], np.float32).reshape(-1, DIMENSIONS)
         left, values, _ = np.linalg.svd(product, full_matrices=False)
-        directions = left * (values > 1e-9 * max(values.max(), 1e-30))
-    return directions.astype(np.float32)
+        directions = left * (values > 1e-6 * max(values.max(), 1e-30))
+    return directions
 
 
 def common_subsequence(text: np.ndarray, item: np.ndarray) -> np.ndarray:
@@ -153,64 +197,73 @@ def common_subsequence(text: np.ndarray, item: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LatentIndex:
-    """Items and their passages in the latent space.  ``vectors`` has a row per word of
-    the vocabulary, and a last one of zeros for all other words."""
-    vocabulary: np.ndarray
+    """Items and their passages in the latent space.  ``vectors`` has a row per slot, and a
+    last one of zeros for places without a word."""
     vectors: np.ndarray
     items: list[Item]
     owners: np.ndarray
     passages: np.ndarray
-    norms: np.ndarray
 
-    def candidates(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """Text, first word, item and likeness for the passages of several texts that
-        resemble an item."""
-        strides = np.maximum(1, -(-np.diff(first) // STRIDE))
+    def project(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The passages of several texts in the latent space, and each text's first one."""
+        strides = -(-np.diff(first) // STRIDE)
         begins = np.concatenate([[0], np.cumsum(strides)])
-        known, at = places(self.vocabulary, words)
-        text = np.searchsorted(first, known, "right") - 1
-        stride = begins[text] + (known - first[text]) // STRIDE
-        held = np.full((begins[-1] + 1, STRIDE), len(self.vocabulary))
-        held[stride, (known - first[text]) % STRIDE] = at
+        text = np.repeat(np.arange(len(strides)), np.diff(first))
+        place = np.arange(len(words)) - first[text]
+        held = np.full((begins[-1], STRIDE), SLOTS)
+        held[begins[text] + place // STRIDE, place % STRIDE] = slots_of(words)
         sums = np.zeros((len(held), self.vectors.shape[1]), np.float32)
         for i in range(0, len(held), STRIDES_AT_ONCE):
             for own in held[i:i + STRIDES_AT_ONCE].T:
                 sums[i:i + STRIDES_AT_ONCE] += self.vectors[own]
-        ends = np.zeros(begins[-1] + 1, bool)
-        ends[begins[1:] - 1] = True
-        sums[:-1] += np.where(ends[:-1, None], 0, sums[1:])
-        strong = np.flatnonzero((sums ** 2).sum(1) >= (LEAST_LIKENESS ** 2) * self.norms.min())
-        likeness = sums[strong] @ self.passages.T / self.norms
-        for row, passage in zip(*np.nonzero(likeness >= LEAST_LIKENESS)):
-            text = int(np.searchsorted(begins, strong[row], "right")) - 1
-            yield (text, int(first[text] + (strong[row] - begins[text]) * STRIDE), int(self.owners[passage]),
-                   float(likeness[row, passage]))
+        followed = np.ones(len(held), bool)
+        followed[begins[1:][strides > 0] - 1] = False
+        following = np.flatnonzero(followed)
+        sums[following] += sums[following + 1]
+        return unit(sums), begins
+
+    def candidates(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Text, first word, items and likenesses for each passage of several texts that
+        resembles items."""
+        passages, begins = self.project(words, first)
+        step = max(1, COSINES_AT_ONCE // len(self.passages))
+        for i in range(0, len(passages), step):
+            likeness = passages[i:i + step] @ self.passages.T
+            rows, found = np.nonzero(likeness >= LEAST_LIKENESS)
+            edges = np.flatnonzero(np.diff(rows, prepend=-1, append=-1))
+            for a, b in zip(edges[:-1], edges[1:]):
+                row = i + int(rows[a])
+                text = int(np.searchsorted(begins, row, "right")) - 1
+                yield text, int(first[text] + (row - begins[text]) * STRIDE), self.owners[found[a:b]], likeness[rows[a], found[a:b]]
 
     def leaks(self, words: np.ndarray, first: np.ndarray) -> dict[tuple[int, int], tuple[float, float]]:
         """Leaked items by text and item, with likeness and the share of common words."""
         found: dict[tuple[int, int], tuple[float, float]] = {}
-        for text, start, index, likeness in self.candidates(words, first):
-            item = self.items[index]
-            reach = len(item.words)
-            region = words[max(first[text], start - reach):min(first[text + 1], start + 2 * STRIDE + reach)]
-            if np.isin(item.words, region).mean() < LEAST_COMMON:
-                continue
-            common = common_subsequence(region, item.words)
-            if (common.mean() >= LEAST_COMMON and common[-item.answer:].mean() >= LEAST_ANSWER
-                    and common.mean() > found.get((text, index), (0.0, 0.0))[1]):
-                found[text, index] = likeness, float(common.mean())
+        for text, start, owners, likenesses in self.candidates(words, first):
+            around = lambda reach: words[max(first[text], start - reach):min(first[text + 1], start + 2 * STRIDE + reach)]
+            near = set(around(max(len(self.items[index].words) for index in owners)).tolist())
+            for index, likeness in zip(owners.tolist(), likenesses.tolist()):
+                item = self.items[index]
+                if sum(map(near.__contains__, item.words.tolist())) < LEAST_COMMON * len(item.words):
+                    continue
+                common = common_subsequence(around(len(item.words)), item.words)
+                if (common.mean() >= LEAST_COMMON and common[-item.answer:].mean() >= LEAST_ANSWER
+                        and common.mean() > found.get((text, index), (0.0, 0.0))[1]):
+                    found[text, index] = likeness, float(common.mean())
         return found
 
 
-def index_of(documents: DataFrame, benchmark: DataFrame, items: list[Item]) -> LatentIndex:
-    vocabulary = np.unique(np.concatenate([item.words for item in items]))
-    weights = word_weights(documents, vocabulary)
-    parts = [(i, passage) for i, item in enumerate(items) for passage in passages_of(item)]
-    basis = latent_basis(benchmark, vocabulary, weights, min(len(vocabulary), len(parts)))
-    vectors = np.concatenate([weights[:, None] * basis, np.zeros((1, basis.shape[1]), np.float32)])
-    latent = np.stack([vectors[places(vocabulary, passage)[1]].sum(0) for _, passage in parts])
-    norms = np.maximum((latent ** 2).sum(1), 1e-6)
-    return LatentIndex(vocabulary, vectors, items, np.array([i for i, _ in parts]), latent, norms)
+def index_of(vectors: np.ndarray, items: list[Item]) -> LatentIndex:
+    parts = [(i, passage) for i, item in enumerate(items) for passage in passages_of(item.words)]
+    latent = unit(np.stack([vectors[slots_of(passage)].sum(0) for _, passage in parts]))
+    return LatentIndex(vectors, items, np.array([i for i, _ in parts]), latent)
+
+
+def latent_vectors(documents: DataFrame, items: DataFrame) -> np.ndarray:
+    """A weighted vector per slot, and one of zeros."""
+    weights, total = word_weights(documents)
+    basis = latent_basis(learning_texts(documents, total, items), weights)
+    return np.concatenate([weights[:, None] * basis, np.zeros((1, DIMENSIONS), np.float32)])
 
 
 def leaked_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
@@ -220,8 +273,9 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
 
     Case and punctuation do not count.  Documents without a leak, also null and empty ones,
     have no row; nor have items without words.  Repeated documents repeat their rows.
-    Without items the result is empty.  Items are searched for in blocks, one pass over
-    the documents for each, so that an index always fits into a task.
+    Without items, or without documents, the result is empty.  One pass over the documents
+    searches for up to ``PASSAGES_AT_ONCE`` passages of items, so that an index always fits
+    into a task; only a larger benchmark takes further passes.
     """
     rows = documents.select(column(id_column).alias("doc_id"), F.xxhash64(column(id_column), column(text_column)).alias("key"),
                             caseless(column(text_column)).alias("text"))
@@ -231,11 +285,12 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
     count = -(-passages // PASSAGES_AT_ONCE)
     kind = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, key long, item_id long, likeness double, common double"
     found = documents.sparkSession.createDataFrame([], kind)
+    vectors = latent_vectors(rows, items) if count else None
     for block in range(count):
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block)
         known = items_of(own.orderBy("item_id", "text").collect())
         if known:
-            found = found.unionByName(search(rows, index_of(rows, own, known), kind))
+            found = found.unionByName(search(rows, index_of(vectors, known), kind))
     return found
 
 

@@ -1,9 +1,11 @@
 """Language, toxicity, license, benchmark and page operators on made-up texts."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chargeline.llm.decontamination import clean_documents, common_subsequence, leaked_items, words_of
+from chargeline.llm.decontamination import (LEAST_LIKENESS, SLOTS, clean_documents, common_subsequence, leaked_items,
+                                            passages_of, slots_of, unit, word_weights, words_of)
 from chargeline.llm.language_id import dictionaries, document_languages, identify
 from chargeline.llm.license_scan import align, scan
 from chargeline.llm.page_blocks import page_blocks
@@ -87,6 +89,23 @@ def test_benchmark_items_are_found_in_many_documents(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, 3) for i in range(0, 150, 3)]
 
 
+def test_short_reworded_items_are_found_that_plain_word_vectors_miss(spark):
+    # A third of the words is replaced, evenly, so that text and answer keep their least share.
+    items = [(i, f"{prose(700 + i, 15)}. {prose(800 + i, 5)}.") for i in range(40)]
+    reworded = [" ".join(prose(10_000 + 50 * i + k, 1) if k % 3 == 1 else w for k, w in enumerate(text.split())) for i, text in items]
+    rows = [(i, f"{prose(i, 71)} {text} {prose(i + 300, 50)}") for i, text in enumerate(reworded)]
+    rows += [(i, prose(i, 150)) for i in range(1000, 1400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in leaked_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert len(found) >= 0.9 * len(items) and all(doc == item for doc, item in found)
+
+    weights, total = word_weights(docs)
+    assert total == len(rows)
+    vectors = lambda text: unit(np.stack([np.bincount(slots_of(p), minlength=SLOTS) * weights for p in passages_of(words_of(text))]))
+    plain = sum((vectors(rows[i][1]) @ vectors(text).T).max() >= LEAST_LIKENESS for i, text in items)
+    assert plain < 0.9 * len(found)
+
+
 def test_benchmark_items_are_found_in_capitals(spark):
     items = [(i, prose(700 + i, 46, "bé lö çà mi üß ñu") + ".") for i in range(5)]
     docs = [(i, f"{prose(i, 60)} {text.upper()} {prose(i + 300, 50)}") for i, text in items]
@@ -156,3 +175,15 @@ def test_pages_without_marks_are_learned_from_too():
     pages = [f"<body><div><a href=x>{prose(i, 2)}</a></div><div><h1>{prose(i, 4)}</h1><p>{prose(i + 1, 40)}.</p></div>" for i in range(60)]
     text = prose(900, 30)
     assert main_texts([f"<body><div><a href=x>Home</a></div><div><p>{text}</p><p>{text}</p></div>"], fit(pages)) == [f"{text}\n{text}"]
+
+
+def test_no_leaks_in_empty_or_repeated_documents(spark):
+    item = f"{prose(1, 30)}. {prose(2, 5)}."
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    kind = "doc_id long, text string, key string, item_id int, likeness string"
+    docs = spark.createDataFrame([(1, item, "k", 0, "l"), (1, item, "k", 0, "l"), (None, item, None, None, None), (2, None, "k", 0, "l"),
+                                  (3, "", "k", 0, "l"), (4, prose(3, 9000), "k", 0, "l")], kind)
+    assert sorted(str(r.doc_id) for r in leaked_items(docs, benchmark).collect()) == ["1", "1", "None"]
+    assert sorted(r.doc_id for r in clean_documents(docs, benchmark).collect()) == [2, 3, 4]
+    assert clean_documents(docs, benchmark).columns == docs.columns
+    assert leaked_items(docs.limit(0), benchmark).count() == 0
