@@ -17,7 +17,7 @@ from ..session import job_location, persisted
 from ..sources import inventory as inv
 from ..sources import sinks
 from ..sources import workbooks as wb
-from ..sources.tables import CONSOLE_REQUESTS, LANDING_FILES, read_commissioning, read_console_requests
+from ..sources.tables import CONSOLE_REQUESTS, LANDING_FILES, Landing, read_commissioning, read_console_requests
 from ..streaming import console as console_stream
 from ..streaming import ingest
 from . import stages, workbook_parts
@@ -579,9 +579,15 @@ def end_to_end_refresh(spark: SparkSession, root: str, store: str | None = None,
 # --- streams ----------------------------------------------------------------------------
 
 
+def _stream_locations(spark: SparkSession, name: str, landing: Landing, *others: DataFrame) -> ingest.StreamLocations:
+    """Output and checkpoint of a stream over this input: always the same, so that a stopped
+    stream goes on where it was."""
+    return ingest.StreamLocations(job_location(spark, name, stages.input_fingerprint(landing, *others), fresh=False))
+
+
 def _ingest(spark: SparkSession, root: str, kind: str, schema: str, columns) -> DataFrame:
     landing = Datasets(spark, root).landing
-    where = ingest.StreamLocations(job_location(spark, f"{kind}_stream"))
+    where = _stream_locations(spark, f"{kind}_stream", landing)
     query = ingest.start_ingest(spark, kind, root, landing.registration_rows, landing.charger_rows, where,
                                 file_glob=f"{LANDING_FILES}.parquet")
     ingest.run_to_completion(query)
@@ -603,8 +609,9 @@ def incremental_charger_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def console_request_stream(spark: SparkSession, root: str) -> DataFrame:
     """Console requests answered as they arrive, each exactly once."""
-    released = _release(spark, Datasets(spark, root))
-    where = ingest.StreamLocations(job_location(spark, "console_stream"))
+    d = Datasets(spark, root)
+    released = _release(spark, d)
+    where = _stream_locations(spark, "console_stream", d.landing, read_console_requests(spark, root))
     query = console_stream.start_answering(spark, root, released.read(stages.RELEASE, "scorecard"),
                                     released.read(stages.RELEASE, "districts"), where,
                                     file_glob=f"{CONSOLE_REQUESTS}.parquet")

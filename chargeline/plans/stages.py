@@ -38,10 +38,11 @@ def _digest(rows: DataFrame) -> str:
     return f"{int(row[0]):x}-{(int(row[1] or 0)) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
-def input_fingerprint(landing: Landing) -> str:
-    """Digest of what the landing tables are: path, size and modification time of their
-    files, without reading them.  Tables that do not come from files count by their rows."""
-    tables = (landing.files, landing.registration_rows, landing.charger_rows)
+def input_fingerprint(landing: Landing, *others: DataFrame) -> str:
+    """Digest of what the landing tables (and ``others``) are: path, size and modification
+    time of their files, without reading them.  Tables that do not come from files count by
+    their rows."""
+    tables = (landing.files, landing.registration_rows, landing.charger_rows, *others)
     files = [df.inputFiles() for df in tables]
     if not all(files):
         return "_".join(_digest(df) for df in tables)

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from chargeline.operators import serving
+from chargeline.plans import jobs
 from chargeline.plans.datasets import Datasets
 from chargeline.sources import inventory as inv
 from chargeline.streaming import console, ingest
@@ -97,3 +98,23 @@ def test_console_answers_exactly_once(spark, small_root, scratch):
     expected = serving.answer_requests(requests, card, serving.district_counts(districts))
     assert got.count() == requests.count()
     assert got.exceptAll(expected.select(got.columns)).count() == 0
+
+
+def test_rows_are_appended_in_the_order_of_their_workbooks(spark, small_root, scratch):
+    landing = Datasets(spark, small_root).landing
+    arrivals = os.path.join(scratch, "arrivals")
+    split_arrivals(os.path.join(small_root, "landing_files.parquet"), arrivals, "path", 1)
+    where = ingest.StreamLocations(os.path.join(scratch, "out"))
+    ingest.run_to_completion(ingest.start_ingest(
+        spark, inv.REGISTRATIONS, arrivals, landing.registration_rows, landing.charger_rows, where))
+    modified = {r.file_id: r.modified_at for r in landing.files.collect()}
+    times = [modified[i] for path in sorted(glob.glob(f"{where.output}/*/*/part-*.parquet"))
+             for i in pq.ParquetFile(path).read(["file_id"]).column(0).to_pylist()]
+    assert times and times == sorted(times)
+
+
+def test_ingest_job_goes_on_from_its_checkpoint(spark, small_root):
+    first = jobs.incremental_charger_ingest(spark, small_root)
+    again = jobs.incremental_charger_ingest(spark, small_root)
+    assert sorted(first.inputFiles()) == sorted(again.inputFiles())
+    assert again.count() == Datasets(spark, small_root).chargers.count()
