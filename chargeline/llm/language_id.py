@@ -12,27 +12,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from chargeline.llm.tables import column, packed, read
 
 UNKNOWN = "und"
 
-#: The sample behind one language's dictionary: documents, and characters of each.
-SAMPLE_DOCUMENTS = 80
-SAMPLE_CHARACTERS = 1_500
+#: Documents behind one language's dictionary, each whole.
+SAMPLE_DOCUMENTS = 40
 
 #: Texts are compressed in blocks of this many bytes, so that the dictionary, not
 #: the text's own repetitions, decides the size of long texts.
 BLOCK_BYTES = 4_096
 
-#: Greedy matching over a window that spans dictionary and block.
-COMPRESSION = dict(window_log=18, hash_log=16, chain_log=16, search_log=2, min_match=4, target_length=8,
-                   strategy=zstandard.STRATEGY_GREEDY, write_content_size=False)
-
-#: Texts below this size are compressed more thoroughly, with matches of three bytes.
-SHORT_BYTES = 400
-THOROUGH = COMPRESSION | dict(search_log=6, min_match=3, target_length=64, strategy=zstandard.STRATEGY_BTULTRA)
+#: Lazy matching over a window that spans dictionary and block.
+COMPRESSION = dict(window_log=20, hash_log=16, chain_log=16, search_log=4, min_match=4, target_length=32,
+                   strategy=zstandard.STRATEGY_LAZY, write_content_size=False)
 
 #: Only letters and white space tell languages apart.
 OTHER_ASCII = bytes(i for i in range(128) if not chr(i).isalpha() and not chr(i).isspace())
@@ -49,22 +44,23 @@ def dictionaries(labelled: DataFrame, id_column: str = "doc_id", text_column: st
                  lang_column: str = "lang") -> dict[str, bytes]:
     """Sample text per language from labelled documents.  The sample is drawn by a hash
     of the id and holds about ``SAMPLE_DOCUMENTS`` documents of a language, and never
-    more than twice as many.  Rows without a language or a letter teach nothing."""
+    more than twice as many.  Rows without a language or a letter teach nothing; of
+    equal draws the smaller text comes first."""
     rows = labelled.select(column(lang_column).alias("lang"), column(text_column).alias("text"),
                            F.xxhash64(column(id_column)).alias("draw")).filter("lang is not null and text rlike '\\\\p{L}'")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    texts: dict[str, bytes] = {}
-    for lang, count in sorted(counts.items()):
-        share = min(1.0, 1.5 * SAMPLE_DOCUMENTS / count)
-        drawn = (rows.filter((F.col("lang") == lang) & (F.pmod("draw", F.lit(1_000_000)) < F.lit(share * 1_000_000)))
-                 .select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"), "draw")
-                 .orderBy("draw", "text").limit(2 * SAMPLE_DOCUMENTS).collect())
-        texts[lang] = b"\n".join(letters(r["text"]) for r in drawn)
-    return texts
-
-
-def compressors(texts: dict[str, bytes], settings: dict) -> dict[str, zstandard.ZstdCompressor]:
-    made, parameters = {}, zstandard.ZstdCompressionParameters(**settings)
+    shares = rows.groupBy("lang").agg((1.5 * SAMPLE_DOCUMENTS / F.count(F.lit(1))).alias("share"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+    drawn = (rows.join(shares, "lang").filter(F.pmod("draw", F.lit(1_000_000)) < F.col("share") * 1_000_000)
+             .withColumn("place", place).filter(F.col("place") <= 2 * SAMPLE_DOCUMENTS)
+             .orderBy("lang", "place").select("lang", "text"))
+    texts: dict[str, list[bytes]] = {}
+    for row in drawn.collect():
+        texts.setdefault(row["lang"], []).append(letters(row["text"]))
+    return {lang: b"\n".join(own) for lang, own in texts.items()}
+
+
+def compressors(texts: dict[str, bytes]) -> dict[str, zstandard.ZstdCompressor]:
+    made, parameters = {}, zstandard.ZstdCompressionParameters(**COMPRESSION)
     for lang, text in texts.items():
         sample = zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         sample.precompute_compress(compression_params=parameters)
@@ -89,12 +85,12 @@ def identify(documents: DataFrame, texts: dict[str, bytes], text_column: str = "
     Without any sample text every row gets that result.  An empty table stays empty.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        quick, thorough = compressors(texts, COMPRESSION), compressors(texts, THOROUGH)
+        by_language = compressors(texts)
         for batch in batches:
             found = []
             for text in batch.column("text").to_pylist():
                 data = letters(text) if text else b""
-                found.append(classify(data, thorough if len(data) < SHORT_BYTES else quick) if data and texts else (UNKNOWN, 0.0))
+                found.append(classify(data, by_language) if data and texts else (UNKNOWN, 0.0))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64())], ["row", "lang_pred", "score"])

@@ -12,8 +12,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType
 
 from chargeline.llm.tables import column, read
 
@@ -22,9 +24,8 @@ WORDS = re.compile(r"\w+")
 #: Letters of a word's beginning.
 STEM = 5
 
-#: Graded documents that the model is fitted on, and characters read of each.
+#: Graded documents that the model is fitted on, each whole.
 SAMPLE_DOCUMENTS = 8_000
-SAMPLE_CHARACTERS = 10_000
 
 #: A word gets a weight when at least this many sample documents hold it, and they
 #: reach some grade more or less often than average by this many standard errors.
@@ -42,6 +43,12 @@ def features(text: str) -> set[str]:
     return words | {word[:STEM] + "-" for word in words if len(word) > STEM}
 
 
+@F.pandas_udf(StringType())
+def distinct_words(texts: pd.Series) -> pd.Series:
+    """Every word of a text once: all that a model learns from, in less space."""
+    return texts.map(lambda text: " ".join(sorted(set(WORDS.findall(text.lower())))))
+
+
 @dataclass
 class SeverityModel:
     weights: dict[str, float]
@@ -122,7 +129,7 @@ def fit_on_sample(graded: DataFrame, id_column: str = "doc_id", text_column: str
                          F.xxhash64(column(id_column)).alias("draw")).filter("text is not null and grade >= 0")
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, rows.count()))
     drawn = (rows.filter(F.pmod("draw", F.lit(1_000_000)) < F.lit(share * 1_000_000))
-             .select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"), "grade", "draw")
+             .select(distinct_words("text").alias("text"), "grade", "draw")
              .orderBy("draw", "text", "grade").limit(2 * SAMPLE_DOCUMENTS).drop("draw").toPandas())
     return fit(drawn["text"].tolist(), drawn["grade"].tolist())
 
