@@ -34,10 +34,7 @@ def top_k_per_group(df: DataFrame, group_cols, order: list[Column], k: int, salt
 
 
 def _bucket_of(value: Column, bounds: list[float]) -> Column:
-    if not bounds:
-        return F.lit(0)
-    edges = F.array(*[F.lit(float(b)) for b in bounds])
-    return F.size(F.filter(edges, lambda edge: edge < value))
+    return sum(((value > float(b)).cast("int") for b in bounds), F.lit(0))
 
 
 def bucketed_running_sums(df: DataFrame, group_cols, value_col: str, weight_cols, descending: bool = True,

@@ -7,16 +7,23 @@ poles, across the 180th meridian and everywhere else.
 
 from __future__ import annotations
 
+import math
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import job_location
 from ..sources import sinks
+from .rollups import STATION_COLUMNS
 
 EARTH_RADIUS_KM = 6371.0088
 #: Search radius of the first pass in km, and its growth from pass to pass.
 FIRST_RADIUS_KM, GROWTH = 0.01, 4.0
 
+#: How far people walk from one charging location to the next.
+WALKING_KM = 0.5
+
 AXES = ("x", "y", "z")
 
 
@@ -90,3 +97,69 @@ def nearest_locations(places: DataFrame) -> DataFrame:
     return sinks.union_by_name(results).select(
         "lat", "long", "station_rows", ground_km(F.col("nearest.chord")).alias("nearest_km"),
         F.col("nearest.other_lat").alias("nearest_lat"), F.col("nearest.other_long").alias("nearest_long"))
+
+
+CELL = tuple(f"cell_{a}" for a in AXES)
+#: Steps to half of the cells that may hold a place within reach; the others look back.
+CELL_STEPS = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
+
+
+def joined_hubs(links: DataFrame, nodes: DataFrame, base: str) -> DataFrame:
+    """Every ``node`` with its ``hub``: the smallest node it reaches over links (``a``, ``b``).
+
+    In each pass both a node and the hub it has so far take over the smaller hub of a linked
+    node, then nodes move on to their hub's hub, so long chains take few passes."""
+    spark = nodes.sparkSession
+    hubs, step = nodes.select("node", F.col("node").alias("hub")), 0
+    while True:
+        of = lambda end: hubs.select(F.col("node").alias(end), F.col("hub").alias(f"hub_{end}"))
+        smaller = (links.join(of("a"), "a").join(of("b"), "b")
+                   .select("a", "b", F.least("hub_a", "hub_b").alias("offer"), F.greatest("hub_a", "hub_b").alias("old"))
+                   .filter("offer <> old"))
+        if smaller.isEmpty():
+            return hubs
+        offers = (smaller.select(F.explode(F.array("a", "b", "old")).alias("node"), "offer")
+                  .groupBy("node").agg(F.min("offer").alias("offer")))
+        lowered = hubs.join(offers, "node", "left").select("node", F.least("hub", "offer").alias("hub"))
+        sinks.write_snapshot(lowered, f"{base}/lowered_{step}")
+        lowered = sinks.read_dataset(spark, f"{base}/lowered_{step}")
+        onward = lowered.select(F.col("node").alias("hub"), F.col("hub").alias("next"))
+        sinks.write_snapshot(lowered.join(onward, "hub").select("node", F.col("next").alias("hub")), f"{base}/hubs_{step}")
+        hubs, step = sinks.read_dataset(spark, f"{base}/hubs_{step}"), step + 1
+
+
+def charging_hubs(stations: DataFrame, reach_km: float = WALKING_KM) -> DataFrame:
+    """Locations at most ``reach_km`` apart, directly or through others, joined into hubs.
+
+    A hub is named by its southernmost, then westernmost location.  Places in one cell are
+    always within reach of each other, so the graph has a node per cell and not per place,
+    and two cells are linked when any of their places are near enough.  A station repeated
+    across exports counts once."""
+    spark = stations.sparkSession
+    base = job_location(spark, "charging_hubs")
+    reach = 2 * math.sin(min(reach_km / EARTH_RADIUS_KM, math.pi) / 2)
+    width = max(reach / math.sqrt(3), 1e-12)
+
+    def kept(frame: DataFrame, name: str) -> DataFrame:
+        sinks.write_snapshot(frame, f"{base}/{name}")
+        return sinks.read_dataset(spark, f"{base}/{name}")
+
+    points = kept(with_unit_vector(locations(stations)).withColumns({c: F.floor(F.col(a) / width) for c, a in zip(CELL, AXES)}), "points")
+    nodes = kept(points.groupBy(*CELL).agg(F.min(F.struct("lat", "long")).alias("node")), "nodes")
+    steps = F.array(*[F.struct(*[F.lit(s).alias(f"step_{a}") for s, a in zip(step, AXES)]) for step in CELL_STEPS])
+    there = nodes.select(F.col("node").alias("b"), *[F.col(c).alias(f"other_{c}") for c in CELL])
+    near = (nodes.select(F.col("node").alias("a"), *CELL, F.inline(steps))
+            .withColumns({f"other_{c}": F.col(c) + F.col(f"step_{a}") for c, a in zip(CELL, AXES)})
+            .join(there, [f"other_{c}" for c in CELL]))
+    others = points.select(*[F.col(c).alias(f"other_{c}") for c in (*CELL, *AXES)])
+    square = sum((F.pow(F.col(a) - F.col(f"other_{a}"), F.lit(2.0)) for a in AXES), F.lit(0.0))
+    links = kept(near.join(points, list(CELL)).join(others, [f"other_{c}" for c in CELL])
+                 .filter(square <= reach * reach).select("a", "b").distinct(), "links")
+    hubs = joined_hubs(links, nodes, base)
+    places = (points.join(nodes, list(CELL)).join(hubs, "node").select("lat", "long", "hub"))
+    distinct = stations.select(*[(F.col(c) + F.lit(0.0)).alias(c) if c in ("lat", "long") else F.col(c) for c in STATION_COLUMNS]).distinct()
+    return (distinct.join(places, ["lat", "long"]).groupBy("hub")
+            .agg(F.countDistinct("lat", "long").alias("locations"), F.count(F.lit(1)).alias("stations"),
+                 F.sum("total_connector").cast("bigint").alias("connectors"), F.countDistinct("operators").alias("operators"))
+            .select(F.col("hub.lat").alias("hub_lat"), F.col("hub.long").alias("hub_long"),
+                    "locations", "stations", "connectors", "operators"))

@@ -12,7 +12,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import analytics, cleaning, features, matching, model, planning, quality, rollups, serving, spatial
+from ..operators import (analytics, cleaning, features, forecasts, matching, model, planning, quality, rollups, serving,
+                         spatial, suggestions)
 from ..session import job_location, persisted
 from ..sources import inventory as inv
 from ..sources import sinks
@@ -22,7 +23,7 @@ from ..streaming import console as console_stream
 from ..streaming import ingest
 from . import stages, workbook_parts
 from .datasets import Datasets, inference_table as _inference_columns
-from .registration_store import RegistrationStore
+from .registration_store import RegistrationStore, withdrawn_figures
 
 REGISTRATIONS_SCHEMA = ("file_id bigint, sheet_row int, serial string, district string, "
                         "fuel_counts map<string,bigint>, total_sales bigint, state string, "
@@ -163,6 +164,12 @@ def station_isolation(spark: SparkSession, root: str) -> DataFrame:
     return spatial.nearest_locations(spatial.locations(cleaning.located_stations(Datasets(spark, root).charger_body)))
 
 
+def charging_hubs(spark: SparkSession, root: str, reach_km: float = spatial.WALKING_KM) -> DataFrame:
+    """Charging locations within walking distance joined into hubs, with their connectors
+    and choice of operators."""
+    return spatial.charging_hubs(cleaning.located_stations(Datasets(spark, root).charger_body), reach_km)
+
+
 # --- matching -----------------------------------------------------------------
 
 def charger_district_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -341,6 +348,18 @@ def latest_workbook_registrations(spark: SparkSession, root: str, store: str | N
     return stored.table().select(*quality.REGISTRATION_COLUMNS, "modified_at")
 
 
+def workbook_withdrawal(spark: SparkSession, root: str, path_part: str = "_revised") -> DataFrame:
+    """Take workbooks whose path contains ``path_part`` out of the stored registrations and
+    show what stands in place of each figure they supplied."""
+    d = Datasets(spark, root)
+    stored = RegistrationStore(spark, job_location(spark, "withdrawals"))
+    rows = quality.delivered_rows(d.registrations, d.registration_files)
+    stored.deliver(rows, "all workbooks")
+    before = stored.table()
+    stored.withdraw(path_part, rows, f"without {path_part}")
+    return withdrawn_figures(before, stored.table(), path_part)
+
+
 def registration_upsert_log(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """What each month of workbook deliveries inserted, changed and confirmed in the stored
     registrations.  Months delivered before are not delivered again, so a stopped run goes on
@@ -448,6 +467,20 @@ def prediction_run(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_dataset(spark, path)
 
 
+def forecast_ranges(spark: SparkSession, root: str, coverage: float = forecasts.COVERAGE) -> DataFrame:
+    """Anchor-year forecasts with ranges learned from last year's errors."""
+    d = Datasets(spark, root)
+    with persisted(d.ev_panel):
+        return forecasts.forecast_ranges(d.features, d.features_for, coverage, d.anchor_year)
+
+
+def share_model_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Every combination of features compared on years the model has not seen."""
+    d = Datasets(spark, root)
+    with persisted(d.ev_panel):
+        return forecasts.share_model_selection(d.features_for, spark)
+
+
 # --- serving --------------------------------------------------------------------------
 
 def _release(spark: SparkSession, d: Datasets, name: str = "all") -> stages.StageStore:
@@ -549,6 +582,13 @@ def console_lookup(spark: SparkSession, root: str) -> DataFrame:
     return serving.console_lookup(read_console_requests(spark, root), _released(spark, root, "scorecard"))
 
 
+def lookup_suggestions(spark: SparkSession, root: str, max_edits: int = suggestions.MAX_EDITS) -> DataFrame:
+    """For every district looked up in vain, the listed one that was most likely meant."""
+    released = _release(spark, Datasets(spark, root))
+    return suggestions.lookup_suggestions(read_console_requests(spark, root), released.read(stages.RELEASE, "scorecard"),
+                                          released.read(stages.RELEASE, "districts"), max_edits)
+
+
 # --- stages ---------------------------------------------------------------------------
 
 def _store(spark: SparkSession, d: Datasets, base: str | None) -> stages.StageStore:

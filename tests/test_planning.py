@@ -10,6 +10,7 @@ import pytest
 from chargeline.operators import planning, quality, spatial
 from chargeline.plans import jobs, workbook_parts
 from chargeline.plans.datasets import Datasets
+from chargeline.plans.registration_store import RegistrationStore, withdrawn_figures
 from chargeline.sources import sinks
 from tests.landing import FUELS, file_record, make_landing, registration_header, registration_row, registration_sheet
 
@@ -135,3 +136,59 @@ def test_isolation_of_all_stations(spark, small_root):
         assert r.nearest_km == pytest.approx(min(distance_km((r.lat, r.long), p) for p in places if p != (r.lat, r.long)), abs=1e-6)
     bad = jobs.charger_coordinate_quarantine(spark, small_root).count()
     assert sum(r.station_rows for r in rows) == jobs.clean_chargers(spark, small_root).count() - bad
+
+
+def hubs_by_hand(places, reach):
+    left, hubs = set(places), {}
+    while left:
+        first = min(left)
+        hub, new = {first}, {first}
+        while new:
+            new = {p for p in left - hub if any(distance_km(p, q) <= reach for q in new)}
+            hub |= new
+        left -= hub
+        hubs[first] = len(hub)
+    return hubs
+
+
+@pytest.mark.parametrize("reach", [0.3, 0.5, 40.0, 30_000.0])
+def test_hubs_equal_brute_force(spark, reach):
+    chain = [(12.0 + i * 0.004, 77.0 + (i * 7 % 5) * 0.0001) for i in range(40)]
+    places = chain + [(10.0, 179.9999), (10.0, -179.9999), (0.0, 5.0), (12.3, 77.0), (12.3001, 77.0001), (90.0, 0.0), (89.9999, 120.0)]
+    station = lambda i, place, operator: (1, i, operator, None, "s", "d", None, 1, "c", *place, "t", 1, 1, 2)
+    rows = [station(i, p, "o") for i, p in enumerate(places)]
+    rows += [station(900, places[0], "o"), station(901, places[0], None), station(902, (-0.0, 5.0), "o"), station(903, (0.0, 5.0), "other")]
+    got = spatial.charging_hubs(spark.createDataFrame(rows, STATION), reach).collect()
+    assert {(r.hub_lat, r.hub_long): r.locations for r in got} == hubs_by_hand(places, reach)
+    assert sum(r.stations for r in got) == len(places) + 2 and sum(r.connectors for r in got) == 2 * (len(places) + 2)
+    assert max(r.operators for r in got) == 2
+
+
+def test_hubs_without_stations(spark):
+    assert spatial.charging_hubs(spark.createDataFrame([], STATION)).collect() == []
+
+
+def test_withdrawn_workbooks_make_room_for_the_next_newest(spark, scratch):
+    def row(file_id, office, year, total, path):
+        return (file_id, 5, "1", office, {"PURE EV": 1}, total, "s", year, path, path, dt.datetime(2026, 1, file_id))
+    kind = ("file_id long, sheet_row int, serial string, district string, fuel_counts map<string,bigint>, total_sales long, state string, "
+            "data_year int, source_file string, path string, modified_at timestamp")
+    rows = spark.createDataFrame([
+        row(1, "changed", 2024, 10, "old"), row(2, "changed", 2024, 20, "middle"), row(3, "changed", 2024, 30, "x_bad"),
+        row(1, "same", 2024, 10, "old"), row(3, "same", 2024, 10, "x_bad"), row(3, "gone", 2023, 5, "x_bad"),
+        row(4, "newer", 2024, 7, "new"), row(3, "newer", 2024, 6, "x_bad")], kind)
+    store = RegistrationStore(spark, scratch)
+    store.deliver(rows, "first")
+    before = store.table()
+    store.withdraw("_bad", rows, "without bad")
+    found = {r.district: tuple(r)[3:] for r in withdrawn_figures(before, store.table(), "_bad").collect()}
+    assert found == {"changed": (3, 30, 2, 20, "other figures"), "same": (3, 10, 1, 10, "same figures"), "gone": (3, 5, None, None, "gone")}
+    figures = lambda: {(r.district, r.file_id) for r in store.table().collect()}
+    assert figures() == {("changed", 2), ("same", 1), ("newer", 4)}
+    sequence = store.sequence
+    store.withdraw("_bad", rows, "again")
+    store.withdraw("_BAD", rows, "other case")
+    assert store.sequence == sequence
+    store = RegistrationStore(spark, scratch)
+    store.deliver(rows, "bad ones are back")
+    assert figures() == {("changed", 3), ("same", 3), ("gone", 3), ("newer", 4)}
