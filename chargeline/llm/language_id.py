@@ -50,7 +50,8 @@ def dictionaries(labelled: DataFrame, id_column: str = "doc_id", text_column: st
                            F.xxhash64(column(id_column)).alias("draw")).filter("lang is not null and text rlike '\\\\p{L}'")
     shares = rows.groupBy("lang").agg((1.5 * SAMPLE_DOCUMENTS / F.count(F.lit(1))).alias("share"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
-    drawn = (rows.join(shares, "lang").filter(F.pmod("draw", F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    # One row per language is broadcast, so that only the sample is shuffled.
+    drawn = (rows.join(F.broadcast(shares), "lang").filter(F.pmod("draw", F.lit(1_000_000)) < F.col("share") * 1_000_000)
              .withColumn("place", place).filter(F.col("place") <= 2 * SAMPLE_DOCUMENTS)
              .orderBy("lang", "place").select("lang", "text"))
     texts: dict[str, list[bytes]] = {}
