@@ -25,6 +25,9 @@ LEAST_COVERAGE = 0.8
 #: A notice may be spread over this many times its own words.
 STRETCH = 1.5
 
+#: Notices of up to this many words must stand whole and without other words between.
+SHORT_WORDS = 3
+
 #: Words that add a condition or name a relative of a license.  One that stands in a
 #: passage but not in the template makes it another license.
 QUALIFIERS = frozenset("lesser library affero nc nd sa noncommercial sharealike noderivatives noderivs".split())
@@ -56,14 +59,31 @@ def gnu_notices() -> dict[str, list[str]]:
         work = f"This work is licensed under the GNU {kind}General Public License"
         program = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                    f"{kind}General Public License as published by the Free Software Foundation")
-        notices.setdefault(name, []).extend([work, program])
+        title = f"GNU {kind}General Public License"
+        notices.setdefault(name, []).extend([work, program, title])
         for version in versions.split():
             long = version if "." in version else version + ".0"
             notices[f"{name}-{long}"] = [f"{work}{mark}{v}" for v in sorted({version, long}) for mark in (", version ", " v")]
             notices[f"{name}-{long}"].append(f"{program}, either version {version} of the License")
+            notices[f"{name}-{long}"] += [f"{start}{mark}{v}" for start in (title, f"GNU {name.upper()}")
+                                          for v in sorted({version, long}) for mark in (" version ", " v")]
     return notices
 
 
+#: Identifiers that authors put in place of a notice.
+IDENTIFIERS = {"0bsd": ["0BSD"], "apache-1.1": ["Apache-1.1"], "apache-2.0": ["Apache-2.0"], "bsd": ["BSD-2-Clause", "BSD-3-Clause"],
+               "bsl-1.0": ["BSL-1.0"], "cc0-1.0": ["CC0-1.0"], "epl-2.0": ["EPL-2.0"], "isc": ["ISC"], "mit": ["MIT"],
+               "mpl-1.1": ["MPL-1.1"], "mpl-2.0": ["MPL-2.0"], "unlicense": ["Unlicense"], "cc-by": ["CC-BY-3.0", "CC-BY-4.0"]}
+IDENTIFIERS |= {f"cc-by-{short}": [f"CC-BY-{short.upper()}-{version}" for version in ("3.0", "4.0")] for short in CONDITIONS}
+IDENTIFIERS |= {name: [name.upper() + choice for choice in ("", "-only", "-or-later")]
+                for name in ("gpl-2.0", "gpl-3.0", "lgpl-2.0", "lgpl-2.1", "lgpl-3.0", "agpl-3.0")}
+
+#: Names that head a license text or stand alone in a readme.
+TITLES = {"apache-2.0": ["Apache License 2.0", "Apache License Version 2.0"], "bsd": ["BSD 2-Clause License", "BSD 3-Clause License"],
+          "bsl-1.0": ["Boost Software License 1.0", "Boost Software License Version 1.0"], "epl-2.0": ["Eclipse Public License 2.0"],
+          "isc": ["ISC License"], "mit": ["MIT License"], "mpl-2.0": ["Mozilla Public License 2.0", "Mozilla Public License Version 2.0"]}
+
+
 #: Notices by license: opening sentences that the licenses themselves give for marking
 #: files, and the short forms that authors write.
 NOTICES = {
@@ -90,6 +110,9 @@ NOTICES = {
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "unlicense": ["This is free and unencumbered software released into the public domain"],
 } | commons_notices() | gnu_notices()
+NOTICES = {name: forms + TITLES.get(name, []) + [f"{start} {known}" for known in IDENTIFIERS.get(name, [])
+                                                 for start in ("SPDX-License-Identifier:", "Licensed under")]
+           for name, forms in NOTICES.items()}
 
 
 def increasing(values: list[int]) -> list[int]:
@@ -139,7 +162,8 @@ def notices_in(words: list[str], template: list[str], least: float) -> Iterator[
     Only stretches that hold enough of the template's words are aligned.  A passage
     ends at its last matched word, and the search goes on from there.  Words that tell
     licenses apart must agree."""
-    needed, reach = max(1, int(np.ceil(least * len(template)))), int(STRETCH * len(template)) + 1
+    short = len(template) <= SHORT_WORDS
+    needed, reach = len(template) if short else max(1, int(np.ceil(least * len(template)))), int(STRETCH * len(template)) + 1
     known = set(template)
     named = {j for j, word in enumerate(template) if word in NAMING}
     hits = np.array([i for i, word in enumerate(words) if word in known], np.int64)
@@ -153,6 +177,8 @@ def notices_in(words: list[str], template: list[str], least: float) -> Iterator[
         matched = align(words[start:start + reach], template)
         if len(matched) < needed or matched[0][0] or not named <= {j for _, j in matched}:
             continue
+        if short and matched[-1][0] >= len(template):
+            continue
         between = set(range(matched[-1][0])) - {i for i, _ in matched}
         if QUALIFIERS.isdisjoint(words[start + i] for i in between):
             done = start + matched[-1][0] + 1

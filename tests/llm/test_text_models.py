@@ -67,6 +67,17 @@ def test_licenses_that_differ_in_a_word(spark):
     assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts.values()))
 
 
+def test_license_titles_and_identifiers(spark):
+    texts = {"MIT License": "mit", "SPDX-License-Identifier: MIT": "mit", "Licensed under Apache-2.0": "apache-2.0",
+             "GNU General Public License v3.0": "gpl-3.0", "Distributed under the terms of the GNU GPL version 2 or later": "gpl-2.0",
+             "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2.0", "GNU Lesser General Public License v2.1": "lgpl-2.1",
+             "GNU Affero General Public License version 3": "agpl-3.0", "SPDX-License-Identifier: CC-BY-NC-4.0": "cc-by-nc",
+             "Apache License\nVersion 2.0, January 2004": "apache-2.0", "BSD 3-Clause License": "bsd", "Mozilla Public License Version 2.0": "mpl-2.0"}
+    clean = ["MIT gave a license", "a license from MIT", "licensed under contract", "general public and license"]
+    found = scan(spark.createDataFrame(list(enumerate([*texts, *clean])), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts.values()))
+
+
 def test_benchmark_items_are_found_when_reworded(spark):
     items = [(i, prose(700 + i, 40) + ". " + prose(800 + i, 6) + ".") for i in range(5)] + [(9, None), (10, "")]
     words = items[2][1].split()
