@@ -33,9 +33,13 @@ def locations(stations: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("station_rows")))
 
 
+def unit_vector(lat: str, long: str) -> tuple[Column, Column, Column]:
+    lat, lng = F.radians(lat), F.radians(long)
+    return F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat)
+
+
 def with_unit_vector(places: DataFrame) -> DataFrame:
-    lat, lng = F.radians("lat"), F.radians("long")
-    return places.withColumns({"x": F.cos(lat) * F.cos(lng), "y": F.cos(lat) * F.sin(lng), "z": F.sin(lat)})
+    return places.withColumns(dict(zip(AXES, unit_vector("lat", "long"))))
 
 
 def chord(km: float) -> float:
@@ -54,14 +58,18 @@ def pairs_within(seekers: DataFrame, places: DataFrame, radius: float) -> DataFr
     Returns the columns lat, long, other_lat, other_long and chord."""
     width = 2 * radius
     cell = lambda value: F.floor(value / width)
-    there = places.select(*[cell(F.col(a)).alias(f"cell_{a}") for a in AXES],
-                          *[F.col(c).alias(f"other_{c}") for c in ("lat", "long", *AXES)])
+    named = lambda c: F.xxhash64(*[F.col(f"cell_{a}") for a in AXES]).alias(c)
+    there = (places.select("lat", "long", *[cell(F.col(a)).alias(f"cell_{a}") for a in AXES])
+             .select(F.col("lat").alias("other_lat"), F.col("long").alias("other_long"), named("cell")))
     here = seekers.select("lat", "long", *AXES)
     for a in AXES:
         here = here.withColumn(f"cell_{a}", F.explode(F.sequence(cell(F.col(a) - radius), cell(F.col(a) + radius))))
-    square = sum((F.pow(F.col(a) - F.col(f"other_{a}"), F.lit(2.0)) for a in AXES), F.lit(0.0))
+    # Only positions and a hash of the cell travel.  Cells that share a hash add pairs that are too far apart.
+    # Spark does not count the copies, so it is kept from broadcasting them.
+    here = here.select("lat", "long", named("cell")).hint("merge")
+    square = sum((F.pow(p - q, F.lit(2.0)) for p, q in zip(unit_vector("lat", "long"), unit_vector("other_lat", "other_long"))), F.lit(0.0))
     other = (F.col("lat") != F.col("other_lat")) | (F.col("long") != F.col("other_long"))
-    return (here.join(there, [f"cell_{a}" for a in AXES]).filter(other)
+    return (here.join(there, "cell").filter(other)
             .select("lat", "long", "other_lat", "other_long", F.sqrt(square).alias("chord"))
             .filter(F.col("chord") <= radius))
 

@@ -84,3 +84,11 @@ def diff(spark_rows, spark_cols, duck_rows, duck_cols, limit: int = 5) -> list[s
             if len(problems) >= limit:
                 break
     return problems
+
+
+def joins_of_exploded_rows(df) -> list[str]:
+    """For every explode in a plan, the line of the join that takes its rows."""
+    plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    exploded = [i for i, line in enumerate(plan) if "Generate explode" in line]
+    return [next(plan[j] for j in range(i, -1, -1) if depth[j] < depth[i] and "Join" in plan[j]) for i in exploded]

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from chargeline.operators import matching
+from tests.compare import joins_of_exploded_rows
 
 
 def brute_force(offices, groups):
@@ -48,11 +49,8 @@ def test_substrings_are_merged_and_not_broadcast(spark):
     offices = spark.sql("SELECT * FROM VALUES ('north land', 'northvale') AS t(state, office_key)")
     groups = spark.range(2000).selectExpr("if(id % 2 = 0, 'north land', 'south land') AS charger_state",
                                           "concat('district ', id) AS charger_district", "1L AS stations", "2L AS points")
-    plan = matching.containment_matches(offices, groups)._jdf.queryExecution().executedPlan().toString().splitlines()
-    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
-    exploded = [i for i, line in enumerate(plan) if "Generate explode" in line]
-    joins = [next(j for j in range(i, -1, -1) if depth[j] < depth[i] and "Join" in plan[j]) for i in exploded]
-    assert len(joins) == 2 and all("SortMergeJoin" in plan[j] for j in joins)
+    joins = joins_of_exploded_rows(matching.containment_matches(offices, groups))
+    assert len(joins) == 2 and all("SortMergeJoin" in join for join in joins)
 
 
 def test_office_match_quality_equals_brute_force(spark, odd_root):

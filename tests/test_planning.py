@@ -12,6 +12,7 @@ from chargeline.plans import jobs, workbook_parts
 from chargeline.plans.datasets import Datasets
 from chargeline.plans.registration_store import RegistrationStore, withdrawn_figures
 from chargeline.sources import sinks
+from tests.compare import joins_of_exploded_rows
 from tests.landing import FUELS, file_record, make_landing, registration_header, registration_row, registration_sheet
 
 LATEST = "state string, district string, data_year int, ev_sales bigint, total_sales bigint"
@@ -192,3 +193,9 @@ def test_withdrawn_workbooks_make_room_for_the_next_newest(spark, scratch):
     store = RegistrationStore(spark, scratch)
     store.deliver(rows, "bad ones are back")
     assert figures() == {("changed", 3), ("same", 3), ("gone", 3), ("newer", 4)}
+
+
+def test_seekers_in_several_cells_are_merged_and_not_broadcast(spark):
+    places = spatial.with_unit_vector(spark.range(20).selectExpr("id / 100 AS lat", "id / 50 AS long"))
+    joins = joins_of_exploded_rows(spatial.pairs_within(places, places, 0.001))
+    assert joins and all("SortMergeJoin" in join for join in joins)
