@@ -8,7 +8,6 @@ poles, across the 180th meridian and everywhere else.
 from __future__ import annotations
 
 import math
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,8 +107,32 @@ def nearest_locations(places: DataFrame) -> DataFrame:
 
 
 CELL = tuple(f"cell_{a}" for a in AXES)
-#: Steps to half of the cells that may hold a place within reach; the others look back.
-CELL_STEPS = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
+#: Places within reach are at most this many cells apart on each axis.
+CELL_REACH = 2
+#: Cells along each side of a block, in which cells near each other are looked up.
+BLOCK_CELLS = 8
+
+
+def near_cells(nodes: DataFrame) -> DataFrame:
+    """Pairs of cells that may hold places within reach, each pair once: the cells and nodes
+    of ``nodes``, the second ones as ``other_cell_x`` and so on and ``b``.
+
+    A cell is sent to the blocks that its surroundings touch, mostly few, and not to every
+    cell around it."""
+    block = lambda value: F.floor(value / BLOCK_CELLS)
+    there = nodes.select(F.col("node").alias("b"), *[F.col(c).alias(f"other_{c}") for c in CELL],
+                         *[block(F.col(c)).alias(f"block_{c}") for c in CELL])
+    here = nodes.select(F.col("node").alias("a"), *CELL)
+    for c in CELL:
+        here = here.withColumn(f"block_{c}", F.explode(F.sequence(block(F.col(c) - CELL_REACH), block(F.col(c) + CELL_REACH))))
+    near = F.lit(True)
+    later = F.lit(False)
+    for c in reversed(CELL):
+        step = F.col(f"other_{c}") - F.col(c)
+        near = near & (F.abs(step) <= CELL_REACH)
+        later = (step > 0) | ((step == 0) & later)
+    return (here.hint("merge").join(there, [f"block_{c}" for c in CELL]).filter(near & later)
+            .select("a", "b", *CELL, *[f"other_{c}" for c in CELL]))
 
 
 def joined_hubs(links: DataFrame, nodes: DataFrame, base: str) -> DataFrame:
@@ -154,14 +177,9 @@ def charging_hubs(stations: DataFrame, reach_km: float = WALKING_KM) -> DataFram
 
     points = kept(with_unit_vector(locations(stations)).withColumns({c: F.floor(F.col(a) / width) for c, a in zip(CELL, AXES)}), "points")
     nodes = kept(points.groupBy(*CELL).agg(F.min(F.struct("lat", "long")).alias("node")), "nodes")
-    steps = F.array(*[F.struct(*[F.lit(s).alias(f"step_{a}") for s, a in zip(step, AXES)]) for step in CELL_STEPS])
-    there = nodes.select(F.col("node").alias("b"), *[F.col(c).alias(f"other_{c}") for c in CELL])
-    near = (nodes.select(F.col("node").alias("a"), *CELL, F.inline(steps))
-            .withColumns({f"other_{c}": F.col(c) + F.col(f"step_{a}") for c, a in zip(CELL, AXES)})
-            .join(there, [f"other_{c}" for c in CELL]))
     others = points.select(*[F.col(c).alias(f"other_{c}") for c in (*CELL, *AXES)])
     square = sum((F.pow(F.col(a) - F.col(f"other_{a}"), F.lit(2.0)) for a in AXES), F.lit(0.0))
-    links = kept(near.join(points, list(CELL)).join(others, [f"other_{c}" for c in CELL])
+    links = kept(near_cells(nodes).join(points, list(CELL)).join(others, [f"other_{c}" for c in CELL])
                  .filter(square <= reach * reach).select("a", "b").distinct(), "links")
     hubs = joined_hubs(links, nodes, base)
     places = (points.join(nodes, list(CELL)).join(hubs, "node").select("lat", "long", "hub"))

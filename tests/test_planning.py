@@ -4,6 +4,7 @@ All workbooks, stations and offices here are made up for the tests."""
 
 import datetime as dt
 import math
+import random
 
 import pytest
 
@@ -199,3 +200,14 @@ def test_seekers_in_several_cells_are_merged_and_not_broadcast(spark):
     places = spatial.with_unit_vector(spark.range(20).selectExpr("id / 100 AS lat", "id / 50 AS long"))
     joins = joins_of_exploded_rows(spatial.pairs_within(places, places, 0.001))
     assert joins and all("SortMergeJoin" in join for join in joins)
+
+
+def test_near_cells_equal_brute_force(spark):
+    rng = random.Random(3)
+    cells = sorted({tuple(rng.randint(-12, 12) for _ in range(3)) for _ in range(600)})
+    nodes = spark.createDataFrame([(*c, i) for i, c in enumerate(cells)], "cell_x bigint, cell_y bigint, cell_z bigint, node int")
+    near = spatial.near_cells(nodes)
+    expected = [(i, j) for i, a in enumerate(cells) for j, b in enumerate(cells)
+                if i < j and all(abs(p - q) <= 2 for p, q in zip(a, b))]
+    assert sorted((r.a, r.b) for r in near.collect()) == expected
+    assert all("SortMergeJoin" in join for join in joins_of_exploded_rows(near))
