@@ -53,3 +53,10 @@ def test_state_prior_is_an_aggregate_not_a_state_window(spark, small_root):
     text = plan(jobs.feature_panel(spark, small_root))
     assert not re.search(r"windowspecdefinition\(state#\d+,", text)
     assert "partial_avg" in text
+
+
+def test_panel_rows_meet_positions_and_not_headers(spark, small_root):
+    lines = plan(jobs.ev_sales_panel(spark, small_root)).splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join [file_id" in line)
+    assert not any("header#" in line for line in lines[:join])
+    assert any("header#" in line for line in lines[join:])
