@@ -1,9 +1,9 @@
 """Finding benchmark items in training documents by latent semantic retrieval.
 
 Overlapping passages of documents and benchmark items are TF-IDF vectors, with document
-frequencies from the whole corpus.  A randomised SVD of the items' passages and of those
-of a sample of documents gives a latent space of few dimensions, in which words that occur
-together lie close.  Every passage of every document is projected into it, and those whose
+frequencies from the whole corpus.  A randomised SVD of the passages of all items and all
+documents gives a latent space of few dimensions, in which words that occur together lie
+close.  Every passage of every document is projected into it, and those whose
 cosine with an item's passage is high are candidates.  A candidate is a leak when document
 and item share a long common subsequence of words, and the item's last sentence (its
 answer) is among them.
@@ -14,13 +14,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from chargeline.llm.shingles import UNPUNCTUATED, blocks, text_bytes, word_hashes
+from chargeline.llm.shingles import UNPUNCTUATED, blocks, mixed, text_bytes, word_hashes
 from chargeline.llm.tables import column, packed, read, stored
 
 #: A passage has two strides of words; each stride begins a new passage.
@@ -30,13 +29,13 @@ STRIDE = 24
 SLOTS = 1 << 14
 DIMENSIONS = 128
 
-#: About how many documents the latent space is learned from, besides the items, and into
-#: how many parts they are dealt.  All documents are searched.
-SAMPLE_DOCUMENTS = 2_000
-SAMPLE_PARTS = 8
+#: Dimensions that passages are added up in before the main ones are found.
+SKETCHED = 2 * DIMENSIONS
 
-#: Products and projections of the randomised SVD, and slots whose sums travel together.
-SVD_ROUNDS = 3
+#: Documents whose passages are added up before the sums travel, in at least so many parts,
+#: and slots whose sums travel together.
+DOCUMENTS_A_PART = 1 << 15
+LEAST_PARTS = 8
 SLOTS_AT_ONCE = 1 << 10
 
 #: Least cosine between a passage and one of an item in the latent space.
@@ -126,49 +125,70 @@ def passages_of(words: np.ndarray) -> list[np.ndarray]:
 
 
 def learning_texts(documents: DataFrame, total: int, items: DataFrame) -> DataFrame:
-    """All items and a sample of different documents, drawn by a hash, each with its
-    ``weight``: items and documents count alike in total."""
-    share = F.lit(int(1_000_000 * min(1.0, SAMPLE_DOCUMENTS / max(1, total))))
-    drawn = documents.filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < share).dropDuplicates(["key"]).select("text")
-    texts = stored(items.select("text", F.lit(True).alias("item")).union(drawn.select("text", F.lit(False)))
-                   .filter("text is not null").repartition(SAMPLE_PARTS), "latent-sample")
-    counts = {r["item"]: r["count"] for r in texts.groupBy("item").count().collect()}
-    return texts.select("text", F.when(F.col("item"), 1 / counts.get(True, 1)).otherwise(1 / counts.get(False, 1)).alias("weight"))
+    """The texts of all items and all documents, each with its ``weight``: items and
+    documents count alike in total."""
+    weighed = lambda rows, count: rows.select("text", F.lit(1 / max(1, count)).alias("weight")).filter("text is not null")
+    parts = max(LEAST_PARTS, -(-total // DOCUMENTS_A_PART))
+    return weighed(items, items.count()).union(weighed(documents, total)).coalesce(parts)
+
+
+def add_passages(sketch: np.ndarray, words: np.ndarray, first: np.ndarray, shares: np.ndarray, weights: np.ndarray) -> None:
+    """Add the passages of several texts to a sketch (slot, dimension) of the passage matrix:
+    each to one dimension and with one sign, both drawn by a hash of text and place.
+    Passages count alike whatever their words weigh, so that none of common words is lost."""
+    strides = -(-np.diff(first) // STRIDE)
+    begins = np.concatenate([[0], np.cumsum(strides)])
+    text = np.repeat(np.arange(len(strides)), np.diff(first))
+    stride = begins[text] + (np.arange(len(words)) - first[text]) // STRIDE
+    slots = slots_of(words)
+    squares = np.bincount(stride, weights[slots].astype(float) ** 2, begins[-1])
+    owner = np.repeat(np.arange(len(strides)), strides)
+    followed = np.append(owner[1:] == owner[:-1], False)
+    squares[followed] += squares[1:][followed[:-1]]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words, dtype=np.uint64)])[first]
+    drawn = mixed(np.diff(sums)[owner] + np.arange(len(owner), dtype=np.uint64) - begins[owner].astype(np.uint64))
+    drawn = mixed(drawn * np.uint64(0x9E3779B97F4A7C15))
+    scale = np.sqrt(shares[owner] / strides[owner] / squares) * np.where(drawn >> np.uint64(63), 1, -1)
+    dimension = (drawn % np.uint64(SKETCHED)).astype(np.int64)
+    own = sketch.reshape(-1)
+    np.add.at(own, slots * SKETCHED + dimension[stride], (weights[slots] * scale[stride]).astype(np.float32))
+    # A passage goes on through the stride after the one that it begins with.
+    later = np.flatnonzero(stride > begins[text])
+    slots, before = slots[later], stride[later] - 1
+    np.add.at(own, slots * SKETCHED + dimension[before], (weights[slots] * scale[before]).astype(np.float32))
 
 
 def latent_basis(texts: DataFrame, weights: np.ndarray) -> np.ndarray:
     """An orthonormal basis (slot, dimension) of the texts' TF-IDF passages by randomised
-    SVD.  Each round multiplies the passage matrix and its transpose with the current
-    directions, in parts where the texts are; the parts are added up on the executors.
-    Passages count alike whatever their words weigh, so that none of common words is lost."""
-    directions = np.linalg.qr(np.random.default_rng(7).normal(size=(SLOTS, DIMENSIONS)))[0].astype(np.float32)
+    SVD: passages are added up at random in few dimensions, in parts where the texts are,
+    the parts are added up on the executors, and the sums give the main directions."""
     kind = "begin long, part binary"
 
-    def multiply(batches: Iterator[pa.RecordBatch], directions: np.ndarray) -> Iterator[pa.RecordBatch]:
-        product = np.zeros_like(directions)
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sketch = np.zeros((SLOTS, SKETCHED), np.float32)
         for batch in batches:
-            for text, weight in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                passages = passages_of(words_of(text))
-                for words in passages:
-                    at = slots_of(words)
-                    own = weights[at] / max(1e-6, np.linalg.norm(weights[at]))
-                    np.add.at(product, at, own[:, None] * (own @ directions[at]) * np.float32(weight / len(passages)))
+            data, offsets = text_bytes(batch.column(0))
+            for a, b in blocks(offsets):
+                own = offsets[a:b + 1]
+                words, first = word_hashes(data[own[0]:own[-1]], own - own[0], UNPUNCTUATED)
+                add_passages(sketch, words, first, batch.column(1).to_numpy()[a:b], weights)
         begins = range(0, SLOTS, SLOTS_AT_ONCE)
         yield pa.RecordBatch.from_arrays([pa.array(begins, pa.int64()), pa.array(
-            [product[i:i + SLOTS_AT_ONCE].tobytes() for i in begins], pa.binary())], ["begin", "part"])
-
-    def add(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part, np.float32) for part in parts.column("part").to_pylist())
-        return pa.table({"begin": parts.column("begin")[:1], "part": pa.array([total.tobytes()], pa.binary())})
-
-    for _ in range(SVD_ROUNDS):
-        sums = texts.mapInArrow(partial(multiply, directions=directions), kind).groupBy("begin").applyInArrow(add, kind).collect()
-        product = np.zeros_like(directions)
-        for row in sums:
-            product[row["begin"]:row["begin"] + SLOTS_AT_ONCE] = np.frombuffer(row["part"], np.float32).reshape(-1, DIMENSIONS)
-        left, values, _ = np.linalg.svd(product, full_matrices=False)
-        directions = left * (values > 1e-6 * max(values.max(), 1e-30))
-    return directions
+            [sketch[i:i + SLOTS_AT_ONCE].tobytes() for i in begins], pa.binary())], ["begin", "part"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for begin, part in zip(*[column.to_pylist() for column in batch.columns]):
+                totals[begin] = totals.get(begin, 0) + np.frombuffer(part, np.float32)
+        for begin, total in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array([begin]), pa.array([total.tobytes()], pa.binary())], ["begin", "part"])
+
+    sketch = np.zeros((SLOTS, SKETCHED), np.float32)
+    for row in texts.mapInArrow(sketched, kind).repartition("begin").mapInArrow(add, kind).collect():
+        sketch[row["begin"]:row["begin"] + SLOTS_AT_ONCE] = np.frombuffer(row["part"], np.float32).reshape(-1, SKETCHED)
+    left, values, _ = np.linalg.svd(sketch, full_matrices=False)
+    return (left * (values > 1e-6 * max(values.max(), 1e-30)))[:, :DIMENSIONS]
 
 
 def common_subsequence(text: np.ndarray, item: np.ndarray) -> np.ndarray:

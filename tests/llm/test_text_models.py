@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chargeline.llm.decontamination import (LEAST_LIKENESS, SLOTS, clean_documents, common_subsequence, leaked_items,
+from chargeline.llm.decontamination import (LEAST_LIKENESS, SLOTS, clean_documents, common_subsequence, leaked_items, learning_texts,
                                             passages_of, slots_of, unit, word_weights, words_of)
 from chargeline.llm.language_id import dictionaries, document_languages, identify
 from chargeline.llm.license_scan import align, scan
@@ -117,6 +117,14 @@ def test_short_reworded_items_are_found_that_plain_word_vectors_miss(spark):
     assert plain < 0.9 * len(found)
 
 
+def test_latent_space_is_learned_from_all_documents(spark):
+    docs = spark.range(5000).selectExpr("id AS key", "IF(id % 5 = 4, NULL, concat('text ', id)) AS text")
+    items = spark.createDataFrame([("item 1",), ("item 2",)], "text string")
+    learned = learning_texts(docs, 5000, items).collect()
+    assert sorted(r.text for r in learned) == sorted(["item 1", "item 2", *(f"text {i}" for i in range(5000) if i % 5 != 4)])
+    assert {r.weight for r in learned if r.text.startswith("item")} == {0.5}
+
+
 def test_benchmark_items_are_found_in_capitals(spark):
     items = [(i, prose(700 + i, 46, "bé lö çà mi üß ñu") + ".") for i in range(5)]
     docs = [(i, f"{prose(i, 60)} {text.upper()} {prose(i + 300, 50)}") for i, text in items]
