@@ -217,10 +217,11 @@ def common_subsequence(text: np.ndarray, item: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LatentIndex:
-    """Items and their passages in the latent space.  ``vectors`` has a row per slot, and a
-    last one of zeros for places without a word."""
+    """Items, the slots of their words, and their passages in the latent space.  ``vectors``
+    has a row per slot, and a last one of zeros for places without a word."""
     vectors: np.ndarray
     items: list[Item]
+    slots: list[np.ndarray]
     owners: np.ndarray
     passages: np.ndarray
 
@@ -242,41 +243,54 @@ class LatentIndex:
         sums[following] += sums[following + 1]
         return unit(sums), begins
 
-    def candidates(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """Text, first word, items and likenesses for each passage of several texts that
-        resembles items."""
+    def candidates(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, slice, int, float]]:
+        """Text, words near by, item and likeness for each passage of several texts that resembles
+        an item, if enough of the item's words are near by, whatever their order.  Whole texts
+        are checked first, as many of their passages resemble the same items."""
         passages, begins = self.project(words, first)
+        slots, seen, edges = slots_of(words), np.zeros(SLOTS, bool), first.tolist()
+
+        def enough(own: np.ndarray, items: list[int]) -> list[bool]:
+            seen[own] = True
+            found = [np.count_nonzero(seen[self.slots[item]]) >= LEAST_COMMON * len(self.slots[item]) for item in items]
+            seen[own] = False
+            return found
+
         step = max(1, COSINES_AT_ONCE // len(self.passages))
         for i in range(0, len(passages), step):
             likeness = passages[i:i + step] @ self.passages.T
             rows, found = np.nonzero(likeness >= LEAST_LIKENESS)
-            edges = np.flatnonzero(np.diff(rows, prepend=-1, append=-1))
-            for a, b in zip(edges[:-1], edges[1:]):
-                row = i + int(rows[a])
-                text = int(np.searchsorted(begins, row, "right")) - 1
-                yield text, int(first[text] + (row - begins[text]) * STRIDE), self.owners[found[a:b]], likeness[rows[a], found[a:b]]
+            texts = np.searchsorted(begins, i + rows, "right") - 1
+            pairs, pair = np.unique(texts * len(self.items) + self.owners[found], return_inverse=True)
+            text_of, item_of = np.divmod(pairs, len(self.items))
+            likely = np.zeros(len(pairs), bool)
+            changes = np.flatnonzero(np.diff(text_of, prepend=-1, append=-1)).tolist()
+            for a, b in zip(changes[:-1], changes[1:]):
+                likely[a:b] = enough(slots[edges[text_of[a]]:edges[text_of[a] + 1]], item_of[a:b].tolist())
+            left = np.flatnonzero(likely[pair])
+            starts = first[texts[left]] + (i + rows[left] - begins[texts[left]]) * STRIDE
+            for k, text, start, item in zip(left.tolist(), texts[left].tolist(), starts.tolist(), item_of[pair[left]].tolist()):
+                reach = len(self.slots[item])
+                near = slice(max(edges[text], start - reach), min(edges[text + 1], start + 2 * STRIDE + reach))
+                if enough(slots[near], [item])[0]:
+                    yield text, near, item, float(likeness[rows[k], found[k]])
 
     def leaks(self, words: np.ndarray, first: np.ndarray) -> dict[tuple[int, int], tuple[float, float]]:
         """Leaked items by text and item, with likeness and the share of common words."""
         found: dict[tuple[int, int], tuple[float, float]] = {}
-        for text, start, owners, likenesses in self.candidates(words, first):
-            around = lambda reach: words[max(first[text], start - reach):min(first[text + 1], start + 2 * STRIDE + reach)]
-            near = set(around(max(len(self.items[index].words) for index in owners)).tolist())
-            for index, likeness in zip(owners.tolist(), likenesses.tolist()):
-                item = self.items[index]
-                if sum(map(near.__contains__, item.words.tolist())) < LEAST_COMMON * len(item.words):
-                    continue
-                common = common_subsequence(around(len(item.words)), item.words)
-                if (common.mean() >= LEAST_COMMON and common[-item.answer:].mean() >= LEAST_ANSWER
-                        and common.mean() > found.get((text, index), (0.0, 0.0))[1]):
-                    found[text, index] = likeness, float(common.mean())
+        for text, near, index, likeness in self.candidates(words, first):
+            item = self.items[index]
+            common = common_subsequence(words[near], item.words)
+            if (common.mean() >= LEAST_COMMON and common[-item.answer:].mean() >= LEAST_ANSWER
+                    and common.mean() > found.get((text, index), (0.0, 0.0))[1]):
+                found[text, index] = likeness, float(common.mean())
         return found
 
 
 def index_of(vectors: np.ndarray, items: list[Item]) -> LatentIndex:
     parts = [(i, passage) for i, item in enumerate(items) for passage in passages_of(item.words)]
     latent = unit(np.stack([vectors[slots_of(passage)].sum(0) for _, passage in parts]))
-    return LatentIndex(vectors, items, np.array([i for i, _ in parts]), latent)
+    return LatentIndex(vectors, items, [slots_of(item.words) for item in items], np.array([i for i, _ in parts]), latent)
 
 
 def latent_vectors(documents: DataFrame, items: DataFrame) -> np.ndarray:
