@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chargeline.llm import decontamination
 from chargeline.llm.decontamination import (LEAST_LIKENESS, SLOTS, clean_documents, common_subsequence, leaked_items, learning_texts,
                                             passages_of, slots_of, unit, word_weights, words_of)
 from chargeline.llm.language_id import dictionaries, document_languages, identify
@@ -206,3 +207,11 @@ def test_no_leaks_in_empty_or_repeated_documents(spark):
     assert sorted(r.doc_id for r in clean_documents(docs, benchmark).collect()) == [2, 3, 4]
     assert clean_documents(docs, benchmark).columns == docs.columns
     assert leaked_items(docs.limit(0), benchmark).count() == 0
+
+
+def test_passages_without_an_items_words_are_no_candidates():
+    alike = np.vstack([np.ones((SLOTS, 4), np.float32), np.zeros((1, 4), np.float32)])
+    index = decontamination.index_of(alike, decontamination.items_of([{"item_id": 7, "text": "one two three four five"}]))
+    texts = [words_of(text) for text in ("six seven eight nine ten", "", "zero five four three two one")]
+    first = np.cumsum([0, *map(len, texts)])
+    assert [(text, near, item) for text, near, item, _ in index.candidates(np.concatenate(texts), first)] == [(2, slice(5, 11), 0)]
