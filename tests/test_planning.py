@@ -170,6 +170,14 @@ def test_hubs_without_stations(spark):
     assert spatial.charging_hubs(spark.createDataFrame([], STATION)).collect() == []
 
 
+def test_rows_written_by_key_are_not_moved_again(spark, scratch):
+    rows = spark.createDataFrame([("s", None, 1), ("s", "x", 2), ("s", "x", 2), (None, "x", 3)], "state string, district string, n int")
+    kept = sinks.write_by_key(rows, f"{scratch}/kept", ["state", "district"])
+    count = kept.groupBy("state", "district").count()
+    assert "Exchange" not in count._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in count.collect()} == {("s", None, 1), ("s", "x", 2), (None, "x", 1)}
+
+
 def test_withdrawn_workbooks_make_room_for_the_next_newest(spark, scratch):
     def row(file_id, office, year, total, path):
         return (file_id, 5, "1", office, {"PURE EV": 1}, total, "s", year, path, path, dt.datetime(2026, 1, file_id))
