@@ -3,6 +3,9 @@
 A name within k edits of another leaves at least one of k + 1 pieces of it unchanged and
 moves that piece by at most k letters.  Names are therefore joined on equal pieces, and
 only names that share one are compared letter by letter.
+
+Spark takes the pieces for as small as the names they come from and would send all of them
+through the driver to every executor, so it is asked to merge sorted partitions.
 """
 
 from __future__ import annotations
@@ -51,7 +54,7 @@ def lookup_suggestions(requests: DataFrame, scorecard: DataFrame, districts: Dat
     asked = missed.select("request_id", F.upper("state_label").alias("state"), F.upper("district_label").alias("asked"))
     listed = districts.select(F.col("state_label").alias("state"), F.col("district_label").alias("suggestion")).distinct()
     nearest = (with_possible_pieces(asked, "asked", max_edits)
-               .join(with_pieces(listed, "suggestion", max_edits), ["state", "size", "number", "piece"])
+               .join(with_pieces(listed, "suggestion", max_edits).hint("merge"), ["state", "size", "number", "piece"])
                .withColumn("edits", F.levenshtein("asked", "suggestion")).filter(F.col("edits") <= max_edits)
                .groupBy("request_id").agg(F.min(F.struct("edits", "suggestion")).alias("nearest")))
     return (missed.join(nearest, "request_id", "left")

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from chargeline.operators.suggestions import lookup_suggestions
+from tests.compare import joins_of_exploded_rows
 
 
 def edits(a, b):
@@ -37,3 +38,13 @@ def test_suggestion_is_the_nearest_district(spark, max_edits):
         near = [(edits(r.district_label.upper(), name), name.encode(), name) for state, name in listed if state == r.state_label.upper()]
         best = min(near, default=(99,))
         assert (r.edits, r.suggestion) == ((best[0], best[2]) if best[0] <= max_edits else (None, None))
+
+
+def test_pieces_are_merged_and_not_broadcast(spark):
+    """They are more than the names, whose size Spark goes by."""
+    requests = spark.sql("SELECT 1L AS request_id, 'lookup' AS action, 'north' AS state_label, 'ab' AS district_label")
+    card = spark.sql("SELECT 'north' AS state, 'abc' AS district, 1D AS predicted_ev_share_pct, 'z' AS zone, 1L AS district_points, "
+                     "1L AS state_total_points, 'v' AS verdict")
+    districts = spark.sql("SELECT 'NORTH' AS state_label, concat('ABC', id) AS district_label FROM range(2000)")
+    joins = joins_of_exploded_rows(lookup_suggestions(requests, card, districts))
+    assert joins and all("SortMergeJoin" in join for join in joins)
