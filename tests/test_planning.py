@@ -105,6 +105,13 @@ def test_fuel_columns_match_by_exact_name(spark, scratch):
     assert len(gaps) == 2 * (len(FUELS) + 2)
 
 
+def test_small_parts_share_tasks(spark, scratch):
+    session = workbook_parts.exact_names(spark)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    session.range(0, 40, 1, 40).write.parquet(f"{scratch}/parts")
+    assert sinks.read_merged(session, f"{scratch}/parts").rdd.getNumPartitions() < 40
+
+
 def distance_km(a, b):
     (lat, lng), (other_lat, other_lng) = (tuple(map(math.radians, p)) for p in (a, b))
     h = math.sin((lat - other_lat) / 2) ** 2 + math.cos(lat) * math.cos(other_lat) * math.sin((lng - other_lng) / 2) ** 2
